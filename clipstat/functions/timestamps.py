@@ -13,3 +13,17 @@ def parse_published_at(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.trim(t).try_cast("timestamp")
+
+
+def utc_year(ts: Column | str) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+    return F.year(utc_wall).cast("int")
+
+
+def utc_year_start(year: int) -> Column:
+    """The instant 1 January ``year`` 00:00:00 UTC as a TIMESTAMP literal."""
+    import datetime as _dt
+    micros = int(_dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc).timestamp()) * 1_000_000
+    return F.timestamp_micros(F.lit(micros))

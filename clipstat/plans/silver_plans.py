@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipstat.functions.counts import coerce_count
 from clipstat.functions.paths import is_dated, year_from_path
 from clipstat.functions.tags import join_tags
-from clipstat.functions.timestamps import parse_published_at
+from clipstat.functions.timestamps import parse_published_at, utc_year
 from clipstat.operators import silver as SV
 from clipstat.sources.bronze import explode_array_files
 from clipstat.sources.tables import read_table
@@ -78,7 +78,7 @@ def year_from_path_plan(spark: SparkSession, folder: str) -> DataFrame:
 def published_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Silver videos whose path year differs from their UTC publication year (or lack one)."""
     wide = silver_wide(spark, folder)
-    pub_year = F.year("published_at")
+    pub_year = utc_year(F.col("published_at"))
     return (wide.where(F.col("published_at").isNull() | (pub_year != F.col("year")))
             .select("year", "video_id", "published_at", pub_year.alias("published_year")))
 
