@@ -35,10 +35,19 @@ def array_file_reason(path, content) -> F.Column:
                       .when(F.size(parsed) == 0, F.lit("no_items")))
 
 
-def bronze_file_rejects(array_files: DataFrame, items: DataFrame) -> DataFrame:
-    """Files of either layout that give no silver rows, with the first reason that applies."""
-    arrays = array_files.select("path", F.lit("array").alias("layout"),
-                                array_file_reason(F.col("path"), F.col("content")).alias("reason"))
-    lines = items.select(F.col("source_file").alias("path")).distinct().select(
-        "path", F.lit("lines").alias("layout"), _path_reason(F.col("path")).alias("reason"))
-    return arrays.unionByName(lines).where(F.col("reason").isNotNull())
+def bronze_file_rejects(array_files: DataFrame | None, items: DataFrame | None) -> DataFrame:
+    """Files of either layout that give no silver rows, with the first reason that applies.
+
+    Either input may be None when only one layout is processed.
+    """
+    parts = []
+    if array_files is not None:
+        parts.append(array_files.select("path", F.lit("array").alias("layout"),
+                                        array_file_reason(F.col("path"), F.col("content")).alias("reason")))
+    if items is not None:
+        parts.append(items.select(F.col("source_file").alias("path")).distinct().select(
+            "path", F.lit("lines").alias("layout"), _path_reason(F.col("path")).alias("reason")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("reason").isNotNull())
