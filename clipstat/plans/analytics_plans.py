@@ -88,3 +88,31 @@ def bronze_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"A", "B", "G", "F"}]
+
+
+# DuckDB SQL over the ``eng`` relation of gold_plans.engaged_sql: per (year, channel_name).
+CHANNEL_YEAR_KPIS_SQL = """SELECT year, channel_name, count(video_id) AS videos,
+  sum(view_count)::BIGINT AS total_views, sum(like_count)::BIGINT AS total_likes,
+  sum(comment_count)::BIGINT AS total_comments, avg(engagement_rate) AS avg_engagement
+FROM eng GROUP BY year, channel_name"""
+
+TOP_CHANNELS_SQL = """SELECT year, rank, channel_name, videos, total_views FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY total_views DESC, channel_name) AS INTEGER) AS rank
+  FROM (""" + CHANNEL_YEAR_KPIS_SQL + """) WHERE channel_name IS NOT NULL) WHERE rank <= 10"""
+
+# DuckDB SQL over ``silver``: videos present in two or more years.
+VIDEO_YEAR_HISTORY_SQL = """SELECT video_id, list_sort(list_distinct(list(year))) AS years,
+  min(year) AS first_year, max(view_count) AS max_views
+FROM silver WHERE video_id IS NOT NULL GROUP BY video_id HAVING count(DISTINCT year) >= 2"""
+
+# DuckDB SQL over the bronze_items view: catalog of raw count quality per year and field.
+CATALOG_YEAR_PROFILE_SQL = """SELECT CAST(year(published_at AT TIME ZONE 'UTC') AS INTEGER) AS pub_year, kind,
+  category_id, count(*) AS rows, count(*) FILTER (WHERE view_count IS NULL) AS null_views,
+  COALESCE(sum(view_count), 0)::BIGINT AS total_views
+FROM video_catalog GROUP BY ALL"""
+
+BRONZE_FILE_INVENTORY_SQL = r"""SELECT source_file,
+  TRY_CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) AS year,
+  min(landed_at) AS landed_at, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+  count(*) - count(DISTINCT pos) AS repeated_rows, count(*) FILTER (WHERE id IS NULL) AS null_ids
+FROM bronze_items GROUP BY source_file"""

@@ -87,3 +87,23 @@ def top_candidates_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog-route bronze items: top candidates with their latest detail answer."""
     return B.bronze_ingest_catalog(top_candidates_per_year(spark, folder), explode_detail_pages(spark, folder))
+
+
+# DuckDB SQL: catalog music videos of 2015-2019 with their UTC publication year.
+FILTER_CATALOG_SQL = """SELECT CAST(year(published_at AT TIME ZONE 'UTC') AS INTEGER) AS year, video_id,
+  published_at, view_count, channel_id
+FROM video_catalog
+WHERE kind = 'video' AND category_id = '10'
+  AND published_at >= TIMESTAMPTZ '2015-01-01 00:00:00+00' AND published_at < TIMESTAMPTZ '2020-01-01 00:00:00+00'"""
+
+# DuckDB SQL: the 200 most-viewed catalog music videos per year.
+TOP_CANDIDATES_SQL = """SELECT year, rank, video_id, view_count FROM (
+  SELECT year, video_id, view_count,
+    CAST(row_number() OVER (PARTITION BY year ORDER BY view_count DESC NULLS LAST, video_id) AS INTEGER) AS rank
+  FROM (""" + FILTER_CATALOG_SQL + """)) WHERE rank <= 200"""
+
+# DuckDB SQL: responses landed more than once.
+DUPLICATE_LANDINGS_SQL = """SELECT 'search' AS source, response_id, count(*) AS copies FROM search_pages
+  GROUP BY response_id HAVING count(*) > 1
+UNION ALL
+SELECT 'detail', response_id, count(*) FROM detail_pages GROUP BY response_id HAVING count(*) > 1"""

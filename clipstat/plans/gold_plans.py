@@ -100,6 +100,13 @@ SELECT *, CASE
 FROM silver
 """
 
+# The same with no rate for zero views.
+ENGAGEMENT_NULL_SQL = r"""
+SELECT *, CASE WHEN view_count <> 0
+  THEN (like_count::DOUBLE + comment_count::DOUBLE) / view_count::DOUBLE END AS engagement_rate
+FROM silver
+"""
+
 # DuckDB SQL for the cleaned search text of a relation with title and snippet_tags.
 TEXT_CLEAN_SQL = r"""trim(regexp_replace(regexp_replace(regexp_replace(
   strip_accents(lower(COALESCE(title, '') || ' ' || COALESCE({tags}, ''))),
@@ -112,10 +119,11 @@ def genre_case_sql(text: str) -> str:
     return f"CASE\n{arms}\n  ELSE 'other' END"
 
 
-def engaged_sql(silver_sql: str) -> str:
+def engaged_sql(silver_sql: str, split_tags: bool = False, on_zero_views: str = "signed_infinity") -> str:
     """WITH clauses defining ``silver``, ``eng`` and ``genred`` (eng plus text_clean and genre)."""
-    text = TEXT_CLEAN_SQL.replace("{tags}", "snippet_tags")
-    return (f"WITH silver AS ({silver_sql}),\neng AS ({ENGAGEMENT_SQL}),\n"
+    text = TEXT_CLEAN_SQL.replace("{tags}", "replace(snippet_tags, ',', ' ')" if split_tags else "snippet_tags")
+    engagement = ENGAGEMENT_SQL if on_zero_views == "signed_infinity" else ENGAGEMENT_NULL_SQL
+    return (f"WITH silver AS ({silver_sql}),\neng AS ({engagement}),\n"
             f"cleaned AS (SELECT *, {text} AS text_clean FROM eng),\n"
             f"genred AS (SELECT *, {genre_case_sql('text_clean')} AS genre FROM cleaned)\n")
 

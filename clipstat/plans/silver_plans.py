@@ -126,3 +126,23 @@ def silver_rows_sql() -> str:
     """DuckDB query giving the silver rows of the lines layout."""
     return (SILVER_ROWS_SQL.replace("{v}", coerce_sql("v")).replace("{l}", coerce_sql("l"))
             .replace("{c}", coerce_sql("c")))
+
+
+def _coerced(field: str) -> str:
+    return coerce_sql(f"statistics.{field}")
+
+
+# DuckDB SQL: each bronze row's three counts coerced to BIGINT.
+COERCE_COUNTS_SQL = ("SELECT source_file, pos, " + _coerced("viewCount") + " AS view_count, "
+                     + _coerced("likeCount") + " AS like_count, " + _coerced("commentCount")
+                     + " AS comment_count FROM bronze_items")
+
+# DuckDB SQL: each bronze row's tag list joined with commas; absent lists give 'nan'.
+JOIN_TAGS_SQL = """SELECT source_file, pos,
+  COALESCE(array_to_string(list_filter(snippet.tags, lambda x: x IS NOT NULL), ','), 'nan') AS snippet_tags
+FROM bronze_items"""
+
+# DuckDB SQL: the year of every distinct bronze path of both layouts.
+YEAR_FROM_PATH_SQL = r"""SELECT path, y AS year, (y IS NOT NULL AND y <> 0) AS dated FROM (
+  SELECT path, TRY_CAST(NULLIF(regexp_extract(path, 'year=([0-9]{4})', 1), '') AS INTEGER) AS y
+  FROM (SELECT source_file AS path FROM bronze_items UNION SELECT path FROM bronze_files))"""
