@@ -107,7 +107,8 @@ def to_silver(items: DataFrame, keys: Sequence[str] = ("year", "video_id"),
         raw += [F.col("snippet.publishedAt").alias("published_text"),
                 F.col("snippet.channelId").alias("channel_id"),
                 F.col("snippet.description").alias("description")]
-    projected = items.select("year", *[c for c in order if c != "year"], *raw)
+    carried = list(dict.fromkeys(c for c in (*keys, *order) if c not in ("year", "video_id")))
+    projected = items.select("year", *carried, *raw)
     payload = [c for c in projected.columns if c not in keys and c not in order]
     winners = keep_first(projected, keys, order, payload)
     out = [F.col(c) for c in keep] + [
