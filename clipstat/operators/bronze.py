@@ -76,14 +76,22 @@ def explode_detail_pages(detail_pages: DataFrame) -> DataFrame:
                     F.col("item.statistics").alias("statistics")))
 
 
-def failed_responses(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Quarantine list: each unusable response once, with its first failure reason."""
+def failed_responses(search_pages: DataFrame | None, detail_pages: DataFrame | None) -> DataFrame:
+    """Quarantine list: each unusable response once, with its first failure reason.
+
+    Either table may be None when only one kind of response is at hand.
+    """
     def one(pages: DataFrame, source: str, seq: str) -> DataFrame:
         df = distinct_responses(pages).withColumn("reason", failure_reason(F.col("status"), F.col("body")))
         return df.where(F.col("reason").isNotNull()).select(
             F.lit(source).alias("source"), "response_id", "run_id", "year",
             F.col(seq).alias("seq"), "status", "reason")
-    return one(search_pages, "search", "page_no").unionByName(one(detail_pages, "detail", "batch_no"))
+    parts = []
+    if search_pages is not None:
+        parts.append(one(search_pages, "search", "page_no"))
+    if detail_pages is not None:
+        parts.append(one(detail_pages, "detail", "batch_no"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def duplicate_landings(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

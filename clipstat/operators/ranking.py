@@ -56,3 +56,10 @@ def sort_report(df: DataFrame, measure: str, tiebreak: str | None = None) -> Dat
     if tiebreak:
         order.append(F.col(tiebreak).asc_nulls_last())
     return df.orderBy(*order)
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the largest ``order`` tuple (a partial aggregate)."""
+    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("__w")
+    return df.groupBy(*keys).agg(winner).select(
+        *keys, *[F.col(f"__w.{c}").alias(c) for c in order], *[F.col(f"__w.{c}").alias(c) for c in payload])

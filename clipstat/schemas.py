@@ -112,3 +112,24 @@ KPI_COLUMNS = [
 COVERAGE_COLUMNS = [
     "year", "total_views", "other_views", "other_views_share", "classified_views_share",
 ]
+
+# Landed API responses as stored in the landing tables.
+LANDED_SEARCH = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+LANDED_DETAIL = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("batch_no", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
