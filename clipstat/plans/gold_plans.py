@@ -157,3 +157,9 @@ FROM genred GROUP BY year"""
 
 CLASSIFY_GENRE_SQL = "SELECT year, video_id, genre FROM genred"
 SEARCH_TEXT_CLEAN_SQL = "SELECT year, video_id, text_clean FROM genred"
+
+
+def genre_model_unclassified(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels the 'other' silver videos with a model learned from the rule-labelled ones."""
+    from clipstat.operators.genre_model import label_unclassified
+    return label_unclassified(classified(spark, folder).select("year", "video_id", "text_clean", "genre"))
