@@ -297,3 +297,9 @@ def bronze_ingest_catalog(candidates: DataFrame, details: DataFrame) -> DataFram
     return (F.broadcast(cand).join(latest, "id")
             .select("year", "rank", "id", F.col("a.snippet").alias("snippet"),
                     F.col("a.statistics").alias("statistics")))
+
+
+def latest_details(details: DataFrame) -> DataFrame:
+    """The latest item per (year, id) over all runs, latest by (fetched_at, response_id, pos)."""
+    from clipstat.operators.ranking import keep_last
+    return keep_last(details, ["year", "id"], ["fetched_at", "response_id", "pos"], ["snippet", "statistics"])
