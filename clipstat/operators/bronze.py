@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from clipstat import schemas as S
 from clipstat.functions.timestamps import utc_year, utc_year_start
 from clipstat.operators.ranking import keep_last_at_first, top_n_per_group
-from clipstat.sources.bronze import _items_with_tags
+from clipstat.sources.bronze import parse_items_with_tags
 
 DEFAULT_YEARS = (2015, 2016, 2017, 2018, 2019)
 MUSIC_CATEGORY = "10"
@@ -60,15 +60,7 @@ def explode_search_pages(search_pages: DataFrame) -> DataFrame:
 def explode_detail_pages(detail_pages: DataFrame) -> DataFrame:
     """One row per item of each usable detail page; tags that are a JSON string become a list."""
     pages = distinct_responses(detail_pages).where(~page_failed(F.col("status"), F.col("body")))
-    items_schema = T.StructType([T.StructField("items", T.ArrayType(S.VIDEO_ITEM))])
-    raw_schema = T.StructType([T.StructField("items", T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))])
-    parsed = F.from_json(F.col("body"), items_schema)["items"]
-    raw = F.from_json(F.col("body"), raw_schema)["items"]
-    items = F.zip_with(parsed, raw, lambda item, r: F.when(item.isNull(), item).otherwise(
-        item.withField("snippet", F.when(item["snippet"].isNull(), item["snippet"]).otherwise(
-            item["snippet"].withField("tags", F.when(item["snippet"]["tags"].isNotNull(), item["snippet"]["tags"])
-                                      .when(r["snippet"]["tags"].isNotNull(),
-                                            F.array(r["snippet"]["tags"])))))))
+    items = parse_items_with_tags(F.col("body"), S.DETAIL_BODY, S.DETAIL_BODY_RAW_TAGS, field="items")
     return (pages.select("response_id", "run_id", "year", "batch_no", "fetched_at",
                          F.posexplode(items).alias("pos", "item"))
             .select("response_id", "run_id", "year", "batch_no", F.col("pos").cast("int").alias("pos"),

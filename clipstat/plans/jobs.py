@@ -89,8 +89,9 @@ def bronze_pages_job(spark: SparkSession, search_pages: DataFrame, detail_pages:
     rows = B.merge_runs(B.bronze_ingest_pages(search_pages, detail_pages), B.run_order(search_pages))
     write_by_year(rows.select("year", "run_id", "pos", *B.ITEM_COLUMNS), bronze_root, fmt="json",
                   compression="none")
-    write_table(rows.select("year", "run_id").distinct(), manifest_path)
-    return read_bronze_written(spark, bronze_root)
+    written = read_bronze_written(spark, bronze_root)
+    write_table(written.select("year", "run_id").distinct(), manifest_path)
+    return written
 
 
 def bronze_catalog_job(spark: SparkSession, catalog: DataFrame, detail_pages: DataFrame, bronze_root: str,

@@ -37,15 +37,20 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, "^" + BOM, "")
 
 
-def _items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.DataType) -> Column:
+def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.DataType,
+                     field: str | None = None) -> Column:
     """Parsed items whose ``snippet.tags`` also accepts a scalar JSON string.
 
     The text is parsed with an ARRAY<STRING> tags field and, separately, with
     tags as raw STRING; a scalar string (which does not fit the array) becomes
-    a one-element list. Both parses are native JSON readers.
+    a one-element list. Both parses are native JSON readers; the second one
+    materialises only the tags. With ``field`` the item list is that field of
+    a parsed object instead of the top-level value.
     """
     parsed = F.from_json(text, items_schema)
     raw = F.from_json(text, raw_schema)
+    if field:
+        parsed, raw = parsed[field], raw[field]
     return F.zip_with(parsed, raw, lambda item, r: F.when(item.isNull(), item).otherwise(
         item.withField("snippet", F.when(item["snippet"].isNull(), item["snippet"]).otherwise(
             item["snippet"].withField("tags", normalize_tags(item["snippet"]["tags"], r["snippet"]["tags"]))))))
@@ -58,7 +63,7 @@ def parse_array_content(content: Column) -> Column:
     are not arrays of objects.
     """
     text = strip_bom(content)
-    return _items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))
+    return parse_items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))
 
 
 def explode_array_files(files: DataFrame) -> DataFrame:
