@@ -37,9 +37,11 @@ def tag_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_tags_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    genres = classified(spark, folder).select("year", "video_id", "genre")
-    tags = _silver_tags(spark, folder).join(genres, ["year", "video_id"], "inner")
-    return A.top_tags_by_genre(tags)
+    genres = classified(spark, folder).select(F.col("year").alias("g_year"), F.col("video_id").alias("g_id"), "genre")
+    tags = _silver_tags(spark, folder)
+    # Null ids are one silver row per year, so they match null-safely.
+    joined = tags.join(genres, (tags["year"] == genres["g_year"]) & tags["video_id"].eqNullSafe(genres["g_id"]))
+    return A.top_tags_by_genre(joined.drop("g_year", "g_id"))
 
 
 def frequent_tags_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +118,66 @@ BRONZE_FILE_INVENTORY_SQL = r"""SELECT source_file,
   min(landed_at) AS landed_at, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
   count(*) - count(DISTINCT pos) AS repeated_rows, count(*) FILTER (WHERE id IS NULL) AS null_ids
 FROM bronze_items GROUP BY source_file"""
+
+# DuckDB common table expressions over ``bronze_items``: ``tags`` holds each
+# tag once per silver-winning row (year, video_id).
+SILVER_TAGS_CTES = r"""usable_t AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) AS year
+  FROM bronze_items WHERE suffix(source_file, '.json')
+), win_t AS (
+  SELECT year, id AS video_id, snippet.tags AS tags FROM (
+    SELECT *, row_number() OVER (PARTITION BY year, id ORDER BY source_file, pos) AS rn
+    FROM usable_t WHERE year IS NOT NULL AND year <> 0) WHERE rn = 1
+), tags AS (
+  SELECT DISTINCT year, video_id, tag FROM (SELECT year, video_id, unnest(tags) AS tag FROM win_t)
+  WHERE tag IS NOT NULL AND tag <> ''
+)"""
+
+TAG_COUNTS_BY_YEAR_SQL = "WITH " + SILVER_TAGS_CTES + "\nSELECT year, tag, count(*) AS videos FROM tags GROUP BY year, tag"
+
+# DuckDB SQL appended to gold_plans.engaged_sql: the ten most frequent tags per (year, genre).
+TOP_TAGS_BY_GENRE_SQL = ", " + SILVER_TAGS_CTES + """
+SELECT year, genre, rank, tag, videos FROM (
+  SELECT year, genre, tag, videos,
+    CAST(row_number() OVER (PARTITION BY year, genre ORDER BY videos DESC, tag) AS INTEGER) AS rank
+  FROM (SELECT t.year, g.genre, t.tag, count(*) AS videos FROM tags t
+        JOIN genred g ON g.year = t.year AND g.video_id IS NOT DISTINCT FROM t.video_id
+        GROUP BY t.year, g.genre, t.tag)) WHERE rank <= 10"""
+
+# DuckDB SQL over ``genred`` and ``video_catalog``: coverage per (year, catalog language).
+COVERAGE_BY_LANGUAGE_SQL = """SELECT g.year, c.default_language AS language, count(g.video_id) AS videos,
+  sum(g.view_count)::BIGINT AS total_views,
+  sum(CASE WHEN g.genre = 'other' THEN g.view_count ELSE 0 END)::BIGINT AS other_views,
+  1 - sum(CASE WHEN g.genre = 'other' THEN g.view_count ELSE 0 END)::DOUBLE / NULLIF(sum(g.view_count), 0)
+    AS classified_views_share
+FROM genred g LEFT JOIN video_catalog c ON c.video_id = g.video_id
+GROUP BY g.year, c.default_language"""
+
+# DuckDB SQL over ``silver``: the view share of each year's top one percent.
+VIEW_CONCENTRATION_SQL = """SELECT year, count(*) AS videos, CAST(ceil(count(*) / 100) AS BIGINT) AS top_n,
+  CAST(sum(view_count) FILTER (WHERE rn <= ceil(n / 100)) AS BIGINT) AS head_views,
+  sum(view_count)::BIGINT AS total_views,
+  CASE WHEN sum(view_count) <> 0 THEN (sum(view_count) FILTER (WHERE rn <= ceil(n / 100)))::DOUBLE
+    / sum(view_count)::DOUBLE END AS head_share
+FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY view_count DESC, video_id ASC NULLS LAST) AS rn,
+        count(*) OVER (PARTITION BY year) AS n FROM silver)
+GROUP BY year"""
+
+# DuckDB SQL over ``usable`` bronze rows: raw count quality per year and field.
+def count_quality_sql() -> str:
+    from clipstat.plans.silver_plans import NUMBER_SQL_PATTERN
+    parts = []
+    for dst, src in (("view_count", "viewCount"), ("like_count", "likeCount"), ("comment_count", "commentCount")):
+        t = f"statistics.{src}"
+        num = f"regexp_full_match({t}, '{NUMBER_SQL_PATTERN}')"
+        parts.append(f"""SELECT year, '{dst}' AS field, count(*) AS rows,
+  count(*) FILTER (WHERE {t} IS NULL) AS missing,
+  count(*) FILTER (WHERE {t} IS NOT NULL AND NOT {num}) AS invalid,
+  count(*) FILTER (WHERE {num} AND regexp_matches({t}, '\\.[0-9]*[1-9]')) AS fractional,
+  count(*) FILTER (WHERE {num} AND TRY_CAST({t} AS DOUBLE) < 0) AS negative
+FROM usable GROUP BY year""")
+    head = r"""WITH usable AS (SELECT * FROM (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) AS year
+  FROM bronze_items WHERE suffix(source_file, '.json')) WHERE year IS NOT NULL AND year <> 0)
+"""
+    return head + "\nUNION ALL\n".join(parts)

@@ -107,3 +107,46 @@ DUPLICATE_LANDINGS_SQL = """SELECT 'search' AS source, response_id, count(*) AS
   GROUP BY response_id HAVING count(*) > 1
 UNION ALL
 SELECT 'detail', response_id, count(*) FROM detail_pages GROUP BY response_id HAVING count(*) > 1"""
+
+# DuckDB SQL: hits of every usable search page (deduplicated landings), with their position.
+EXPLODE_SEARCH_PAGES_SQL = """WITH pages AS (SELECT DISTINCT ON (response_id) * FROM search_pages),
+arrays AS (
+  SELECT response_id, run_id, year, page_no, CAST(json_extract(body, '$.items') AS JSON[]) AS arr
+  FROM pages WHERE status < 400 AND json_valid(body)),
+positions AS (SELECT *, generate_subscripts(arr, 1) AS i FROM arrays)
+SELECT response_id, run_id, year, page_no, CAST(i - 1 AS INTEGER) AS pos,
+  json_extract_string(arr[i], '$.id.kind') AS hit_kind,
+  json_extract_string(arr[i], '$.id.videoId') AS video_id,
+  json_extract_string(arr[i], '$.id.playlistId') AS playlist_id
+FROM positions"""
+
+# DuckDB SQL: the first 200 hits per (run_id, year) in page order.
+CAP_SEARCH_HITS_SQL = ("WITH hits AS (" + EXPLODE_SEARCH_PAGES_SQL + """)
+SELECT run_id, year, rank, hit_kind, video_id, playlist_id FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY run_id, year ORDER BY page_no, pos) AS INTEGER) AS rank
+  FROM hits) WHERE rank <= 200""")
+
+EXTRACT_VIDEO_IDS_SQL = ("SELECT run_id, year, rank, video_id FROM (" + CAP_SEARCH_HITS_SQL
+                         + ") WHERE video_id IS NOT NULL")
+
+# DuckDB SQL: unusable responses of both tables with their first failure reason.
+FAILED_RESPONSES_SQL = """WITH s AS (SELECT DISTINCT ON (response_id) 'search' AS source, response_id, run_id, year,
+    page_no AS seq, status, body FROM search_pages),
+d AS (SELECT DISTINCT ON (response_id) 'detail' AS source, response_id, run_id, year, batch_no AS seq, status, body
+    FROM detail_pages),
+b AS (SELECT * FROM s UNION ALL SELECT * FROM d)
+SELECT source, response_id, run_id, year, seq, status, reason FROM (
+  SELECT *, CASE WHEN status >= 400 THEN 'http_error'
+                 WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
+                 WHEN NOT list_contains(json_keys(body), 'items') THEN 'no_items' END AS reason
+  FROM b) WHERE reason IS NOT NULL"""
+
+# DuckDB SQL: per (run_id, year) searched ids against the catalog's top candidates.
+CATALOG_SEARCH_OVERLAP_SQL = ("WITH cand AS (" + TOP_CANDIDATES_SQL + "), req AS (" + EXTRACT_VIDEO_IDS_SQL + """),
+searched AS (SELECT DISTINCT run_id, year, video_id FROM req),
+per_year AS (SELECT year, count(*) AS candidates FROM cand GROUP BY year)
+SELECT s.run_id, s.year, count(*) AS searched, COALESCE(any_value(p.candidates), 0) AS candidates,
+  count(c.video_id) AS both, count(*) - count(c.video_id) AS only_search
+FROM searched s LEFT JOIN cand c ON c.year = s.year AND c.video_id = s.video_id
+LEFT JOIN per_year p ON p.year = s.year
+GROUP BY s.run_id, s.year""")

@@ -163,3 +163,23 @@ def genre_model_unclassified(spark: SparkSession, folder: str) -> DataFrame:
     """Labels the 'other' silver videos with a model learned from the rule-labelled ones."""
     from clipstat.operators.genre_model import label_unclassified
     return label_unclassified(classified(spark, folder).select("year", "video_id", "text_clean", "genre"))
+
+
+# DuckDB SQL appended to engaged_sql: trends on the full grid of years and genres.
+MUSIC_TRENDS_DENSE_CTE = (", trends AS (" + MUSIC_TRENDS_SQL + """),
+dense AS (
+  SELECT y.year, g.genre, COALESCE(t.videos, 0) AS videos, COALESCE(t.total_views, 0) AS total_views,
+    t.avg_views, COALESCE(t.total_likes, 0) AS total_likes, COALESCE(t.total_comments, 0) AS total_comments,
+    t.avg_engagement
+  FROM (SELECT DISTINCT year FROM trends) y CROSS JOIN (SELECT DISTINCT genre FROM trends) g
+  LEFT JOIN trends t ON t.year = y.year AND t.genre = g.genre)
+""")
+
+MUSIC_TRENDS_DENSE_SQL = MUSIC_TRENDS_DENSE_CTE + "SELECT * FROM dense"
+
+GENRE_GROWTH_SQL = MUSIC_TRENDS_DENSE_CTE + """SELECT year, genre, total_views, prev_views,
+  total_views - prev_views AS change,
+  CASE WHEN prev_views <> 0 THEN (total_views - prev_views)::DOUBLE / prev_views END AS growth
+FROM (SELECT year, genre, total_views,
+        CASE WHEN lag(year) OVER w = year - 1 THEN lag(total_views) OVER w END AS prev_views
+      FROM dense WINDOW w AS (PARTITION BY genre ORDER BY year))"""

@@ -117,6 +117,10 @@ _COERCE_SQL = r"""COALESCE(CASE
   END, 0)"""
 
 
+# The decimal-number pattern of the count coercion, for DuckDB's regexp_full_match.
+NUMBER_SQL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
 def coerce_sql(text: str) -> str:
     """The DuckDB count coercion applied to the SQL expression ``text``."""
     return _COERCE_SQL.format(t=text)
