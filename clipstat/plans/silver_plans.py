@@ -150,3 +150,48 @@ FROM bronze_items"""
 YEAR_FROM_PATH_SQL = r"""SELECT path, y AS year, (y IS NOT NULL AND y <> 0) AS dated FROM (
   SELECT path, TRY_CAST(NULLIF(regexp_extract(path, 'year=([0-9]{4})', 1), '') AS INTEGER) AS y
   FROM (SELECT source_file AS path FROM bronze_items UNION SELECT path FROM bronze_files))"""
+
+
+# DuckDB SQL: each bronze row's publication text and the instant it denotes.
+PARSE_PUBLISHED_AT_SQL = """SELECT source_file, pos, snippet.publishedAt AS published_text,
+  TRY_CAST(trim(snippet.publishedAt) AS TIMESTAMPTZ) AS published_at FROM bronze_items"""
+
+# DuckDB SQL: bronze rows flattened and renamed, values untouched.
+FLATTEN_VIDEO_ITEMS_SQL = """SELECT source_file, pos, id AS video_id, snippet.title AS title,
+  snippet.publishedAt AS published_at, snippet.channelId AS channel_id, snippet.channelTitle AS channel_name,
+  snippet.description AS description, snippet.tags AS snippet_tags, statistics.viewCount AS view_count,
+  statistics.likeCount AS like_count, statistics.favoriteCount AS statistics_favoritecount,
+  statistics.commentCount AS comment_count FROM bronze_items"""
+
+
+def dedup_keep_first_per_file_sql() -> str:
+    """DuckDB SQL: silver rows kept first per (source_file, video_id)."""
+    sql = silver_rows_sql()
+    sql = sql.replace("PARTITION BY year, id ORDER BY source_file, pos", "PARTITION BY source_file, id ORDER BY pos")
+    sql = sql.replace("  SELECT year, id AS video_id,", "  SELECT source_file, year, id AS video_id,")
+    return sql.replace("\nSELECT year, video_id,", "\nSELECT source_file, year, video_id,")
+
+
+def silver_wide_sql() -> str:
+    """DuckDB SQL: silver rows plus publication time, channel id and description."""
+    sql = silver_rows_sql()
+    sql = sql.replace("         snippet.tags AS tags\n",
+                      "         snippet.tags AS tags, snippet.publishedAt AS pt, snippet.channelId AS cid,\n"
+                      "         snippet.description AS descr\n")
+    return sql.replace("AS snippet_tags\nFROM win",
+                       "AS snippet_tags,\n  TRY_CAST(trim(pt) AS TIMESTAMPTZ) AS published_at, cid AS channel_id,"
+                       " descr AS description\nFROM win")
+
+
+def published_year_mismatch_sql() -> str:
+    return ("SELECT year, video_id, published_at, CAST(year(published_at AT TIME ZONE 'UTC') AS INTEGER)"
+            " AS published_year FROM (" + silver_wide_sql() + ") WHERE published_at IS NULL OR "
+            "year(published_at AT TIME ZONE 'UTC') <> year")
+
+
+# DuckDB SQL: every *.json bronze path of both layouts with layout, size and row count.
+DISCOVER_JSON_FILES_SQL = """SELECT path, 'array' AS layout, length AS bytes, CAST(NULL AS BIGINT) AS rows
+FROM bronze_files WHERE suffix(path, '.json')
+UNION ALL
+SELECT source_file, 'lines', CAST(NULL AS BIGINT), count(*) FROM bronze_items
+WHERE suffix(source_file, '.json') GROUP BY source_file"""
