@@ -150,3 +150,20 @@ SELECT s.run_id, s.year, count(*) AS searched, COALESCE(any_value(p.candidates),
 FROM searched s LEFT JOIN cand c ON c.year = s.year AND c.video_id = s.video_id
 LEFT JOIN per_year p ON p.year = s.year
 GROUP BY s.run_id, s.year""")
+
+# DuckDB common table expression ``ditems``: items of usable detail pages with position.
+DETAIL_ITEMS_CTE = """dpages AS (SELECT DISTINCT ON (response_id) * FROM detail_pages),
+darr AS (SELECT response_id, run_id, year, batch_no, CAST(json_extract(body, '$.items') AS JSON[]) AS arr
+  FROM dpages WHERE status < 400 AND json_valid(body)),
+ditems AS (SELECT response_id, run_id, year, batch_no, CAST(i - 1 AS INTEGER) AS pos,
+  json_extract_string(arr[i], '$.id') AS id, json_extract_string(arr[i], '$.statistics.viewCount') AS view_count_text
+  FROM (SELECT *, generate_subscripts(arr, 1) AS i FROM darr))"""
+
+LOOKUP_VIDEO_DETAILS_SQL = ("WITH req AS (" + EXTRACT_VIDEO_IDS_SQL + "), " + DETAIL_ITEMS_CTE + """
+SELECT run_id, year, response_id, pos, id, view_count_text FROM ditems d
+WHERE EXISTS (SELECT 1 FROM req r WHERE r.run_id = d.run_id AND r.year = d.year AND r.video_id = d.id)""")
+
+MISSING_DETAIL_IDS_SQL = ("WITH req AS (" + EXTRACT_VIDEO_IDS_SQL + "), " + DETAIL_ITEMS_CTE + """
+SELECT run_id, year, video_id, count(*) AS requests FROM req r
+WHERE NOT EXISTS (SELECT 1 FROM ditems d WHERE r.run_id = d.run_id AND r.year = d.year AND r.video_id = d.id)
+GROUP BY run_id, year, video_id""")
