@@ -12,20 +12,23 @@ from clipstat.functions.tags import normalize_tags
 BOM = "\ufeff"
 
 
-def read_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_bronze_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
     """JSON Lines bronze files below ``root`` as item rows with their file path.
 
     Every ``*.json`` file at any depth is read with the declared record schema;
     missing or corrupt files are skipped. ``source_file`` comes from the file
     metadata, so the path year can be derived exactly as for landed rows.
+    Recursive listing turns off partition discovery, so with ``years`` only
+    the ``year=YYYY`` folders of those years are listed and read.
     """
+    paths = [root] if years is None else [f"{root.rstrip('/')}/year={int(y):04d}" for y in years]
     df = (spark.read.schema(S.BRONZE_RECORD)
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json")
           .option("ignoreMissingFiles", "true")
           .option("ignoreCorruptFiles", "true")
           .option("mode", "PERMISSIVE")
-          .json(root))
+          .json(paths))
     return df.select(F.col("_metadata.file_path").alias("source_file"),
                      F.coalesce("pos", F.lit(0).cast("long")).alias("pos"),
                      F.col("_metadata.file_modification_time").alias("landed_at"),

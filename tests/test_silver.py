@@ -117,3 +117,21 @@ def test_silver_matches_repartitioned_input(spark, tables):
     a = SV.silver_from_lines(items)
     b = SV.silver_from_lines(items.repartition(7, F.rand(3)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_read_bronze_lines_from_files(spark, scratch):
+    from clipstat.sources.bronze import read_bronze_lines
+    root = os.path.join(scratch, "bronze")
+    for year, rows in ((2015, ['{"pos": 0, "id": "a", "statistics": {"viewCount": "3"}}',
+                               '{"pos": 1, "id": "b", "snippet": {"tags": ["x"]}}']),
+                       (2016, ['{"pos": 0, "id": "c"}'])):
+        os.makedirs(os.path.join(root, f"year={year}"))
+        with open(os.path.join(root, f"year={year}", "part-0.json"), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    with open(os.path.join(root, "year=2016", "notes.txt"), "w") as fh:
+        fh.write("not bronze\n")
+    silver = SV.silver_from_lines(read_bronze_lines(spark, root))
+    assert _rows(silver, "year", "video_id", "view_count", "snippet_tags") == [
+        (2015, "a", 3, "nan"), (2015, "b", 0, "x"), (2016, "c", 0, "nan")]
+    only = read_bronze_lines(spark, root, years=[2016])
+    assert [r.id for r in only.collect()] == ["c"]
