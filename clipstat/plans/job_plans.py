@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from clipstat.operators import bronze as B
+from clipstat.operators import silver as SV
 from clipstat.plans import jobs as J
 from clipstat.sources.tables import read_table, shared_root
 
@@ -38,9 +39,19 @@ def silver_job_both_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_refresh_years(spark: SparkSession, folder: str, years: Iterable[int] = B.DEFAULT_YEARS,
                          silver_root: str | None = None) -> DataFrame:
-    """Rebuilds only the silver partitions of ``years``; other years stay as they are."""
-    root = silver_root or f"{plan_root(spark, 'silver_refresh_years')}/silver"
-    return J.silver_job(spark, read_table(spark, folder, "bronze_items"), root, None, years=years)
+    """Rebuilds only the silver partitions of ``years``; other years stay as they are.
+
+    Years asked for that have no bronze rows replace nothing; they are listed
+    in ``years_without_input`` beside the silver folder.
+    """
+    base = plan_root(spark, "silver_refresh_years")
+    root = silver_root or f"{base}/silver"
+    items = read_table(spark, folder, "bronze_items")
+    written = J.silver_job(spark, items, root, None, years=years)
+    asked = spark.createDataFrame([(int(y),) for y in years], "year int")
+    produced = SV.usable_items(items, "source_file", years).select("year").distinct()
+    J.write_table(asked.join(produced, "year", "left_anti"), f"{base}/years_without_input")
+    return written
 
 
 def gold_job(spark: SparkSession, folder: str) -> DataFrame:
