@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.operators import analytics as A
-from clipstat.operators import bronze as B
 from clipstat.operators import gold as G
 from clipstat.operators.silver import usable_items
 from clipstat.plans.bronze_plans import extract_video_ids, explode_search_pages, filter_catalog, \
@@ -89,8 +88,6 @@ def bronze_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return A.bronze_file_inventory(bronze_items(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"A", "B", "G", "F"}]
-
 
 # DuckDB SQL over the ``eng`` relation of gold_plans.engaged_sql: per (year, channel_name).
 CHANNEL_YEAR_KPIS_SQL = """SELECT year, channel_name, count(video_id) AS videos,

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipstat.operators.ranking import keep_first, keep_last
 from clipstat.sources.sinks import write_by_year
