@@ -63,6 +63,7 @@ def test_keep_last_details_and_audit(spark):
 
 
 def test_failed_pages(spark):
+    # Made-up failures for the test: an HTTP error, a truncated body and a body without items.
     search = _search(spark, [
         (1, 1, 2015, 0, 200, ["a"], True), (2, 1, 2015, 1, 403, '{"error": {}}', True),
         (3, 1, 2016, 0, 200, ["b", "c"], False),

@@ -1,4 +1,7 @@
-"""Streaming jobs: late winners replace stored rows, restarts resume, results equal batch."""
+"""Streaming jobs: late winners replace stored rows, restarts resume, results equal batch.
+
+All landed rows and responses here are made up for the tests.
+"""
 
 import datetime as dt
 import json
