@@ -186,3 +186,40 @@ def test_walk_and_ingest_match_brute_force(spark, tables):
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in landed.items()}
     same_text = sum(got[k][1] == landed[k][1] for k in got)
     assert same_text >= 0.95 * len(got)
+
+
+def test_catalog_ingest_matches_brute_force(spark, tables):
+    import os
+    import pandas as pd
+    folder = os.path.join(tables, "sf0.1")
+    cat = pd.read_parquet(os.path.join(folder, "video_catalog.parquet"))
+    detail_pd = pd.read_parquet(os.path.join(folder, "detail_pages.parquet"))
+    cat = cat[(cat.kind == "video") & (cat.category_id == "10") & cat.published_at.notna()]
+    cat = cat.assign(year=cat.published_at.dt.tz_convert("UTC").dt.year)
+    cat = cat[cat.year.between(2015, 2019)]
+    cand = {}
+    for year, grp in cat.groupby("year"):
+        grp = grp.assign(v=grp.view_count.fillna(-1), nul=grp.view_count.isna())
+        grp = grp.sort_values(["nul", "v", "video_id"], ascending=[True, False, True]).head(200)
+        for rank, vid in enumerate(grp.video_id, start=1):
+            cand[vid] = (int(year), rank)
+    latest = {}
+    for r in detail_pd.drop_duplicates("response_id").itertuples():
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if r.status >= 400 or not isinstance(doc, dict):
+            continue
+        for pos, it in enumerate(doc.get("items") or []):
+            vid = it.get("id")
+            if vid in cand:
+                k = (r.fetched_at, r.response_id, pos)
+                if vid not in latest or k > latest[vid][0]:
+                    latest[vid] = (k, it)
+    want = {(cand[v][0], cand[v][1], v): (it.get("snippet") or {}).get("title") for v, (_, it) in latest.items()}
+    rows = B.bronze_ingest_catalog(B.top_candidates_per_year(B.filter_catalog(
+        spark.read.parquet(os.path.join(folder, "video_catalog.parquet")))),
+        B.explode_detail_pages(spark.read.parquet(os.path.join(folder, "detail_pages.parquet")))).collect()
+    got = {(r.year, r.rank, r.id): r.snippet.title if r.snippet else None for r in rows}
+    assert got == want
