@@ -183,3 +183,15 @@ GENRE_GROWTH_SQL = MUSIC_TRENDS_DENSE_CTE + """SELECT year, genre, total_views,
 FROM (SELECT year, genre, total_views,
         CASE WHEN lag(year) OVER w = year - 1 THEN lag(total_views) OVER w END AS prev_views
       FROM dense WINDOW w AS (PARTITION BY genre ORDER BY year))"""
+
+
+def genre_rule_hits_sql() -> str:
+    """DuckDB SQL appended to engaged_sql: per rule, rows it matches and rows it labels."""
+    arms = "\n".join(f"  WHEN regexp_matches(text_clean, '{p}') THEN {i}"
+                     for i, (_, p) in enumerate(GENRE_RULES, start=1))
+    parts = [f"SELECT CAST({i} AS INTEGER) AS rule, '{label}' AS label, "
+             f"count(*) FILTER (WHERE regexp_matches(text_clean, '{p}')) AS matched, "
+             f"count(*) FILTER (WHERE first_rule = {i}) AS assigned FROM ruled"
+             for i, (label, p) in enumerate(GENRE_RULES, start=1)]
+    return (f", ruled AS (SELECT text_clean, CASE\n{arms}\n  END AS first_rule FROM cleaned)\n"
+            + "\nUNION ALL\n".join(parts))

@@ -135,3 +135,52 @@ def test_read_bronze_lines_from_files(spark, scratch):
         (2015, "a", 3, "nan"), (2015, "b", 0, "x"), (2016, "c", 0, "nan")]
     only = read_bronze_lines(spark, root, years=[2016])
     assert [r.id for r in only.collect()] == ["c"]
+
+
+def _coerce_model(text):
+    """Plain-Python statement of the count rule."""
+    import decimal
+    import re
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return 0
+    value = int(decimal.Decimal(text))
+    return value if -2 ** 63 <= value < 2 ** 63 else 0
+
+
+def test_array_silver_matches_brute_force(spark, tables):
+    import json
+    import re
+    import pandas as pd
+    folder = os.path.join(tables, "sf0.1")
+    files = pd.read_parquet(os.path.join(folder, "bronze_files.parquet"))
+    best = {}
+    for f in files.itertuples():
+        m = re.search(r"year=(\d{4})", f.path)
+        if not f.path.endswith(".json") or not m or int(m.group(1)) == 0:
+            continue
+        text = f.content[1:] if f.content.startswith("\ufeff") else f.content
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            continue
+        items = [doc] if isinstance(doc, dict) else doc
+        if not isinstance(items, list) or not all(isinstance(i, dict) for i in items):
+            continue
+        for pos, it in enumerate(items):
+            key = (int(m.group(1)), it.get("id"))
+            if key not in best or (f.path, pos) < best[key][0]:
+                best[key] = ((f.path, pos), it)
+    want = {}
+    for key, (_, it) in best.items():
+        stats, snip = it.get("statistics") or {}, it.get("snippet") or {}
+        def text_of(v):
+            return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+        tags = snip.get("tags")
+        joined = "nan" if tags is None else (tags if isinstance(tags, str) else ",".join(t for t in tags if t is not None))
+        want[key] = (_coerce_model(text_of(stats.get("viewCount"))), _coerce_model(text_of(stats.get("likeCount"))),
+                     _coerce_model(text_of(stats.get("commentCount"))), joined, snip.get("title"))
+    silver = SV.to_silver(SV.usable_items(SV.array_items(explode_array_files(
+        spark.read.parquet(os.path.join(folder, "bronze_files.parquet"))))))
+    got = {(r.year, r.video_id): (r.view_count, r.like_count, r.comment_count, r.snippet_tags, r.title)
+           for r in silver.collect()}
+    assert got == want
