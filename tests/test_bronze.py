@@ -223,3 +223,20 @@ def test_catalog_ingest_matches_brute_force(spark, tables):
         B.explode_detail_pages(spark.read.parquet(os.path.join(folder, "detail_pages.parquet")))).collect()
     got = {(r.year, r.rank, r.id): r.snippet.title if r.snippet else None for r in rows}
     assert got == want
+
+
+def test_merge_runs_matches_brute_force(spark, tables):
+    import os
+    folder = os.path.join(tables, "sf0.1")
+    search = spark.read.parquet(os.path.join(folder, "search_pages.parquet"))
+    detail = spark.read.parquet(os.path.join(folder, "detail_pages.parquet"))
+    rows = [(r.run_id, r.year, r.id) for r in B.bronze_ingest_pages(search, detail).collect()]
+    starts = {r.run_id: (r.started_at, r.run_id) for r in B.run_order(search).collect()}
+    current = {}
+    for run, year, _ in rows:
+        if year not in current or starts[run] > starts[current[year]]:
+            current[year] = run
+    want = sorted(r for r in rows if current[r[1]] == r[0])
+    got = sorted((r.run_id, r.year, r.id) for r in
+                 B.merge_runs(B.bronze_ingest_pages(search, detail), B.run_order(search)).collect())
+    assert got == want and len({r[0] for r in rows}) >= 1
