@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.functions.genres import OTHER
+from clipstat.sources.tables import shared_root
 
 
 def fit_genre_model(labelled: DataFrame, num_features: int = 1 << 16, smoothing: float = 0.1) -> PipelineModel:
@@ -46,6 +47,7 @@ def label_unclassified(classified: DataFrame, model: PipelineModel | None = None
     the text-cleaning expression from being re-evaluated inside each filter.
     Without a model one is fitted on the rows the rules did label.
     """
+    shared_root(classified.sparkSession)
     table = classified.select("year", "video_id", "text_clean", "genre").checkpoint()
     if model is None:
         model = fit_genre_model(table.where(F.col("genre") != OTHER))

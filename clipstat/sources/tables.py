@@ -16,11 +16,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
 
     Jobs write their layers and intermediate tables below it, so every
-    executor (and a restarted driver) sees them. Raises when it is unset.
+    executor (and a restarted driver) sees them. A local-mode session without
+    one gets a fresh temporary folder; on a cluster an unset folder raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by all its tasks.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="clipstat-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
