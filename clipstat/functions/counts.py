@@ -24,10 +24,9 @@ def coerce_count(text: Column | str) -> Column:
     int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
     plain_value = int_part.try_cast("long")
     as_double = t.try_cast("double")
-    exp_value = F.when(F.abs(as_double) < F.lit(9.223372036854776e18), F.trunc_double(as_double)) \
-        if hasattr(F, "trunc_double") else \
-        F.when(F.abs(as_double) < F.lit(9.223372036854776e18),
-               F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double)))
+    in_range = F.abs(as_double) < F.lit(9.223372036854776e18)
+    toward_zero = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
+    exp_value = F.when(in_range, toward_zero)
     value = F.when(is_plain, plain_value).when(is_number, exp_value.try_cast("long"))
     return F.coalesce(value, F.lit(0).cast("long"))
 

@@ -12,7 +12,6 @@ from clipstat.functions.paths import is_dated, is_json_name, year_from_path
 from clipstat.functions.tags import join_tags
 from clipstat.functions.timestamps import parse_published_at
 from clipstat.operators.ranking import keep_first
-from clipstat.schemas import SILVER_COLUMNS
 
 # The nine known item fields and the names silver gives them.
 FIELD_RENAMES = {
@@ -136,7 +135,3 @@ def array_items(array_rows: DataFrame) -> DataFrame:
     """Exploded array-file items renamed to the lines layout (source_file = path)."""
     return array_rows.withColumnRenamed("path", "source_file")
 
-
-def silver_columns() -> list[str]:
-    """Column order of the silver table."""
-    return list(SILVER_COLUMNS)

@@ -75,16 +75,6 @@ BRONZE_FILE = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
-LANDED_RESPONSE = T.StructType([
-    T.StructField("response_id", T.LongType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("page_no", T.IntegerType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("body", T.StringType()),
-])
-
 SILVER_COLUMNS = [
     "year", "video_id", "title", "channel_name",
     "view_count", "like_count", "comment_count", "snippet_tags",
