@@ -88,3 +88,21 @@ def test_growth_uses_previous_calendar_year(spark):
                                    "year int, genre string, total_views long")
     got = [(r.year, r.prev_views, r.change, r.growth) for r in G.genre_growth(trends).orderBy("year").collect()]
     assert got == [(2015, None, None, None), (2016, 100, 50, 0.5), (2018, None, None, None), (2019, 0, 5, None)]
+
+
+def test_reports_agree_with_each_other(spark, tables):
+    from clipstat.operators.silver import silver_from_lines
+    items = spark.read.parquet(os.path.join(tables, "sf0.01", "bronze_items.parquet"))
+    engaged = G.with_engagement(silver_from_lines(items))
+    classified = G.with_genre(engaged)
+    kpis = {r.year: (r.total_videos, r.total_views, r.total_likes) for r in G.kpis(engaged).collect()}
+    sums = {}
+    for r in G.music_trends(classified).collect():
+        v, t, l = sums.get(r.year, (0, 0, 0))
+        sums[r.year] = (v + r.videos, t + r.total_views, l + r.total_likes)
+    assert sums == kpis
+    for r in G.genre_coverage(classified).collect():
+        assert r.total_views == kpis[r.year][1]
+        assert abs(r.other_views_share + r.classified_views_share - 1.0) < 1e-12
+    shuffled = G.kpis(G.with_engagement(silver_from_lines(items.repartition(5, F.rand(1)))))
+    assert {r.year: (r.total_videos, r.total_views, r.total_likes) for r in shuffled.collect()} == kpis
