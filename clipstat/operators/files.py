@@ -51,3 +51,10 @@ def bronze_file_rejects(array_files: DataFrame | None, items: DataFrame | None)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("reason").isNotNull())
+
+
+def quarantined_lines(items: DataFrame) -> DataFrame:
+    """Bronze JSON Lines rows that silver skips, each with the reason its file is skipped."""
+    return (items.select("source_file", "pos", "landed_at", "id",
+                         _path_reason(F.col("source_file")).alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -166,3 +166,9 @@ MISSING_DETAIL_IDS_SQL = ("WITH req AS (" + EXTRACT_VIDEO_IDS_SQL + "), " + DETA
 SELECT run_id, year, video_id, count(*) AS requests FROM req r
 WHERE NOT EXISTS (SELECT 1 FROM ditems d WHERE r.run_id = d.run_id AND r.year = d.year AND r.video_id = d.id)
 GROUP BY run_id, year, video_id""")
+
+
+def latest_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest detail item per (year, id) over all runs: the batch form of the detail stream."""
+    return B.latest_details(explode_detail_pages(spark, folder)).select(
+        "year", "id", "fetched_at", "response_id", "snippet", "statistics")

@@ -63,10 +63,7 @@ def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_
     silver after each batch, so replaced rows stop counting.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        path_year = SV.with_path_year(batch)
-        bad = path_year.where(~(F.col("source_file").endswith(".json")) | F.col("year").isNull()
-                              | (F.col("year") == 0))
-        append_batch(bad.select("source_file", "pos", "landed_at", "id"), f"{root}/quarantine", batch_id)
+        append_batch(FL.quarantined_lines(batch), f"{root}/quarantine", batch_id)
         _silver_upsert(spark, batch, root, batch_id, reports)
 
     stream = _stream(spark, landing, S.BRONZE_LINE, files_per_batch)
