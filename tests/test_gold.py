@@ -106,3 +106,38 @@ def test_reports_agree_with_each_other(spark, tables):
         assert abs(r.other_views_share + r.classified_views_share - 1.0) < 1e-12
     shuffled = G.kpis(G.with_engagement(silver_from_lines(items.repartition(5, F.rand(1)))))
     assert {r.year: (r.total_videos, r.total_views, r.total_likes) for r in shuffled.collect()} == kpis
+
+
+def test_end_to_end_from_array_files_on_disk(spark, scratch):
+    import json
+    from clipstat.sources.bronze import read_bronze_array_files
+    bronze = os.path.join(scratch, "bronze")
+    # Made-up bronze files for the test, one of them unreadable.
+    files = {
+        "year=2015/batch=a/data.json": [
+            {"id": "a1", "snippet": {"title": "K-Pop hit", "channelTitle": "c"},
+             "statistics": {"viewCount": "1000", "likeCount": "90", "commentCount": "10"}},
+            {"id": "a2", "snippet": {"title": "Rock on", "tags": ["live"]},
+             "statistics": {"viewCount": 100, "likeCount": "1"}},
+            {"id": "a1", "snippet": {"title": "duplicate, later"}, "statistics": {"viewCount": "5"}}],
+        "year=2016/batch=b/data.json": [{"id": "b1", "snippet": {"title": "plain"},
+                                         "statistics": {"viewCount": "0", "likeCount": "3"}}],
+    }
+    for rel, items in files.items():
+        os.makedirs(os.path.dirname(os.path.join(bronze, rel)), exist_ok=True)
+        with open(os.path.join(bronze, rel), "w") as fh:
+            json.dump(items, fh)
+    os.makedirs(os.path.join(bronze, "year=2016/batch=c"))
+    with open(os.path.join(bronze, "year=2016/batch=c/data.json"), "w") as fh:
+        fh.write('[{"id": "cut"')
+    array_files = read_bronze_array_files(spark, bronze)
+    silver_root, gold_root = os.path.join(scratch, "silver"), os.path.join(scratch, "gold")
+    J.silver_job(spark, None, silver_root, os.path.join(scratch, "rejects"), array_files=array_files)
+    trends = {(r.year, r.genre): r.videos for r in J.gold_job(spark, silver_root, gold_root).collect()}
+    assert trends == {(2015, "k_pop"): 1, (2015, "rock"): 1, (2016, "other"): 1}
+    kpis = {r.year: (r.total_videos, r.total_views, r.avg_engagement)
+            for r in spark.read.parquet(os.path.join(gold_root, "kpis")).collect()}
+    assert kpis[2015] == (2, 1100, (0.1 + 0.01) / 2) and kpis[2016][:2] == (1, 0)
+    assert kpis[2016][2] == math.inf
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
+    assert [(r.reason, r.path.endswith("batch=c/data.json")) for r in rejects] == [("invalid_json", True)]
