@@ -86,43 +86,50 @@ def usable_items(items: DataFrame, path_col: str = "source_file",
 
 def to_silver(items: DataFrame, keys: Sequence[str] = ("year", "video_id"),
               order: Sequence[str] = ("source_file", "pos"), wide: bool = False,
-              keep: Sequence[str] = ()) -> DataFrame:
+              keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Typed silver rows, one per key; the smallest ``order`` tuple wins.
 
     ``items`` has ``year``, the ``order`` columns, ``id``, ``snippet`` and
     ``statistics``. Counts are coerced after the dedup (fewer rows to touch);
     only the fields silver keeps are carried through the shuffle, so long
     descriptions cross it only when ``wide`` asks for them. ``keep`` lists
-    order columns to return as well.
+    order columns to return as well. ``columns`` limits the silver columns
+    built (year and video_id are always there): the winner depends only on
+    the key order, so a report that needs the counts alone does not carry
+    titles and tags through the shuffle.
     """
-    raw = [
-        F.col("id").alias("video_id"),
-        F.col("snippet.title").alias("title"),
-        F.col("snippet.channelTitle").alias("channel_name"),
-        *[F.col(f"statistics.{src}").alias(f"{dst}_text") for dst, src in COUNT_FIELDS],
-        F.col("snippet.tags").alias("tags"),
-    ]
+    fields = {
+        "title": [F.col("snippet.title").alias("title")],
+        "channel_name": [F.col("snippet.channelTitle").alias("channel_name")],
+        **{dst: [F.col(f"statistics.{src}").alias(f"{dst}_text")] for dst, src in COUNT_FIELDS},
+        "snippet_tags": [F.col("snippet.tags").alias("tags")],
+    }
+    finals = {
+        "title": F.col("title"),
+        "channel_name": F.col("channel_name"),
+        **{dst: coerce_count(F.col(f"{dst}_text")).alias(dst) for dst, _ in COUNT_FIELDS},
+        "snippet_tags": join_tags(F.col("tags")).alias("snippet_tags"),
+    }
     if wide:
-        raw += [F.col("snippet.publishedAt").alias("published_text"),
-                F.col("snippet.channelId").alias("channel_id"),
-                F.col("snippet.description").alias("description")]
+        fields.update({"published_at": [F.col("snippet.publishedAt").alias("published_text")],
+                       "channel_id": [F.col("snippet.channelId").alias("channel_id")],
+                       "description": [F.col("snippet.description").alias("description")]})
+        finals.update({"published_at": parse_published_at(F.col("published_text")).alias("published_at"),
+                       "channel_id": F.col("channel_id"), "description": F.col("description")})
+    wanted = [c for c in fields if columns is None or c in columns]
+    raw = [F.col("id").alias("video_id")] + [c for name in wanted for c in fields[name]]
     carried = list(dict.fromkeys(c for c in (*keys, *order) if c not in ("year", "video_id")))
     projected = items.select("year", *carried, *raw)
     payload = [c for c in projected.columns if c not in keys and c not in order]
     winners = keep_first(projected, keys, order, payload)
-    out = [F.col(c) for c in keep] + [
-        F.col("year").cast("int").alias("year"), "video_id", "title", "channel_name",
-        *[coerce_count(F.col(f"{dst}_text")).alias(dst) for dst, _ in COUNT_FIELDS],
-        join_tags(F.col("tags")).alias("snippet_tags"),
-    ]
-    if wide:
-        out += [parse_published_at(F.col("published_text")).alias("published_at"), "channel_id", "description"]
-    return winners.select(*out)
+    out = [F.col(c) for c in keep] + [F.col("year").cast("int").alias("year"), F.col("video_id")]
+    return winners.select(*out, *[finals[name] for name in wanted])
 
 
-def silver_from_lines(bronze_items: DataFrame, years: Iterable[int] | None = None, wide: bool = False) -> DataFrame:
+def silver_from_lines(bronze_items: DataFrame, years: Iterable[int] | None = None, wide: bool = False,
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """Silver rows from JSON Lines item rows (source_file, pos, id, snippet, statistics)."""
-    return to_silver(usable_items(bronze_items, "source_file", years), wide=wide)
+    return to_silver(usable_items(bronze_items, "source_file", years), wide=wide, columns=columns)
 
 
 def dedup_keep_first_per_file(bronze_items: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from clipstat.sources.tables import read_table
 
 
 def channel_year_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return A.channel_year_kpis(video_engagement(spark, folder))
+    columns = ("channel_name", "view_count", "like_count", "comment_count")
+    return A.channel_year_kpis(video_engagement(spark, folder, columns=columns))
 
 
 def top_channels_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def top_channels_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_year_history(spark: SparkSession, folder: str) -> DataFrame:
-    return A.video_year_history(silver_lines(spark, folder))
+    return A.video_year_history(silver_lines(spark, folder, columns=("view_count",)))
 
 
 def _silver_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,15 +45,15 @@ def top_tags_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_tags_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return A.frequent_tags(_silver_tags(spark, folder), silver_lines(spark, folder))
+    return A.frequent_tags(_silver_tags(spark, folder), silver_lines(spark, folder, columns=()))
 
 
 def view_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return A.view_concentration(silver_lines(spark, folder))
+    return A.view_concentration(silver_lines(spark, folder, columns=("view_count",)))
 
 
 def view_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return A.view_quantiles_by_year(silver_lines(spark, folder))
+    return A.view_quantiles_by_year(silver_lines(spark, folder, columns=("view_count",)))
 
 
 def genre_growth(spark: SparkSession, folder: str) -> DataFrame:

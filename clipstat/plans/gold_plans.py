@@ -11,8 +11,12 @@ from clipstat.operators import gold as G
 from clipstat.plans.silver_plans import silver_lines
 
 
-def video_engagement(spark: SparkSession, folder: str, on_zero_views: str = "signed_infinity") -> DataFrame:
-    return G.with_engagement(silver_lines(spark, folder), on_zero_views)
+COUNT_COLUMNS = ("view_count", "like_count", "comment_count")
+
+
+def video_engagement(spark: SparkSession, folder: str, on_zero_views: str = "signed_infinity",
+                     columns=None) -> DataFrame:
+    return G.with_engagement(silver_lines(spark, folder, columns=columns), on_zero_views)
 
 
 def classified(spark: SparkSession, folder: str, split_tags: bool = False) -> DataFrame:
@@ -21,11 +25,11 @@ def classified(spark: SparkSession, folder: str, split_tags: bool = False) -> Da
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return G.kpis(video_engagement(spark, folder))
+    return G.kpis(video_engagement(spark, folder, columns=COUNT_COLUMNS))
 
 
 def kpis_zero_view_null(spark: SparkSession, folder: str) -> DataFrame:
-    return G.kpis(video_engagement(spark, folder, on_zero_views="null"))
+    return G.kpis(video_engagement(spark, folder, on_zero_views="null", columns=COUNT_COLUMNS))
 
 
 def top_videos(spark: SparkSession, folder: str) -> DataFrame:

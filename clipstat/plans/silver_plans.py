@@ -18,9 +18,9 @@ def bronze_items(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_items")
 
 
-def silver_lines(spark: SparkSession, folder: str, wide: bool = False) -> DataFrame:
-    """Silver rows built from every bronze JSON Lines row."""
-    return SV.silver_from_lines(bronze_items(spark, folder), wide=wide)
+def silver_lines(spark: SparkSession, folder: str, wide: bool = False, columns=None) -> DataFrame:
+    """Silver rows built from every bronze JSON Lines row (optionally only some columns)."""
+    return SV.silver_from_lines(bronze_items(spark, folder), wide=wide, columns=columns)
 
 
 def silver_array(spark: SparkSession, folder: str) -> DataFrame:
