@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -13,8 +12,21 @@ from pyspark.sql import functions as F
 _KEPT = frozenset("abcdefghijklmnopqrstuvwxyz0123456789-")
 
 
+def _fold_entry(ch: str) -> str | None:
+    """What one non-ASCII character becomes before the ASCII filter, or None if it is deleted."""
+    if ch.isspace():
+        return " "
+    base = "".join(c for c in unicodedata.normalize("NFD", ch.lower()) if unicodedata.category(c) != "Mn")
+    kept = "".join(c for c in base if c in _KEPT)
+    if not kept:
+        return None
+    if len(kept) != 1:
+        raise ValueError(f"U+{ord(ch):04X} folds to {kept!r}; translate needs one character")
+    return kept
+
+
 @functools.cache
-def _fold_table() -> tuple[str, str]:
+def _fold_table(last: int = 0xFFFF) -> tuple[str, str]:
     """(from, to) strings for ``translate``, derived from the Unicode database.
 
     Every non-ASCII white-space character maps to a space. Every other
@@ -23,25 +35,18 @@ def _fold_table() -> tuple[str, str]:
     (for example 'ó' to 'o', 'İ' to 'i', the Kelvin sign to 'k'). Characters
     not listed are deleted later by the ASCII filter, so 'ß', 'ø' and
     full-width letters vanish instead of folding (decomposition is canonical,
-    not compatibility).
+    not compatibility). Characters above U+FFFF never fold to a kept
+    character or count as white space, so the Basic Multilingual Plane is
+    enough (a test checks the full range).
     """
     src, dst = [], []
-    for cp in range(0x80, sys.maxunicode + 1):
+    for cp in range(0x80, last + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
-        ch = chr(cp)
-        if ch.isspace():
-            src.append(ch)
-            dst.append(" ")
-            continue
-        base = "".join(c for c in unicodedata.normalize("NFD", ch.lower())
-                       if unicodedata.category(c) != "Mn")
-        kept = "".join(c for c in base if c in _KEPT)
-        if kept:
-            if len(kept) != 1:
-                raise ValueError(f"U+{cp:04X} folds to {kept!r}; translate needs one character")
-            src.append(ch)
-            dst.append(kept)
+        folded = _fold_entry(chr(cp))
+        if folded is not None:
+            src.append(chr(cp))
+            dst.append(folded)
     return "".join(src), "".join(dst)
 
 

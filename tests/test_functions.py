@@ -122,3 +122,12 @@ def test_engagement_rate_zero_views(spark):
     assert got[0] == 0.0 and got[1] == math.inf and got[2] == -math.inf and got[3] == 0.1
     nulls = [r.e for r in df.select(engagement_rate("v", "l", "c", "null").alias("e")).collect()]
     assert nulls[:3] == [None, None, None]
+
+
+def test_fold_table_covers_every_folding_character():
+    import sys
+    from clipstat.functions.text import _fold_entry, _fold_table
+    beyond = [cp for cp in range(0x10000, sys.maxunicode + 1) if _fold_entry(chr(cp)) is not None]
+    assert beyond == []
+    src, dst = _fold_table()
+    assert len(src) == len(dst) and "ó" in src and dst[src.index("İ")] == "i"
