@@ -177,17 +177,20 @@ def missing_detail_ids(requested: DataFrame, details: DataFrame) -> DataFrame:
     return counts.join(answered, ["run_id", "year", "video_id"], "left_anti")
 
 
-def walk_ids(search_pages: DataFrame, cap: int = SEARCH_CAP) -> tuple[DataFrame, DataFrame]:
+def walk_ids(search_pages: DataFrame, cap: int = SEARCH_CAP,
+             hits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept ids, failed pairs) of the page-token walk.
 
     Kept ids are the first ``cap`` hits of the visited pages that carry a
     video id; a pair whose walk met a failed page is listed as failed and
-    keeps nothing.
+    keeps nothing. ``hits`` may pass in explode_search_pages' result when the
+    caller already has it.
     """
     visited = search_walk(search_pages, cap)
     failed_pairs = visited.where("failed").select("run_id", "year").distinct()
     visited_pages = visited.where(~F.col("failed")).select("response_id")
-    hits = explode_search_pages(search_pages).join(visited_pages, "response_id", "left_semi")
+    hits = explode_search_pages(search_pages) if hits is None else hits
+    hits = hits.join(visited_pages, "response_id", "left_semi")
     hits = hits.join(failed_pairs, ["run_id", "year"], "left_anti")
     kept = extract_video_ids(cap_search_hits(hits, cap))
     return kept, failed_pairs
@@ -203,26 +206,35 @@ def land_items(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
                              "snippet", "statistics")
 
 
-def bronze_ingest_pages(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
-    """Bronze items per (run_id, year) from the landed search and detail responses."""
-    kept, _ = walk_ids(search_pages, cap)
-    details = explode_detail_pages(detail_pages)
+def answers_for(kept: DataFrame, details: DataFrame) -> DataFrame:
+    """Bronze rows from kept ids and exploded detail items of the same (run_id, year)."""
     keys = kept.select("run_id", "year", F.col("video_id").alias("id")).distinct()
     answers = details.join(keys, ["run_id", "year", "id"], "left_semi")
     return land_items(answers, ["run_id", "year", "id"]).select("run_id", "year", "pos", *ITEM_COLUMNS)
 
 
+def bronze_ingest_pages(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
+    """Bronze items per (run_id, year) from the landed search and detail responses."""
+    kept, _ = walk_ids(search_pages, cap)
+    return answers_for(kept, explode_detail_pages(detail_pages))
+
+
 def ingest_audit(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
-    """Per (run_id, year): ids requested, distinct ids, ids answered, rows landed, failed search."""
+    """Per (run_id, year): ids requested, distinct ids, ids answered, rows landed, failed search.
+
+    The responses are exploded once and the walk is replayed once; every
+    count is derived from those shared pieces.
+    """
     pairs = search_pages.select("run_id", "year").distinct()
-    requested = extract_video_ids(cap_search_hits(explode_search_pages(search_pages), cap))
+    hits = explode_search_pages(search_pages)
+    details = explode_detail_pages(detail_pages)
+    requested = extract_video_ids(cap_search_hits(hits, cap))
     req = requested.groupBy("run_id", "year").agg(F.count(F.lit(1)).alias("requested"),
                                                  F.countDistinct("video_id").alias("distinct_requested"))
-    returned = (lookup_video_details(requested, explode_detail_pages(detail_pages))
+    returned = (lookup_video_details(requested, details)
                 .groupBy("run_id", "year").agg(F.countDistinct("id").alias("returned")))
-    landed = (bronze_ingest_pages(search_pages, detail_pages, cap)
-              .groupBy("run_id", "year").agg(F.count(F.lit(1)).alias("landed")))
-    _, failed_pairs = walk_ids(search_pages, cap)
+    kept, failed_pairs = walk_ids(search_pages, cap, hits)
+    landed = answers_for(kept, details).groupBy("run_id", "year").agg(F.count(F.lit(1)).alias("landed"))
     failed = failed_pairs.withColumn("search_failed", F.lit(True))
     zero = F.lit(0).cast("long")
     return (pairs.join(req, ["run_id", "year"], "left").join(returned, ["run_id", "year"], "left")

@@ -186,6 +186,11 @@ def test_walk_and_ingest_match_brute_force(spark, tables):
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in landed.items()}
     same_text = sum(got[k][1] == landed[k][1] for k in got)
     assert same_text >= 0.95 * len(got)
+    audit = {(r.run_id, r.year): (r.landed, r.search_failed) for r in B.ingest_audit(search, detail).collect()}
+    per_pair = {}
+    for run, year, _ in landed:
+        per_pair[(run, year)] = per_pair.get((run, year), 0) + 1
+    assert audit == {k: (per_pair.get(k, 0), v[2] == "failed") for k, v in replay.items()}
 
 
 def test_catalog_ingest_matches_brute_force(spark, tables):
