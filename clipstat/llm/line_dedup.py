@@ -16,7 +16,7 @@ from clipstat.sources.tables import read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
 #: A line with more than this share of all lines is frequent; there are at most 1 / FREQUENT of them.
-FREQUENT = 0.002
+FREQUENT = 0.00002
 WORD = 64
 
 
@@ -43,16 +43,14 @@ def dropped_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text
     keyed = spread.select("doc", "pos", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
     hashed = work.table("lines", keyed.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
                                               "doc", "pos"))
-    # The few lines that a large share of documents repeat would make one task's run very long: their
-    # first documents come from a partial minimum, and the lines stay where they are.
-    frequent = hashed.stat.freqItems(["h1"], FREQUENT).select(F.explode("h1_freqItems").alias("h1"))
-    frequent = work.table("frequent", frequent.distinct())
-    leaders = F.broadcast(hashed.join(F.broadcast(frequent), "h1").groupBy("h1", "h2").agg(F.min("doc").alias("first"))
-                          .groupBy("h1").agg(F.map_from_entries(F.collect_list(F.struct("h2", "first"))).alias("of")))
-    marked = hashed.join(leaders, "h1", "left")
-    often = marked.where("of is not null").select("doc", "pos", F.col("of")[F.col("h2")].alias("first"))
+    # A line that many documents repeat would make one task's run very long. Partial counts find these few
+    # lines and their first documents; their occurrences then stay where they are.
+    limit = hashed.count() * FREQUENT
+    frequent = work.table("frequent", hashed.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
+                          .where(F.col("n") > limit).drop("n"))
+    often = hashed.join(F.broadcast(frequent), ["h1", "h2"]).select("doc", "pos", "first")
     run = Window.partitionBy("h1", "h2").orderBy("doc", "pos")
-    rest = (hashed.join(F.broadcast(frequent), "h1", "left_anti").repartitionByRange("h1")
+    rest = (hashed.join(F.broadcast(frequent), ["h1", "h2"], "left_anti").repartitionByRange("h1")
             .sortWithinPartitions("h1", "h2", "doc", "pos")
             .select("doc", "pos", F.first("doc").over(run).alias("first")))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % WORD).cast("int"))
