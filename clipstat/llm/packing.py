@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from clipstat.sources.tables import read_table
 SEQUENCE = 2048
 #: Pieces packed together; each group leaves at most a few sequences partly filled.
 GROUP = 50_000
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose ids a worker process remembers, from one task to the next.
+REMEMBERED = 1_000_000
 
 
 class WordTokens:
@@ -67,6 +68,11 @@ class WordTokens:
         return (b"".join(map(self.ids.__getitem__, w)) for w in words)
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE, id_col: str = "doc_id",
                  text_col: str = "text", end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's tokens and end mark, cut only if too long.
@@ -76,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE,
     """
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = WordTokens(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encode, end = word_tokens(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, texts = [], [t or "" for t in batch["text"]]
             for part in slices(texts, 1_000_000):
