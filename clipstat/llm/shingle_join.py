@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clipstat.llm.blocks import Forest, pair_blocks
 from clipstat.llm.components import connected_components
+from clipstat.llm.narrowing import narrow_to
 from clipstat.llm.storage import Workspace, tasks
 from clipstat.llm.words import mix, shingle_sets, slices
 from clipstat.sources.tables import read_table
@@ -173,9 +174,10 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, percent: in
     members = work.table("members", clusters.join(sets.select("leader", "n"), "leader"))
     weight = members.groupBy("cluster").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS)).alias("blocks"))
-    total = members.agg(F.sum("n")).first()[0] or 0
-    texts = (docs.select(F.col(id_col).cast("long").alias("leader"), F.col(text_col).alias("text"))
-             .join(members.join(weight, "cluster"), "leader"))
+    count, total = members.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # Most documents resemble no other: their texts stay where they are.
+    texts = narrow_to(docs.select(F.col(id_col).cast("long").alias("leader"), F.col(text_col).alias("text")),
+                      members, "leader", count).join(members.join(weight, "cluster"), "leader")
     bins = max(4 * tasks(spark), total // BLOCK_SHINGLES)
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
