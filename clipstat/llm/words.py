@@ -73,7 +73,7 @@ def shingle_sets(texts: Sequence[str | None], size: int) -> Iterable[np.ndarray]
             yield np.empty(0, np.uint64)
 
 
-def slices(texts: Sequence[str | None], limit: int = 4_000_000) -> Iterable[slice]:
+def slices(texts: Sequence[str | None], limit: int = 1_500_000) -> Iterable[slice]:
     """Cuts a batch into runs of texts of about ``limit`` characters, so that long texts don't add up."""
     start = size = 0
     for i, t in enumerate(texts):
