@@ -116,7 +116,7 @@ def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], share: float, steps:
             wanted = _within(np.asarray(target, float) * keep, held)
             for k in range(len(target)):
                 if held[k]:
-                    f = factor(rows[k], amounts[k], wanted[k])
+                    f = factor(rows[k], amounts[k], wanted[k]) if wanted[k] > 0 else 0.0
                     rows[k] = np.minimum(rows[k] * f, 1) if np.isfinite(f) else 1
         if np.abs(np.minimum(weight, 1) - before).max() < 1e-9:
             break
