@@ -6,15 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PLAIN_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def coerce_count(text: Column | str) -> Column:
     """Count text -> BIGINT, truncated toward zero; anything else gives 0.
 
     Plain decimals keep full 64-bit precision by casting their integer part;
-    exponent forms go through DOUBLE. Non-numbers, NULL and values outside the
+    exponent forms go through DECIMAL. Non-numbers, NULL and values outside the
     64-bit range give 0. ``try_cast`` keeps this independent of ANSI mode.
     """
     t = F.col(text) if isinstance(text, str) else text
@@ -23,10 +23,8 @@ def coerce_count(text: Column | str) -> Column:
     int_part = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
     int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
     plain_value = int_part.try_cast("long")
-    as_double = t.try_cast("double")
-    in_range = F.abs(as_double) < F.lit(9.223372036854776e18)
-    toward_zero = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
-    exp_value = F.when(in_range, toward_zero)
+    exact = t.try_cast("decimal(38,18)")
+    exp_value = F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact))
     value = F.when(is_plain, plain_value).when(is_number, exp_value.try_cast("long"))
     return F.coalesce(value, F.lit(0).cast("long"))
 

@@ -6,13 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A full date and time with ``Z`` or a numeric offset.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+
+
 def parse_published_at(text: Column | str) -> Column:
     """ISO-8601 text with ``Z`` or a numeric offset -> TIMESTAMP (an instant).
 
-    Fractions are kept to the microsecond; anything unparsable gives NULL.
+    Fractions are kept to the microsecond; any other text gives NULL, such as
+    a partial date, a time without an offset or text with blanks around it.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.trim(t).try_cast("timestamp")
+    return F.when(t.rlike(INSTANT_PATTERN), t.try_cast("timestamp"))
 
 
 def utc_year(ts: Column | str) -> Column:

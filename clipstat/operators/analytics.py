@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstat.functions.paths import year_from_path
@@ -58,50 +58,45 @@ def top_tags_by_genre(tags_with_genre: DataFrame, n: int = 10) -> DataFrame:
         .select("year", "genre", "rank", "tag", "videos")
 
 
-def view_concentration(silver: DataFrame, buckets: int = 200, accuracy: int = 10000) -> DataFrame:
+def _value_range(value: Column) -> Column:
+    """Numbers the ranges that whole numbers fall into, in their order: a size and its 11 leading bits."""
+    size = F.abs(F.greatest(value, F.lit(-(2**63 - 1))))
+    cut = F.greatest(F.length(F.bin(size)) - 11, F.lit(0)).cast("int")
+    place = cut * 2048 + F.call_function("shiftright", size, cut)
+    return F.when(value >= 0, place).otherwise(-1 - place)
+
+
+def view_concentration(silver: DataFrame) -> DataFrame:
     """Per year: share of views held by the top ceil(n/100) videos by views (ties by id).
 
     The head sum does not depend on how ties are broken, only on the k-th
-    largest view count. To find it without sorting a whole year in one task,
-    approximate quantiles (rank error 1/accuracy) cut the top 2% of each year
-    into ``buckets`` value ranges; per-bucket counts and sums (a small
-    aggregate) locate the bucket holding the k-th row, and only that bucket's
-    rows are ranked exactly. Years with fewer than 1,000 rows are ranked in
-    full, where the quantile margin would not be safe.
+    largest view count. It is found in two steps of counting, without ranking
+    rows: counts by range of values (a fixed number of ranges) show which
+    range holds it, and counts by value inside that range give the rest.
     """
-    totals = silver.groupBy("year").agg(
-        F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views"),
-        F.percentile_approx("view_count", [0.98 + 0.02 * i / buckets for i in range(buckets)], accuracy)
-        .alias("bounds"))
-    totals = totals.withColumn("top_n", F.ceil(F.col("videos") / F.lit(100)).cast("long")).withColumn(
-        "bounds", F.when(F.col("videos") >= 1000, F.col("bounds")).otherwise(F.array(F.lit(None).cast("long"))))
-    # bucket 0 = rows below the first bound (never in the head for large years); higher = larger values.
-    bucket = F.size(F.filter(F.col("bounds"), lambda b: b.isNull() | (b <= F.col("view_count"))))
-    rows = silver.select("year", "video_id", "view_count").join(
-        totals.select("year", "bounds"), "year").withColumn("bucket", bucket).drop("bounds")
-    per_bucket = rows.groupBy("year", "bucket").agg(F.count(F.lit(1)).alias("cnt"), F.sum("view_count").alias("vsum"))
-    wb = Window.partitionBy("year").orderBy(F.col("bucket").desc())
-    above = F.coalesce(F.sum("cnt").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long"))
-    located = (per_bucket.join(totals.select("year", "top_n"), "year")
-               .withColumn("above", above)
-               .withColumn("above_sum", F.coalesce(F.sum("vsum").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                                                   F.lit(0).cast("long"))))
-    # The boundary bucket: rows above it are fewer than top_n, rows through it reach top_n.
-    boundary = located.where((F.col("above") < F.col("top_n")) & (F.col("above") + F.col("cnt") >= F.col("top_n"))) \
-        .select("year", "bucket", (F.col("top_n") - F.col("above")).alias("need"), "above_sum")
-    wr = Window.partitionBy("year", "bucket").orderBy(F.col("view_count").desc(), F.col("video_id").asc_nulls_last())
-    inside = (rows.join(boundary, ["year", "bucket"], "left_semi")
-              .withColumn("rn", F.row_number().over(wr))
-              .join(boundary, ["year", "bucket"])
-              .where(F.col("rn") <= F.col("need"))
-              .groupBy("year").agg(F.first("above_sum").alias("above_sum"), F.sum("view_count").alias("inside_sum")))
-    head = inside.select("year", (F.col("above_sum") + F.col("inside_sum")).alias("head_views"))
-    return (totals.join(head, "year", "left")
-            .select("year", "videos", "top_n", F.coalesce("head_views", F.lit(0).cast("long")).alias("head_views"),
-                    "total_views",
-                    F.when(F.col("total_views") != 0,
-                           F.coalesce("head_views", F.lit(0)).cast("double") / F.col("total_views").cast("double"))
-                    .alias("head_share")))
+    ranged = silver.select("year", "view_count", _value_range(F.col("view_count")).alias("range"))
+    ranges = ranged.groupBy("year", "range").agg(F.count("*").alias("cnt"), F.sum("view_count").alias("views"))
+    whole = Window.partitionBy("year")
+    above = whole.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (ranges.withColumn("videos", F.sum("cnt").over(whole))
+              .withColumn("total_views", F.sum("views").over(whole))
+              .withColumn("above", F.coalesce(F.sum("cnt").over(above), F.lit(0)))
+              .withColumn("above_views", F.coalesce(F.sum("views").over(above), F.lit(0)))
+              .withColumn("top_n", F.ceil(F.col("videos") / 100).cast("long")))
+    # One row for each year: the range that holds its k-th largest count.
+    edge = placed.where((F.col("above") < F.col("top_n")) & (F.col("above") + F.col("cnt") >= F.col("top_n"))) \
+        .select("year", "range", "videos", "top_n", "total_views", "above", "above_views")
+    values = (ranged.join(F.broadcast(edge.select("year", "range")), ["year", "range"])
+              .groupBy("year", "view_count").agg(F.count("*").alias("cnt")).join(F.broadcast(edge), "year"))
+    larger = whole.orderBy(F.desc("view_count")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("top_n") - F.col("above") - F.coalesce(F.sum("cnt").over(larger), F.lit(0))
+    head = (values.withColumn("taken", F.greatest(F.least("cnt", left), F.lit(0)))
+            .groupBy("year", "videos", "top_n", "total_views", "above_views")
+            .agg(F.sum(F.col("taken") * F.col("view_count")).alias("inside")))
+    return (head.withColumn("head_views", F.col("above_views") + F.col("inside"))
+            .select("year", "videos", "top_n", "head_views", "total_views",
+                    F.when(F.col("total_views") != 0, F.col("head_views").cast("double") / F.col("total_views")
+                           .cast("double")).alias("head_share")))
 
 
 def count_quality_report(usable: DataFrame) -> DataFrame:

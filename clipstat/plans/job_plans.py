@@ -1,7 +1,8 @@
 """The layer jobs as runnable plans: each writes below the session's shared folder.
 
 Every plan owns one folder, ``<spark.checkpoint.dir>/clipstat/<plan>``, and
-rewrites it on each run, so running a plan twice leaves the same tables.
+replaces the partitions that a run produces; older ones stay. A plan returns
+only the rows of the partitions that its own run wrote.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipstat.operators import bronze as B
 from clipstat.operators import silver as SV
 from clipstat.plans import jobs as J
+from clipstat.sources.sinks import write_partitions
 from clipstat.sources.tables import read_table, shared_root
 
 
@@ -57,16 +60,16 @@ def silver_refresh_years(spark: SparkSession, folder: str, years: Iterable[int]
 def gold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the lines layout, then the five gold reports; returns music_trends."""
     root = plan_root(spark, "gold_job")
-    J.silver_job(spark, read_table(spark, folder, "bronze_items"), f"{root}/silver", None)
-    return J.gold_job(spark, f"{root}/silver", f"{root}/gold")
+    silver = J.silver_job(spark, read_table(spark, folder, "bronze_items"), f"{root}/silver", None)
+    return J.gold_job(spark, silver, f"{root}/gold")
 
 
 def gold_job_array(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the array layout, then the five gold reports; returns top_genre_by_year."""
     root = plan_root(spark, "gold_job_array")
     files = read_table(spark, folder, "bronze_files")
-    J.silver_job(spark, None, f"{root}/silver", None, array_files=files)
-    J.gold_job(spark, f"{root}/silver", f"{root}/gold")
+    silver = J.silver_job(spark, None, f"{root}/silver", None, array_files=files)
+    J.gold_job(spark, silver, f"{root}/gold")
     return J.read_gold(spark, f"{root}/gold", "top_genre_by_year")
 
 
@@ -78,9 +81,10 @@ def bronze_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = plan_root(spark, "bronze_ingest_pages")
     rows = B.bronze_ingest_pages(read_table(spark, folder, "search_pages"), read_table(spark, folder, "detail_pages"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "year").json(f"{root}/bronze"))
-    return J.read_bronze_written(spark, f"{root}/bronze").select("run_id", "year", "pos", *B.ITEM_COLUMNS)
+    written = write_partitions(rows, f"{root}/bronze", ["run_id", "year"], "json", "none")
+    landed = J.read_bronze_written(spark, f"{root}/bronze").select("run_id", "year", "pos", *B.ITEM_COLUMNS)
+    produced = spark.createDataFrame([(r["run_id"], r["year"]) for r in written], "run_id long, year int")
+    return landed.join(F.broadcast(produced), ["run_id", "year"], "left_semi")
 
 
 def bronze_merge_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,25 +46,23 @@ def silver_job(spark: SparkSession, items: DataFrame | None, silver_root: str, r
         parts.append(SV.array_items(explode_array_files(array_files)))
     lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     silver = SV.to_silver(SV.usable_items(lines, "source_file", years))
-    write_by_year(silver, silver_root)
+    written = write_by_year(silver, silver_root)
     if rejects_path:
         write_table(FL.bronze_file_rejects(array_files, items), rejects_path)
-    written = read_silver(spark, silver_root)
-    produced = silver.select("year").distinct()
-    return written.join(produced, "year", "left_semi")
+    return read_silver(spark, silver_root).where(F.col("year").isin(written))
 
 
-def gold_job(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Writes the five gold reports from the silver table; returns music_trends as written.
+def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> DataFrame:
+    """Writes the five gold reports from silver rows, or a silver folder; returns music_trends as written.
 
-    Silver is scanned twice, each time only for the columns needed: once for
+    Silver is scanned for each report that needs rows, only for its columns: once for
     the top-5 window (a WindowGroupLimit keeps at most five rows per task and
     year before the shuffle) and once for one (year, genre) aggregate. That
     aggregate is written as ``music_trends`` and the coverage and top-genre
     reports are derived from the written table; ``kpis`` comes from the same
     silver scan's yearly aggregate. Every report replaces its folder.
     """
-    engaged = G.with_engagement(read_silver(spark, silver_root))
+    engaged = G.with_engagement(read_silver(spark, silver) if isinstance(silver, str) else silver)
     write_report(G.top_videos(engaged), f"{gold_root}/top_videos", ["year", F.desc("view_count")])
     write_report(G.kpis(engaged), f"{gold_root}/kpis", ["year"])
     write_report(G.music_trends(G.with_genre(engaged)), f"{gold_root}/music_trends",
@@ -87,9 +85,9 @@ def bronze_pages_job(spark: SparkSession, search_pages: DataFrame, detail_pages:
     manifest records which run each year came from. Returns the written rows.
     """
     rows = B.merge_runs(B.bronze_ingest_pages(search_pages, detail_pages), B.run_order(search_pages))
-    write_by_year(rows.select("year", "run_id", "pos", *B.ITEM_COLUMNS), bronze_root, fmt="json",
-                  compression="none")
-    written = read_bronze_written(spark, bronze_root)
+    years = write_by_year(rows.select("year", "run_id", "pos", *B.ITEM_COLUMNS), bronze_root, fmt="json",
+                          compression="none")
+    written = read_bronze_written(spark, bronze_root).where(F.col("year").isin(years))
     write_table(written.select("year", "run_id").distinct(), manifest_path)
     return written
 
@@ -100,8 +98,8 @@ def bronze_catalog_job(spark: SparkSession, catalog: DataFrame, detail_pages: Da
     rows = B.bronze_ingest_catalog(B.top_candidates_per_year(B.filter_catalog(catalog, tuple(years))),
                                    B.explode_detail_pages(detail_pages))
     out = rows.select("year", F.col("rank").cast("long").alias("pos"), *B.ITEM_COLUMNS)
-    write_by_year(out, bronze_root, fmt="json", compression="none")
-    return read_bronze_written(spark, bronze_root)
+    years = write_by_year(out, bronze_root, fmt="json", compression="none")
+    return read_bronze_written(spark, bronze_root).where(F.col("year").isin(years))
 
 
 def read_bronze_written(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -121,6 +119,6 @@ def silver_from_bronze_rows(bronze: DataFrame) -> DataFrame:
 def elt_job(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     """Silver and gold from landed bronze rows, written below ``root``; returns the kpis report."""
     silver = silver_from_bronze_rows(bronze)
-    write_by_year(silver, f"{root}/silver")
-    gold_job(spark, f"{root}/silver", f"{root}/gold")
+    years = write_by_year(silver, f"{root}/silver")
+    gold_job(spark, read_silver(spark, f"{root}/silver").where(F.col("year").isin(years)), f"{root}/gold")
     return spark.read.parquet(f"{root}/gold/kpis")

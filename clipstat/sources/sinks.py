@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 
-def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: str = "snappy") -> None:
-    """Writes ``df`` partitioned by ``year``, replacing only the years it contains.
+def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: str = "snappy") -> list[int]:
+    """Writes ``df`` partitioned by ``year``, replacing only the years it contains; returns these years.
 
     Dynamic partition overwrite: years absent from ``df`` keep their files,
     an empty ``df`` replaces nothing, and rerunning the same write converges
@@ -16,12 +17,21 @@ def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: s
     own files). Rows are clustered by year before writing so each task writes
     few files.
     """
-    (df.sortWithinPartitions("year").write.mode("overwrite")
+    return sorted(r["year"] for r in write_partitions(df, root, ["year"], fmt, compression))
+
+
+def write_partitions(df: DataFrame, root: str, keys: Sequence[str], fmt: str = "parquet",
+                     compression: str = "snappy") -> list[Row]:
+    """Like ``write_by_year`` for any partition columns; returns the partitions written, taken from the write itself."""
+    seen = Observation()
+    (df.observe(seen, F.collect_set(F.struct(*keys)).alias("partitions"))
+     .sortWithinPartitions(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
-     .partitionBy("year")
+     .partitionBy(*keys)
      .format(fmt)
      .save(root))
+    return seen.get.get("partitions") or []
 
 
 def write_report(df: DataFrame, path: str, order: Sequence[Column | str] | None = None) -> None:
