@@ -45,7 +45,7 @@ def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: i
     merge_by_year(spark, candidates, f"{root}/silver", f"{root}/_staging", batch_id,
                   ["year", "video_id"], ["source_file", "pos"], SILVER_PAYLOAD)
     if reports:
-        touched = candidates.select("year").distinct()
+        touched = F.broadcast(candidates.select("year").distinct())
         silver = spark.read.parquet(f"{root}/silver").join(touched, "year", "left_semi")
         engaged = G.with_engagement(silver.select(*SILVER_COLUMNS))
         write_by_year(G.kpis(engaged), f"{root}/kpis")

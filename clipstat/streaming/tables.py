@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipstat.operators.ranking import keep_first, keep_last
 from clipstat.sources.sinks import write_by_year
@@ -38,19 +39,22 @@ def merge_by_year(spark: SparkSession, updates: DataFrame, table_root: str, stag
     arrives now. Only the years present in ``updates`` are read and
     rewritten; the merged years are first written to a staging folder named
     for the batch, so the table is never overwritten while it is being read.
+    If a crash interrupts the replacement, the complete staging folder may hold
+    the only copy of older rows: the replayed batch then finishes from it.
     """
     updates = updates.select("year", *[c for c in keys if c != "year"], *order, *payload)
     if updates.isEmpty():
         return
-    rows = updates
-    if path_exists(spark, table_root):
-        touched = updates.select("year").distinct()
-        current = spark.read.parquet(table_root).join(touched, "year", "left_semi").select(*updates.columns)
-        rows = current.unionByName(updates)
-    pick = keep_first if keep == "first" else keep_last
-    merged = pick(rows, list(keys), list(order), list(payload))
     staging = f"{staging_root}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        rows = updates
+        if path_exists(spark, table_root):
+            touched = F.broadcast(updates.select("year").distinct())  # a row for each year
+            current = spark.read.parquet(table_root).join(touched, "year", "left_semi").select(*updates.columns)
+            rows = current.unionByName(updates)
+        pick = keep_first if keep == "first" else keep_last
+        merged = pick(rows, list(keys), list(order), list(payload))
+        merged.write.mode("overwrite").parquet(staging)
     write_by_year(spark.read.parquet(staging), table_root)
     remove_own_folder(spark, staging)
 

@@ -29,3 +29,24 @@ def test_other_text_is_no_publication_time(spark, text):
                                          ("-1.9e0", -1), ("1e30", 0), ("1e-3", 0), ("12.7", 12)])
 def test_exact_counts(spark, text, value):
     assert spark.range(1).select(coerce_count(F.lit(text))).first()[0] == value
+
+
+def test_replayed_batch_after_a_crash_keeps_older_rows(spark, scratch, monkeypatch):
+    """The crash comes after a year's folder is deleted and before its replacement is in place."""
+    from clipstat.streaming import tables as ST
+
+    def merge(rows, batch):
+        updates = spark.createDataFrame(rows, "year int, id string, pos long, title string")
+        ST.merge_by_year(spark, updates, f"{scratch}/table", f"{scratch}/staging", batch, ["year", "id"], ["pos"], ["title"])
+
+    def crash(df, root):
+        ST.remove_own_folder(spark, f"{root}/year=2015")
+        raise RuntimeError("lost driver")
+
+    merge([(2015, "old", 0, "a"), (2016, "other", 0, "b")], 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(ST, "write_by_year", crash)
+        with pytest.raises(RuntimeError):
+            merge([(2015, "new", 1, "c")], 1)
+    merge([(2015, "new", 1, "c")], 1)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == ["new", "old", "other"]
