@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clipstat.operators import bronze as B
 from clipstat.operators import silver as SV
+from clipstat.plans import gold_plans as GP
 from clipstat.plans import jobs as J
 from clipstat.sources.sinks import write_partitions
 from clipstat.sources.tables import read_table, shared_root
@@ -115,3 +116,30 @@ def elt_catalog_to_gold(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "detail_pages"), f"{root}/bronze")
     J.elt_job(spark, bronze, root)
     return J.read_gold(spark, f"{root}/gold", "genre_coverage")
+
+
+def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Writes a report to its own unpartitioned folder, replacing the last one, and returns it as written."""
+    root = plan_root(spark, "reports")
+    J.publish(report, root, name)
+    return J.read_gold(spark, root, name)
+
+
+def kpis_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "kpis", GP.kpis(spark, folder))
+
+
+def top_videos_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "top_videos", GP.top_videos(spark, folder))
+
+
+def music_trends_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "music_trends", GP.music_trends(spark, folder))
+
+
+def top_genre_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "top_genre_by_year", GP.top_genre_by_year(spark, folder))
+
+
+def genre_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, "genre_coverage", GP.genre_coverage(spark, folder))

@@ -21,7 +21,20 @@ from clipstat.operators import silver as SV
 from clipstat.sources.bronze import explode_array_files
 from clipstat.sources.sinks import write_by_year, write_report, write_table
 
-GOLD_REPORTS = ("top_videos", "kpis", "music_trends", "top_genre_by_year", "genre_coverage")
+#: The gold reports and the columns that order their rows as written, after the year: largest first.
+GOLD_REPORTS = {
+    "top_videos": ["view_count"],
+    "kpis": [],
+    "music_trends": ["total_views"],
+    "top_genre_by_year": ["total_views"],
+    "genre_coverage": [],
+}
+
+
+def publish(report: DataFrame, gold_root: str, name: str) -> None:
+    """Writes a gold report to its own folder, replacing the last one."""
+    ties = ["genre"] if name == "music_trends" else []
+    write_report(report, f"{gold_root}/{name}", ["year", *map(F.desc, GOLD_REPORTS[name]), *ties])
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -63,13 +76,12 @@ def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> Da
     silver scan's yearly aggregate. Every report replaces its folder.
     """
     engaged = G.with_engagement(read_silver(spark, silver) if isinstance(silver, str) else silver)
-    write_report(G.top_videos(engaged), f"{gold_root}/top_videos", ["year", F.desc("view_count")])
-    write_report(G.kpis(engaged), f"{gold_root}/kpis", ["year"])
-    write_report(G.music_trends(G.with_genre(engaged)), f"{gold_root}/music_trends",
-                 ["year", F.desc("total_views"), "genre"])
+    publish(G.top_videos(engaged), gold_root, "top_videos")
+    publish(G.kpis(engaged), gold_root, "kpis")
+    publish(G.music_trends(G.with_genre(engaged)), gold_root, "music_trends")
     trends = spark.read.parquet(f"{gold_root}/music_trends")
-    write_report(G.top_genre_by_year(trends), f"{gold_root}/top_genre_by_year", ["year", F.desc("total_views")])
-    write_report(G.genre_coverage(trends), f"{gold_root}/genre_coverage", ["year"])
+    publish(G.top_genre_by_year(trends), gold_root, "top_genre_by_year")
+    publish(G.genre_coverage(trends), gold_root, "genre_coverage")
     return spark.read.parquet(f"{gold_root}/music_trends")
 
 

@@ -50,3 +50,12 @@ def test_replayed_batch_after_a_crash_keeps_older_rows(spark, scratch, monkeypat
             merge([(2015, "new", 1, "c")], 1)
     merge([(2015, "new", 1, "c")], 1)
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == ["new", "old", "other"]
+
+
+def test_single_reports_replace_their_folder(spark, tables):
+    for folder in ("sf0.01", "sf0.001"):
+        for name, job in (("kpis", JP.kpis_report), ("top_videos", JP.top_videos_report), ("genre_coverage", JP.genre_coverage_report)):
+            rows = sorted(map(str, job(spark, f"{tables}/{folder}").collect()))
+            back = spark.read.parquet(f"{shared_root(spark)}/clipstat/reports/{name}")
+            plan = getattr(JP.GP, name)(spark, f"{tables}/{folder}")
+            assert sorted(map(str, back.collect())) == rows and len(rows) == plan.count()
