@@ -34,6 +34,8 @@ EQUAL_CHUNKS = 10
 CHUNK_SHINGLES = 7
 #: Chunks with fewer bits set are no evidence and are left out.
 LEAST_BITS = 3
+#: One in so many chunk keys is joined before the others.
+FIRST = 4
 #: Shingles that a task holds from one block of documents, about.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCS = 4_096
@@ -104,18 +106,48 @@ def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shingle_signatures(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc, n, set1, set2, keys): the number of shingles, a 128-bit hash of their set, and the chunk keys."""
+    """(doc, n, set1, set2, first, rest): the number of shingles, a 128-bit hash of their set, and the chunk keys.
+
+    ``first`` holds about one in ``FIRST`` keys, ``rest`` the others; equal keys are in the same part everywhere.
+    """
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc"]
             for part in slices(texts):
-                rows = [(len(s), s.sum(dtype=np.uint64).astype(np.int64), mix(s ^ np.uint64(7)).sum(dtype=np.uint64)
-                         .astype(np.int64), chunk_keys(s, percent).view(np.int64))
-                        for s in shingle_sets(texts[part], size)]
-                yield pd.DataFrame(rows, columns=["n", "set1", "set2", "keys"]).assign(doc=ids[part].to_numpy())
+                rows = []
+                for s in shingle_sets(texts[part], size):
+                    keys = chunk_keys(s, percent)
+                    early = keys % np.uint64(FIRST) == 0
+                    rows.append((len(s), s.sum(dtype=np.uint64).astype(np.int64),
+                                 mix(s ^ np.uint64(7)).sum(dtype=np.uint64).astype(np.int64),
+                                 keys[early].view(np.int64), keys[~early].view(np.int64)))
+                yield pd.DataFrame(rows, columns=["n", "set1", "set2", "first", "rest"]).assign(
+                    doc=ids[part].to_numpy())
 
     return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).mapInPandas(
-        sign, "n long, set1 long, set2 long, keys array<long>, doc long")
+        sign, "n long, set1 long, set2 long, first array<long>, rest array<long>, doc long")
+
+
+def hub_links(keyed: DataFrame) -> DataFrame:
+    """(a, b): each document of ``keyed`` (doc, key) with the smallest one that shares a key with it."""
+    hubs = keyed.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
+    return (keyed.join(hubs.select("key", "hub"), "key").where("doc <> hub")
+            .select(F.col("doc").alias("a"), F.col("hub").alias("b")))
+
+
+def chunk_links(signed: DataFrame, leaders: DataFrame, work: Workspace) -> DataFrame:
+    """(a, b): links that connect all ``leaders`` which share chunk keys, directly or not.
+
+    Members of a large group share most of their chunks. The first keys link
+    nearly all of them to a few documents, which then stand for them: the
+    other keys only add links between documents not yet linked to the same one.
+    """
+    early = work.table("met-early", hub_links(signed.select("doc", "first").join(leaders, "doc", "left_semi")
+                                              .select("doc", F.explode("first").alias("key"))).distinct())
+    named = leaders.join(early.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("hub")), "doc", "left")
+    late = hub_links(signed.select("doc", "rest").join(named, "doc")
+                     .select(F.coalesce("hub", "doc").alias("doc"), F.explode("rest").alias("key")))
+    return early.unionByName(late)
 
 
 def similar_pairs(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -163,11 +195,7 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, percent: in
     # Documents with equal sets act as one, the smallest id; copies of one text are never compared.
     sets = work.table("sets", signed.where("n > 0").groupBy("set1", "set2").agg(F.min("doc").alias("leader"),
                                                                                F.min("n").alias("n")))
-    keyed = (signed.select("doc", "keys").join(sets.select(F.col("leader").alias("doc")), "doc", "left_semi")
-             .select("doc", F.explode("keys").alias("key")))
-    shared = keyed.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
-    met = keyed.join(shared.select("key", "hub"), "key").where("doc <> hub").select(
-        F.col("doc").alias("a"), F.col("hub").alias("b"))
+    met = chunk_links(signed, sets.select(F.col("leader").alias("doc")), work)
     # What shares chunks, directly or not, is compared within its cluster.
     clusters = connected_components(met, work, "met").select(F.col("node").alias("leader"),
                                                              F.col("component").alias("cluster"))
