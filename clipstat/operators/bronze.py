@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clipstat import schemas as S
 from clipstat.functions.timestamps import utc_year, utc_year_start
 from clipstat.operators.ranking import keep_last_at_first, top_n_per_group
-from clipstat.sources.bronze import parse_items_with_tags
+from clipstat.sources.bronze import is_json, parse_items_with_tags
 
 DEFAULT_YEARS = (2015, 2016, 2017, 2018, 2019)
 MUSIC_CATEGORY = "10"
@@ -23,48 +23,48 @@ SEARCH_CAP = 200
 ITEM_COLUMNS = ["id", "snippet", "statistics"]
 
 
-def distinct_responses(pages: DataFrame) -> DataFrame:
-    """One row per response_id: repeated landings are identical copies, so any one stands."""
-    return pages.dropDuplicates(["response_id"])
-
-
-def body_keys(body: Column) -> Column:
-    """Top-level keys of a JSON object body; NULL when the body is not valid JSON."""
-    return F.json_object_keys(body)
-
-
 def failure_reason(status: Column, body: Column) -> Column:
     """'http_error', 'invalid_json', 'no_items' or NULL for a usable response."""
-    keys = body_keys(body)
+    has_items = F.coalesce(F.array_contains(F.json_object_keys(body), "items"), F.lit(False))
     return (F.when(status >= 400, F.lit("http_error"))
-            .when(keys.isNull(), F.lit("invalid_json"))
-            .when(~F.array_contains(keys, "items"), F.lit("no_items")))
+            .when(~is_json(body), F.lit("invalid_json"))
+            .when(~has_items, F.lit("no_items")))
 
 
 def page_failed(status: Column, body: Column) -> Column:
     """A page fails on an HTTP error or a body that is not valid JSON."""
-    return (status >= 400) | body_keys(body).isNull()
+    return (status >= 400) | ~is_json(body)
 
 
 def explode_search_pages(search_pages: DataFrame) -> DataFrame:
-    """One row per hit of each usable search page, with its 0-based position."""
-    pages = distinct_responses(search_pages).where(~page_failed(F.col("status"), F.col("body")))
+    """One row per hit of each usable search page, with its 0-based position.
+
+    Repeated landings are identical copies. They are dropped after parsing,
+    so that no response body is sorted or shuffled.
+    """
+    pages = search_pages.where(~page_failed(F.col("status"), F.col("body")))
     items = F.from_json(F.col("body"), S.SEARCH_BODY)["items"]
     return (pages.select("response_id", "run_id", "year", "page_no", F.posexplode(items).alias("pos", "hit"))
             .select("response_id", "run_id", "year", "page_no", F.col("pos").cast("int").alias("pos"),
                     F.col("hit.id.kind").alias("hit_kind"), F.col("hit.id.videoId").alias("video_id"),
-                    F.col("hit.id.playlistId").alias("playlist_id")))
+                    F.col("hit.id.playlistId").alias("playlist_id"))
+            .dropDuplicates(["response_id", "pos"]))
 
 
-def explode_detail_pages(detail_pages: DataFrame) -> DataFrame:
-    """One row per item of each usable detail page; tags that are a JSON string become a list."""
-    pages = distinct_responses(detail_pages).where(~page_failed(F.col("status"), F.col("body")))
+def explode_detail_pages(detail_pages: DataFrame, copies: bool = False) -> DataFrame:
+    """One row per item of each usable detail page; tags that are a JSON string become a list.
+
+    With ``copies`` the items of repeated landings stay. That saves a shuffle
+    where a later minimum, maximum or distinct count makes them harmless.
+    """
+    pages = detail_pages.where(~page_failed(F.col("status"), F.col("body")))
     items = parse_items_with_tags(F.col("body"), S.DETAIL_BODY, S.DETAIL_BODY_RAW_TAGS, field="items")
-    return (pages.select("response_id", "run_id", "year", "batch_no", "fetched_at",
+    rows = (pages.select("response_id", "run_id", "year", "batch_no", "fetched_at",
                          F.posexplode(items).alias("pos", "item"))
             .select("response_id", "run_id", "year", "batch_no", F.col("pos").cast("int").alias("pos"),
                     "fetched_at", F.col("item.id").alias("id"), F.col("item.snippet").alias("snippet"),
                     F.col("item.statistics").alias("statistics")))
+    return rows if copies else rows.dropDuplicates(["response_id", "pos"])
 
 
 def failed_responses(search_pages: DataFrame | None, detail_pages: DataFrame | None) -> DataFrame:
@@ -73,10 +73,10 @@ def failed_responses(search_pages: DataFrame | None, detail_pages: DataFrame | N
     Either table may be None when only one kind of response is at hand.
     """
     def one(pages: DataFrame, source: str, seq: str) -> DataFrame:
-        df = distinct_responses(pages).withColumn("reason", failure_reason(F.col("status"), F.col("body")))
+        df = pages.withColumn("reason", failure_reason(F.col("status"), F.col("body")))
         return df.where(F.col("reason").isNotNull()).select(
             F.lit(source).alias("source"), "response_id", "run_id", "year",
-            F.col(seq).alias("seq"), "status", "reason")
+            F.col(seq).alias("seq"), "status", "reason").dropDuplicates(["response_id"])
     parts = []
     if search_pages is not None:
         parts.append(one(search_pages, "search", "page_no"))
@@ -101,16 +101,15 @@ def search_walk(search_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
     number was skipped. Returns one row per visited page with its hits, the
     cumulative hits and whether the walk ended there and how.
     """
-    pages = distinct_responses(search_pages)
     failed = page_failed(F.col("status"), F.col("body"))
     parsed = F.from_json(F.col("body"), S.SEARCH_BODY)
-    p = pages.select("run_id", "year", "page_no", "response_id",
-                     failed.alias("failed"),
-                     F.when(failed, F.lit(0)).otherwise(F.coalesce(F.size(parsed["items"]), F.lit(0)))
-                     .cast("long").alias("hits"),
-                     F.when(failed, F.lit(False)).otherwise(parsed["nextPageToken"].isNotNull()).alias("has_next"))
+    p = search_pages.select("run_id", "year", "page_no", "response_id",
+                            failed.alias("failed"),
+                            F.when(failed, F.lit(0)).otherwise(F.coalesce(F.size(parsed["items"]), F.lit(0)))
+                            .cast("long").alias("hits"),
+                            F.when(failed, F.lit(False)).otherwise(parsed["nextPageToken"].isNotNull()).alias("has_next"))
     # A negative size means a null items list: no hits.
-    p = p.withColumn("hits", F.greatest(F.col("hits"), F.lit(0).cast("long")))
+    p = p.withColumn("hits", F.greatest(F.col("hits"), F.lit(0).cast("long"))).dropDuplicates(["response_id"])
     w = Window.partitionBy("run_id", "year").orderBy("page_no", "response_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     blocked = (F.col("failed") | ~F.col("has_next")).cast("int")
@@ -216,7 +215,7 @@ def answers_for(kept: DataFrame, details: DataFrame) -> DataFrame:
 def bronze_ingest_pages(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
     """Bronze items per (run_id, year) from the landed search and detail responses."""
     kept, _ = walk_ids(search_pages, cap)
-    return answers_for(kept, explode_detail_pages(detail_pages))
+    return answers_for(kept, explode_detail_pages(detail_pages, copies=True))
 
 
 def ingest_audit(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
@@ -227,7 +226,7 @@ def ingest_audit(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SE
     """
     pairs = search_pages.select("run_id", "year").distinct()
     hits = explode_search_pages(search_pages)
-    details = explode_detail_pages(detail_pages)
+    details = explode_detail_pages(detail_pages, copies=True)
     requested = extract_video_ids(cap_search_hits(hits, cap))
     req = requested.groupBy("run_id", "year").agg(F.count(F.lit(1)).alias("requested"),
                                                  F.countDistinct("video_id").alias("distinct_requested"))

@@ -49,7 +49,7 @@ def lookup_video_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_keep_last_details(spark: SparkSession, folder: str) -> DataFrame:
-    return B.dedup_keep_last_details(explode_detail_pages(spark, folder))
+    return B.dedup_keep_last_details(B.explode_detail_pages(_detail(spark, folder), copies=True))
 
 
 def missing_detail_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,8 @@ def top_candidates_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_ingest_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog-route bronze items: top candidates with their latest detail answer."""
-    return B.bronze_ingest_catalog(top_candidates_per_year(spark, folder), explode_detail_pages(spark, folder))
+    return B.bronze_ingest_catalog(top_candidates_per_year(spark, folder),
+                                   B.explode_detail_pages(_detail(spark, folder), copies=True))
 
 
 # DuckDB SQL: catalog music videos of 2015-2019 with their UTC publication year.
@@ -136,8 +137,8 @@ d AS (SELECT DISTINCT ON (response_id) 'detail' AS source, response_id, run_id,
 b AS (SELECT * FROM s UNION ALL SELECT * FROM d)
 SELECT source, response_id, run_id, year, seq, status, reason FROM (
   SELECT *, CASE WHEN status >= 400 THEN 'http_error'
-                 WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
-                 WHEN NOT list_contains(json_keys(body), 'items') THEN 'no_items' END AS reason
+                 WHEN NOT coalesce(json_valid(body), false) THEN 'invalid_json'
+                 WHEN NOT coalesce(list_contains(json_keys(body), 'items'), false) THEN 'no_items' END AS reason
   FROM b) WHERE reason IS NOT NULL"""
 
 # DuckDB SQL: per (run_id, year) searched ids against the catalog's top candidates.
@@ -170,5 +171,5 @@ GROUP BY run_id, year, video_id""")
 
 def latest_details(spark: SparkSession, folder: str) -> DataFrame:
     """The latest detail item per (year, id) over all runs: the batch form of the detail stream."""
-    return B.latest_details(explode_detail_pages(spark, folder)).select(
+    return B.latest_details(B.explode_detail_pages(_detail(spark, folder), copies=True)).select(
         "year", "id", "fetched_at", "response_id", "snippet", "statistics")

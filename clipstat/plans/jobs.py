@@ -108,7 +108,7 @@ def bronze_catalog_job(spark: SparkSession, catalog: DataFrame, detail_pages: Da
                        years: Iterable[int] = B.DEFAULT_YEARS) -> DataFrame:
     """Lands the catalog's top candidates with their latest details as bronze, per year."""
     rows = B.bronze_ingest_catalog(B.top_candidates_per_year(B.filter_catalog(catalog, tuple(years))),
-                                   B.explode_detail_pages(detail_pages))
+                                   B.explode_detail_pages(detail_pages, copies=True))
     out = rows.select("year", F.col("rank").cast("long").alias("pos"), *B.ITEM_COLUMNS)
     years = write_by_year(out, bronze_root, fmt="json", compression="none")
     return read_bronze_written(spark, bronze_root).where(F.col("year").isin(years))

@@ -11,28 +11,52 @@ from clipstat.functions.tags import normalize_tags
 
 BOM = "\ufeff"
 
+#: A count written as a bare JSON number: the name and colon, then the number.
+BARE_COUNT = (r'("(?:view|like|favorite|comment)Count"\s*:\s*)'
+              r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
+
+#: A line of which nothing could be read; one field of another type leaves the others readable.
+UNREADABLE = "malformed IS NOT NULL AND id IS NULL AND snippet IS NULL AND statistics IS NULL"
+
 
 def read_bronze_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
     """JSON Lines bronze files below ``root`` as item rows with their file path.
 
     Every ``*.json`` file at any depth is read with the declared record schema;
-    missing or corrupt files are skipped. ``source_file`` comes from the file
+    missing or corrupt files are skipped, and so are lines that are not JSON
+    (see ``malformed_lines``). Lines without ``pos`` are numbered in file
+    order, not always without gaps. ``source_file`` comes from the file
     metadata, so the path year can be derived exactly as for landed rows.
     Recursive listing turns off partition discovery, so with ``years`` only
     the ``year=YYYY`` folders of those years are listed and read.
     """
+    return _all_lines(spark, root, years).where(f"NOT ({UNREADABLE})").drop("malformed")
+
+
+def malformed_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """(source_file, pos, line): the lines of bronze JSON Lines files that are not JSON, for quarantine."""
+    return _all_lines(spark, root, years).where(UNREADABLE).select(
+        "source_file", "pos", F.col("malformed").alias("line"))
+
+
+def _all_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
     paths = [root] if years is None else [f"{root.rstrip('/')}/year={int(y):04d}" for y in years]
-    df = (spark.read.schema(S.BRONZE_RECORD)
+    df = (spark.read.schema(T.StructType([*S.BRONZE_RECORD.fields, T.StructField("malformed", T.StringType())]))
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json")
           .option("ignoreMissingFiles", "true")
           .option("ignoreCorruptFiles", "true")
           .option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "malformed")
           .json(paths))
+    # Parts of a file are told apart by where they start, in MiB; within a part, row ids rise line by line.
+    # Filters on the result stay above the row ids: the reader would skip a broken line before it finds it broken.
+    start = F.shiftright(F.col("_metadata.file_block_start"), 20)
+    place = F.call_function("shiftleft", start, F.lit(33)) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     return df.select(F.col("_metadata.file_path").alias("source_file"),
-                     F.coalesce("pos", F.lit(0).cast("long")).alias("pos"),
+                     F.coalesce("pos", place).alias("pos"),
                      F.col("_metadata.file_modification_time").alias("landed_at"),
-                     "id", "snippet", "statistics")
+                     "id", "snippet", "statistics", "malformed")
 
 
 def strip_bom(text: Column) -> Column:
@@ -40,6 +64,16 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, "^" + BOM, "")
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is one whole JSON value.
+
+    Spark's JSON functions ignore what follows the first value. As the first
+    of two elements of a list, a value with anything before or after it makes
+    the list invalid or of another length.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.DataType,
                      field: str | None = None) -> Column:
     """Parsed items whose ``snippet.tags`` also accepts a scalar JSON string.
@@ -47,10 +81,11 @@ def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.
     The text is parsed with an ARRAY<STRING> tags field and, separately, with
     tags as raw STRING; a scalar string (which does not fit the array) becomes
     a one-element list. Both parses are native JSON readers; the second one
-    materialises only the tags. With ``field`` the item list is that field of
+    materialises only the tags. Counts written as JSON numbers are quoted
+    first, so that they keep their digits (12.70, 1e3). With ``field`` the item list is that field of
     a parsed object instead of the top-level value.
     """
-    parsed = F.from_json(text, items_schema)
+    parsed = F.from_json(F.regexp_replace(text, BARE_COUNT, '$1"$2"'), items_schema)
     raw = F.from_json(text, raw_schema)
     if field:
         parsed, raw = parsed[field], raw[field]
@@ -62,11 +97,11 @@ def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.
 def parse_array_content(content: Column) -> Column:
     """ARRAY<video item> from a file's text; a lone object is one item.
 
-    NULL for empty, truncated or otherwise invalid text and for arrays that
-    are not arrays of objects.
+    NULL for empty, truncated or otherwise invalid text, text that goes on
+    after the JSON value, and for arrays that are not arrays of objects.
     """
     text = strip_bom(content)
-    return parse_items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))
+    return F.when(is_json(text), parse_items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS)))
 
 
 def explode_array_files(files: DataFrame) -> DataFrame:

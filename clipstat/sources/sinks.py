@@ -14,8 +14,8 @@ def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: s
     Dynamic partition overwrite: years absent from ``df`` keep their files,
     an empty ``df`` replaces nothing, and rerunning the same write converges
     to the same content (a task retried after an executor loss rewrites its
-    own files). Rows are clustered by year before writing so each task writes
-    few files.
+    own files). Rows are rebalanced by year before writing: small years share
+    a task and large ones are split, so the number of files follows the data.
     """
     return sorted(r["year"] for r in write_partitions(df, root, ["year"], fmt, compression))
 
@@ -25,7 +25,7 @@ def write_partitions(df: DataFrame, root: str, keys: Sequence[str], fmt: str = "
     """Like ``write_by_year`` for any partition columns; returns the partitions written, taken from the write itself."""
     seen = Observation()
     (df.observe(seen, F.collect_set(F.struct(*keys)).alias("partitions"))
-     .sortWithinPartitions(*keys).write.mode("overwrite")
+     .hint("rebalance", *keys).sortWithinPartitions(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(*keys)

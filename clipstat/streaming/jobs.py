@@ -86,7 +86,7 @@ def detail_latest_stream(spark: SparkSession, landing: str, root: str, files_per
                          available_now: bool = True):
     """Keeps the latest detail item per (year, id), latest by (fetched_at, response_id, pos)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        items = B.explode_detail_pages(batch)
+        items = B.explode_detail_pages(batch, copies=True)
         merge_by_year(spark, items, f"{root}/latest", f"{root}/_staging", batch_id, ["year", "id"],
                       ["fetched_at", "response_id", "pos"], ITEM_STRUCTS, keep="last")
 
@@ -122,9 +122,9 @@ def failed_responses_stream(spark: SparkSession, search_landing: str, detail_lan
     detail = _stream(spark, detail_landing, S.LANDED_DETAIL, files_per_batch) \
         .select(F.lit("detail").alias("source"), "response_id", "run_id", "year",
                 F.col("batch_no").alias("seq"), "status", "body")
-    both = search.unionByName(detail).dropDuplicates(["source", "response_id"])
-    failed = both.withColumn("reason", B.failure_reason(F.col("status"), F.col("body"))) \
-        .where(F.col("reason").isNotNull()).drop("body")
+    # Only failures enter the state that recognises repeated landings.
+    failed = search.unionByName(detail).withColumn("reason", B.failure_reason(F.col("status"), F.col("body"))) \
+        .where(F.col("reason").isNotNull()).drop("body").dropDuplicates(["source", "response_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, f"{root}/quarantine", batch_id)

@@ -80,6 +80,23 @@ def test_failed_pages(spark):
                       2018: (1, 0, "last_page")}
 
 
+def test_only_whole_json_bodies_count(spark):
+    # Made-up bodies for the test: text after the JSON value, a list, and nothing at all.
+    bodies = ['{"items": []} junk', '{"items": []}] junk', '{"items": []},{"items": []}', "[]", "", ' {"items": []}\n']
+    search = _search(spark, [(i, 1, 2015, i, 200, b, False) for i, b in enumerate(bodies)])
+    reasons = {r.response_id: r.reason for r in B.failed_responses(search, None).collect()}
+    assert reasons == {0: "invalid_json", 1: "invalid_json", 2: "invalid_json", 3: "no_items", 4: "invalid_json"}
+
+
+def test_counts_keep_their_spelling(spark):
+    body = ('{"items": [{"id": "a", "snippet": {"title": "\\"viewCount\\": 1.50"}, '
+            '"statistics": {"viewCount": 12.70, "likeCount":1e3 , "commentCount": "7.0"}}]}')
+    pages = _detail(spark, [(1, 1, 2015, 0, 200, [])]).withColumn("body", F.lit(body))
+    row = B.explode_detail_pages(pages.unionByName(pages)).collect()
+    assert [(r.snippet.title, r.statistics.viewCount, r.statistics.likeCount, r.statistics.commentCount)
+            for r in row] == [('"viewCount": 1.50', "12.70", "1e3", "7.0")]
+
+
 def test_walk_stops_at_cap_and_at_a_missing_page(spark):
     search = _search(spark, [(1, 1, 2015, 0, 200, ["a", "b"], True), (2, 1, 2015, 1, 200, ["c"], True),
                              (3, 2, 2015, 0, 200, ["d"], True), (4, 2, 2015, 2, 200, ["e"], False)])
@@ -113,10 +130,10 @@ def _walk_brute_force(search, detail, cap=200):
     """Plain-Python replay of the page walk and the detail answers over landed rows."""
     def parse(body):
         try:
-            doc = json.loads(body)
+            doc = json.loads(body, parse_float=str, parse_int=str)
         except ValueError:
             return None
-        return doc if isinstance(doc, dict) else None
+        return doc if isinstance(doc, dict) else {}
 
     pages = {}
     for r in search.drop_duplicates("response_id").itertuples():
@@ -182,10 +199,7 @@ def test_walk_and_ingest_match_brute_force(spark, tables):
     got = {(r.run_id, r.year, r.id): (r.pos, r.statistics.viewCount if r.statistics else None)
            for r in B.bronze_ingest_pages(search, detail).collect()}
     assert got.keys() == landed.keys()
-    # Counts written as JSON numbers come back from Spark's reader in their double form.
-    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in landed.items()}
-    same_text = sum(got[k][1] == landed[k][1] for k in got)
-    assert same_text >= 0.95 * len(got)
+    assert got == landed
     audit = {(r.run_id, r.year): (r.landed, r.search_failed) for r in B.ingest_audit(search, detail).collect()}
     per_pair = {}
     for run, year, _ in landed:

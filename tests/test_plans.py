@@ -51,6 +51,14 @@ def test_candidate_ids_are_broadcast(spark, tables):
     assert "BroadcastHashJoin" in plan
 
 
+def test_response_bodies_are_not_shuffled(spark, tables):
+    folder = os.path.join(tables, "sf0.001")
+    for query in (BP.bronze_ingest_pages_rows, BP.explode_detail_pages, BP.failed_responses, BP.ingest_audit):
+        details = _plan(query(spark, folder)).split("\n\n")
+        moved = [d for d in details if ") Exchange" in d or ") Sort" in d]
+        assert moved and not [d for d in moved if "body#" in d]
+
+
 def test_text_is_cleaned_once_per_row(spark, tables):
     plan = _optimized(GP.music_trends(spark, os.path.join(tables, "sf0.001")))
     assert plan.count("translate(") == 1

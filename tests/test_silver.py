@@ -137,6 +137,19 @@ def test_read_bronze_lines_from_files(spark, scratch):
     assert [r.id for r in only.collect()] == ["c"]
 
 
+def test_plain_lines_keep_file_order_and_malformed_ones_are_set_aside(spark, scratch):
+    from clipstat.sources.bronze import malformed_lines, read_bronze_lines
+    root = os.path.join(scratch, "plain")
+    os.makedirs(os.path.join(root, "year=2015"))
+    # Made-up lines for the test, one of them cut off.
+    with open(os.path.join(root, "year=2015", "a.json"), "w") as fh:
+        fh.write('{"id": "v", "snippet": {"title": "z first"}}\n{"id": "w", "snip\n'
+                 '{"id": "v", "snippet": {"title": "a second"}}\n{"id": "t", "snippet": {"tags": "solo"}}\n')
+    silver = SV.silver_from_lines(read_bronze_lines(spark, root))
+    assert _rows(silver, "video_id", "title") == [("t", None), ("v", "z first")]
+    assert [r.line for r in malformed_lines(spark, root).collect()] == ['{"id": "w", "snip']
+
+
 def _coerce_model(text):
     """Plain-Python statement of the count rule."""
     import decimal
