@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstat.functions.paths import year_from_path
-from clipstat.functions.counts import count_text_kind, is_fractional_number, is_negative_number
+from clipstat.functions.counts import coerce_count, count_text_kind, is_fractional_number, is_negative_number
 from clipstat.functions.timestamps import utc_year
 from clipstat.operators.ranking import keep_first, top_n_per_group
 from clipstat.operators.silver import COUNT_FIELDS
@@ -204,3 +204,47 @@ def winning_items(usable: DataFrame) -> DataFrame:
     projected = usable.select("year", "source_file", "pos", F.col("id").alias("video_id"),
                               F.col("snippet.tags").alias("tags"))
     return keep_first(projected, ["year", "video_id"], ["source_file", "pos"], ["tags"])
+
+
+def video_growth_history(usable: DataFrame) -> DataFrame:
+    """Per video and landing time: its views, the previous landing's, the gain and the gain per day.
+
+    A video that is in every file would make one task's window as long as the
+    table's history, so each video's history is cut into months. The last
+    observation before a month is handed on to it as an extra row, which only
+    serves as the predecessor of the month's first observation.
+    """
+    rows = usable.where("id IS NOT NULL").select(
+        F.col("id").alias("video_id"), F.col("landed_at").alias("observed_at"), "source_file", "pos",
+        F.col("statistics.viewCount").alias("views"))
+    seen = (keep_first(rows, ["video_id", "observed_at"], ["source_file", "pos"], ["views"])
+            .select("video_id", "observed_at", coerce_count("views").alias("view_count"),
+                    F.trunc("observed_at", "month").alias("month"), F.lit(False).alias("handed_on")))
+    last = seen.groupBy("video_id", "month").agg(F.max(F.struct("observed_at", "view_count")).alias("last"))
+    by_month = Window.partitionBy("video_id").orderBy("month")
+    handed = (last.select("video_id", "last", F.lead("month").over(by_month).alias("month")).where("month IS NOT NULL")
+              .select("video_id", "last.observed_at", "last.view_count", "month", F.lit(True).alias("handed_on")))
+    in_time = Window.partitionBy("video_id", "month").orderBy("observed_at")
+    both = (seen.unionByName(handed)
+            .withColumn("previous_at", F.lag("observed_at").over(in_time))
+            .withColumn("previous_views", F.lag("view_count").over(in_time))
+            .where("NOT handed_on")
+            .withColumn("view_gain", F.try_subtract("view_count", "previous_views")))
+    days = (F.unix_micros("observed_at") - F.unix_micros("previous_at")) / F.lit(86_400_000_000.0)
+    return both.select("video_id", "observed_at", "view_count", "previous_at", "previous_views", "view_gain",
+                       (F.col("view_gain") / days).alias("gain_per_day"))
+
+
+def genre_gap_words(classified: DataFrame) -> DataFrame:
+    """Per word of the rows without a genre: how many of them hold it, their views, and how many other rows do.
+
+    Words are runs of letters, combining marks and decimal digits of any
+    script, in lower case; one counts once per row.
+    """
+    text = F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.col("snippet_tags")))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+    other = F.col("genre") == "other"
+    return (classified.select("genre", "view_count", F.explode(words).alias("word")).groupBy("word")
+            .agg(F.count_if(other).alias("other_videos"), F.sum(F.when(other, F.col("view_count"))).alias("other_views"),
+                 F.count_if(~other).alias("classified_videos"))
+            .where("other_videos > 0"))

@@ -176,6 +176,37 @@ def missing_detail_ids(requested: DataFrame, details: DataFrame) -> DataFrame:
     return counts.join(answered, ["run_id", "year", "video_id"], "left_anti")
 
 
+def complete_pairs(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """(run_id, year, last_at): pairs with detail pages of which no search or detail page failed.
+
+    ``last_at`` is when the pair's last detail page arrived.
+    """
+    failed = page_failed(F.col("status"), F.col("body"))
+    searches = search_pages.where(failed).select("run_id", "year").distinct()
+    details = (detail_pages.select("run_id", "year", "fetched_at", failed.alias("failed")).groupBy("run_id", "year")
+               .agg(F.max("fetched_at").alias("last_at"), F.bool_or("failed").alias("failed")))
+    return details.where("NOT failed").drop("failed").join(searches, ["run_id", "year"], "left_anti")
+
+
+def removed_videos(search_pages: DataFrame, detail_pages: DataFrame, cap: int = SEARCH_CAP) -> DataFrame:
+    """(video_id): videos that the source no longer returns.
+
+    A complete pair of run and year asked for the video and got no item for
+    it, and no response after that pair's last one has it. Failed requests
+    prove nothing, so incomplete pairs remove no video.
+    """
+    requested = (extract_video_ids(cap_search_hits(explode_search_pages(search_pages), cap))
+                 .select("run_id", "year", "video_id").distinct())
+    items = explode_detail_pages(detail_pages, copies=True).where("id IS NOT NULL")
+    seen = items.groupBy("run_id", "year", F.col("id").alias("video_id")).agg(F.max("fetched_at").alias("seen_at"))
+    missing = (requested.join(complete_pairs(search_pages, detail_pages), ["run_id", "year"])
+               .join(seen, ["run_id", "year", "video_id"], "left_anti")
+               .groupBy("video_id").agg(F.max("last_at").alias("missing_at")))
+    latest = seen.groupBy("video_id").agg(F.max("seen_at").alias("seen_at"))
+    return (missing.join(latest, "video_id", "left").where("seen_at IS NULL OR seen_at <= missing_at")
+            .select("video_id"))
+
+
 def walk_ids(search_pages: DataFrame, cap: int = SEARCH_CAP,
              hits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept ids, failed pairs) of the page-token walk.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.functions.paths import is_json_name, year_from_path
-from clipstat.sources.bronze import parse_array_content, strip_bom
+from clipstat.sources.bronze import parse_array_content, split_line_files, strip_bom
 
 
 def discover_json_files(array_files: DataFrame, items: DataFrame) -> DataFrame:
@@ -58,3 +58,24 @@ def quarantined_lines(items: DataFrame) -> DataFrame:
     return (items.select("source_file", "pos", "landed_at", "id",
                          _path_reason(F.col("source_file")).alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def rejected_lines(line_files: DataFrame) -> DataFrame:
+    """(path, pos, reason, line): the lines of whole JSON Lines files that silver skips, with the first reason.
+
+    All lines of a file with an unusable path are listed, well-formed or not.
+    """
+    reason = F.coalesce(_path_reason(F.col("path")), F.col("problem"))
+    return split_line_files(line_files).select("path", "pos", reason.alias("reason"), "line").where("reason IS NOT NULL")
+
+
+def rejected_rows_and_lines(items: DataFrame, line_files: DataFrame) -> DataFrame:
+    """Skipped lines of both kinds of input, each with its ``source``: landed item rows and whole files.
+
+    Landed rows have no text left, so their ``line`` is null; copies of a row count once.
+    """
+    rows = (items.select(F.col("source_file").alias("path"), "pos", _path_reason(F.col("source_file")).alias("reason"))
+            .where("reason IS NOT NULL").distinct())
+    return (rows.select(F.lit("bronze_items").alias("source"), "path", "pos", "reason",
+                        F.lit(None).cast("string").alias("line"))
+            .unionByName(rejected_lines(line_files).withColumn("source", F.lit("bronze_line_files"))))

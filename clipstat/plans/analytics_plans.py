@@ -11,7 +11,7 @@ from clipstat.operators.silver import usable_items
 from clipstat.plans.bronze_plans import extract_video_ids, explode_search_pages, filter_catalog, \
     top_candidates_per_year
 from clipstat.plans.gold_plans import classified, music_trends_dense, video_engagement
-from clipstat.plans.silver_plans import bronze_items, silver_lines
+from clipstat.plans.silver_plans import bronze_items, coerce_sql, silver_lines
 from clipstat.sources.tables import read_table
 
 
@@ -56,6 +56,16 @@ def view_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.view_quantiles_by_year(silver_lines(spark, folder, columns=("view_count",)))
 
 
+def video_growth_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's views over its landings."""
+    return A.video_growth_history(usable_items(bronze_items(spark, folder)))
+
+
+def genre_gap_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that carry the views of videos without a genre."""
+    return A.genre_gap_words(classified(spark, folder))
+
+
 def genre_growth(spark: SparkSession, folder: str) -> DataFrame:
     return G.genre_growth(music_trends_dense(spark, folder))
 
@@ -179,3 +189,30 @@ FROM usable GROUP BY year""")
   FROM bronze_items WHERE suffix(source_file, '.json')) WHERE year IS NOT NULL AND year <> 0)
 """
     return head + "\nUNION ALL\n".join(parts)
+
+
+# DuckDB SQL: each video's landings in time order, with the gain since the one before.
+VIDEO_GROWTH_HISTORY_SQL = r"""WITH usable AS (
+  SELECT id AS video_id, landed_at AS observed_at, source_file, pos, {v} AS view_count
+  FROM (SELECT *, statistics.viewCount AS v FROM bronze_items)
+  WHERE id IS NOT NULL AND suffix(source_file, '.json')
+    AND TRY_CAST(NULLIF(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) <> 0
+), seen AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY video_id, observed_at ORDER BY source_file, pos) = 1
+), paired AS (
+  SELECT video_id, observed_at, view_count, lag(observed_at) OVER w AS previous_at, lag(view_count) OVER w AS previous_views
+  FROM seen WINDOW w AS (PARTITION BY video_id ORDER BY observed_at)
+), gained AS (
+  SELECT *, TRY_CAST(view_count::HUGEINT - previous_views::HUGEINT AS BIGINT) AS view_gain FROM paired
+)
+SELECT *, view_gain / ((epoch_us(observed_at) - epoch_us(previous_at)) / 86400000000.0::DOUBLE) AS gain_per_day
+FROM gained""".replace("{v}", coerce_sql("v"))
+
+# DuckDB SQL appended to the genre rules: words of the rows without a genre.
+GENRE_GAP_WORDS_SQL = r"""SELECT word, count(*) FILTER (WHERE genre = 'other') AS other_videos,
+  sum(view_count) FILTER (WHERE genre = 'other')::BIGINT AS other_views,
+  count(*) FILTER (WHERE genre <> 'other') AS classified_videos
+FROM (SELECT genre, view_count, unnest(list_distinct(regexp_extract_all(
+        lower(COALESCE(title, '') || ' ' || snippet_tags), '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM genred)
+GROUP BY word HAVING other_videos > 0"""

@@ -16,6 +16,7 @@ from clipstat.operators import bronze as B
 from clipstat.operators import silver as SV
 from clipstat.plans import gold_plans as GP
 from clipstat.plans import jobs as J
+from clipstat.plans.silver_plans import silver_lines
 from clipstat.sources.sinks import write_partitions
 from clipstat.sources.tables import read_table, shared_root
 
@@ -35,6 +36,20 @@ def silver_job_array(spark: SparkSession, folder: str) -> DataFrame:
                         array_files=read_table(spark, folder, "bronze_files"))
 
 
+def silver_job_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from raw JSON Lines files, in file order; malformed lines go to quarantine."""
+    root = plan_root(spark, "silver_job_line_files")
+    return J.silver_line_files_job(spark, read_table(spark, folder, "bronze_line_files"), f"{root}/silver",
+                                   f"{root}/rejects")
+
+
+def silver_drop_removed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver without the videos that complete runs asked for and no longer got."""
+    root = plan_root(spark, "silver_drop_removed_videos")
+    return J.drop_removed_job(spark, silver_lines(spark, folder), read_table(spark, folder, "search_pages"),
+                              read_table(spark, folder, "detail_pages"), f"{root}/silver")
+
+
 def silver_job_both_layouts(spark: SparkSession, folder: str) -> DataFrame:
     root = plan_root(spark, "silver_job_both_layouts")
     return J.silver_job(spark, read_table(spark, folder, "bronze_items"), f"{root}/silver", f"{root}/rejects",

@@ -18,7 +18,7 @@ from clipstat.operators import bronze as B
 from clipstat.operators import files as FL
 from clipstat.operators import gold as G
 from clipstat.operators import silver as SV
-from clipstat.sources.bronze import explode_array_files
+from clipstat.sources.bronze import explode_array_files, explode_line_files
 from clipstat.sources.sinks import write_by_year, write_report, write_table
 
 #: The gold reports and the columns that order their rows as written, after the year: largest first.
@@ -65,6 +65,29 @@ def silver_job(spark: SparkSession, items: DataFrame | None, silver_root: str, r
     return read_silver(spark, silver_root).where(F.col("year").isin(written))
 
 
+def silver_line_files_job(spark: SparkSession, line_files: DataFrame, silver_root: str, rejects_path: str) -> DataFrame:
+    """Builds silver from whole JSON Lines files (path, content), whose lines carry no position.
+
+    Lines that silver skips go to ``rejects_path`` with their text and the
+    reason. Otherwise like ``silver_job``.
+    """
+    written = silver_job(spark, explode_line_files(line_files), silver_root)
+    write_table(FL.rejected_lines(line_files), rejects_path)
+    return written
+
+
+def drop_removed_job(spark: SparkSession, silver: DataFrame, search_pages: DataFrame, detail_pages: DataFrame,
+                     silver_root: str) -> DataFrame:
+    """Writes ``silver`` without the videos that the source has removed, and returns the written rows.
+
+    The table at ``silver_root`` is replaced as a whole, so a year that loses
+    all its rows is empty afterwards. ``silver`` must not be read from there.
+    """
+    kept = silver.join(B.removed_videos(search_pages, detail_pages), "video_id", "left_anti").select(*S.SILVER_COLUMNS)
+    kept.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(silver_root)
+    return read_silver(spark, silver_root)
+
+
 def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> DataFrame:
     """Writes the five gold reports from silver rows, or a silver folder; returns music_trends as written.
 

@@ -115,6 +115,33 @@ def explode_array_files(files: DataFrame) -> DataFrame:
                     F.col("item.statistics").alias("statistics")))
 
 
+def split_line_files(files: DataFrame) -> DataFrame:
+    """(path, pos, line, problem): the lines of whole JSON Lines files, except blank ones.
+
+    ``pos`` counts every line from 0, blank ones too. Lines end at a line
+    feed, with or without a carriage return before it; other separators, such
+    as U+2028, are part of a line. ``problem`` is null for one JSON object,
+    'not_object' for another JSON value and 'invalid_json' for any other text.
+    """
+    lines = files.select("path", F.posexplode(F.split(strip_bom(F.col("content")), "\r?\n", -1)).alias("pos", "line"))
+    problem = (F.when(~is_json(F.col("line")), F.lit("invalid_json"))
+               .when(~F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
+    return (lines.where(F.col("line").rlike(r"[^ \t\r\n]"))
+            .select("path", F.col("pos").cast("long").alias("pos"), "line", problem.alias("problem")))
+
+
+def explode_line_files(files: DataFrame) -> DataFrame:
+    """One row per video item of whole JSON Lines files: (source_file, pos, id, snippet, statistics).
+
+    Lines that are not one JSON object give no row; see ``split_line_files``.
+    """
+    item = parse_items_with_tags(F.concat(F.lit("["), F.col("line"), F.lit("]")), T.ArrayType(S.VIDEO_ITEM),
+                                 T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))[0]
+    return (split_line_files(files).where("problem IS NULL")
+            .select(F.col("path").alias("source_file"), "pos", item.alias("item"))
+            .select("source_file", "pos", "item.id", "item.snippet", "item.statistics"))
+
+
 def read_bronze_array_files(spark: SparkSession, root: str) -> DataFrame:
     """Array-layout bronze files below ``root`` as (path, modified_at, length, content).
 

@@ -115,3 +115,28 @@ def test_channel_kpis_keep_null_names_and_rank_ties(spark):
     assert kpis.count() == 4
     top = [(r.rank, r.channel_name) for r in A.top_channels_by_year(kpis, n=2).orderBy("rank").collect()]
     assert top == [(1, "W"), (2, "X")]
+
+
+def test_growth_is_followed_across_months_and_landings(spark):
+    """Made-up landings: two in one month, a gap of months, ties at one time, dirty counts and a null id."""
+    import datetime as dt
+    at = [dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 31, 12), dt.datetime(2020, 4, 1)]
+    rows = [("b/year=2015/a.json", 0, at[0], "v", "100"), ("b/year=2016/b.json", 0, at[1], "v", "90"),
+            ("b/year=2016/b.json", 1, at[1], "v", "7"), ("b/year=2016/b.json", 0, at[1], "v", "90"),
+            ("b/year=2015/c.json", 0, at[2], "v", str(2**63 - 1)), ("b/year=2015/a.json", 1, at[0], "V", "n/a"),
+            ("b/year=2015/a.json", 2, at[0], None, "5"), ("misc/a.json", 0, at[1], "V", "5"),
+            ("b/year=2015/a.json", 3, at[0], "w", str(-2**63)), ("b/year=2015/c.json", 3, at[2], "w", "1")]
+    items = spark.createDataFrame([(f, p, t, i, (v,)) for f, p, t, i, v in rows],
+                                  "source_file string, pos long, landed_at timestamp, id string, statistics struct<viewCount string>")
+    got = sorted(tuple(r) for r in A.video_growth_history(usable_items(items)).collect())
+    gain = 2**63 - 1 - 90
+    assert got == [("V", at[0], 0, None, None, None, None), ("v", at[0], 100, None, None, None, None),
+                   ("v", at[1], 90, at[0], 100, -10, -10 / 30.5), ("v", at[2], 2**63 - 1, at[1], 90, gain, gain / 60.5),
+                   ("w", at[0], -2**63, None, None, None, None), ("w", at[2], 1, at[0], -2**63, None, None)]
+
+
+def test_gap_words_keep_every_script(spark):
+    rows = [("other", 10, "Été été 사랑해", "a,b"), ("other", 5, None, "nan"), ("rock", 7, "ÉTÉ x", "")]
+    df = spark.createDataFrame(rows, "genre string, view_count long, title string, snippet_tags string")
+    assert sorted(tuple(r) for r in A.genre_gap_words(df).collect()) == [
+        ("a", 1, 10, 0), ("b", 1, 10, 0), ("nan", 1, 5, 0), ("été", 1, 10, 1), ("사랑해", 1, 10, 0)]
