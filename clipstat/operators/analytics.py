@@ -40,9 +40,9 @@ def video_year_history(silver: DataFrame) -> DataFrame:
             .where(F.size("years") >= 2))
 
 
-def silver_tags(winning_items: DataFrame) -> DataFrame:
-    """(year, video_id, tag) once per tag of each silver row; empty tags skipped."""
-    return (winning_items.select("year", "video_id", F.explode(F.array_distinct("tags")).alias("tag"))
+def silver_tags(winning_items: DataFrame, *carry: str) -> DataFrame:
+    """(year, video_id, tag) and ``carry`` once per tag of each silver row; empty tags skipped."""
+    return (winning_items.select("year", "video_id", *carry, F.explode(F.array_distinct("tags")).alias("tag"))
             .where(F.col("tag").isNotNull() & (F.col("tag") != "")))
 
 
@@ -172,16 +172,16 @@ def approx_distinct_by_year(df: DataFrame, column: str, count_name: str, estimat
                                   F.approx_count_distinct(column, rsd).cast("double").alias(estimate_name))
 
 
-def frequent_tags(tags: DataFrame, silver: DataFrame, support: float = 0.01) -> DataFrame:
+def frequent_tags(winning_items: DataFrame, support: float = 0.01) -> DataFrame:
     """Tags carried by at least ``support`` of a year's silver rows, with their counts.
 
     Counts are exact: a distributed partial aggregate per (year, tag) has no
     counting error and bounded memory per task, which meets the frequency
     guarantee (listed at >= support, never above the true count) outright.
     """
-    n = silver.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
-    counts = tag_counts_by_year(tags)
-    return (counts.join(n, "year").where(F.col("videos") >= F.lit(support) * F.col("n"))
+    n = winning_items.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    counts = tag_counts_by_year(silver_tags(winning_items))
+    return (counts.join(F.broadcast(n), "year").where(F.col("videos") >= F.lit(support) * F.col("n"))
             .select("year", "tag", "videos"))
 
 

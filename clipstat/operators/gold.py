@@ -52,22 +52,37 @@ def music_trends(classified: DataFrame, dense: bool = False) -> DataFrame:
 
     With ``dense`` the result covers every year present times every genre
     assigned anywhere; empty pairs have zero sums and null means. The grid is
-    built from the aggregated pairs, which are few, never from the rows.
+    built inside one row that holds the aggregated pairs, at most one for each
+    year and genre, so the videos are read once.
     """
     trends = classified.groupBy("year", "genre").agg(*_measures("videos"))
     if not dense:
         return trends.select(*TREND_COLUMNS)
-    years = trends.select("year").distinct()
-    genres = trends.select("genre").distinct()
-    grid = years.crossJoin(genres)
-    return (grid.join(trends, ["year", "genre"], "left")
-            .select("year", "genre",
-                    F.coalesce("videos", F.lit(0).cast("long")).alias("videos"),
-                    F.coalesce("total_views", F.lit(0).cast("long")).alias("total_views"),
-                    "avg_views",
-                    F.coalesce("total_likes", F.lit(0).cast("long")).alias("total_likes"),
-                    F.coalesce("total_comments", F.lit(0).cast("long")).alias("total_comments"),
-                    "avg_engagement"))
+    pairs = trends.agg(F.collect_list(F.struct(*TREND_COLUMNS)).alias("pairs"),
+                       F.collect_set("year").alias("years"), F.collect_set("genre").alias("genres"))
+    grid = (pairs.select("pairs", "genres", F.explode("years").alias("year"))
+            .select("pairs", "year", F.explode("genres").alias("genre")))
+    found = F.get(F.filter("pairs", lambda p: (p["year"] == F.col("year")) & (p["genre"] == F.col("genre"))), F.lit(0))
+    zero = F.lit(0).cast("long")
+    return grid.select("year", "genre", found.alias("t")).select(
+        "year", "genre", *[F.col(f"t.{c}") if c.startswith("avg_") else F.coalesce(F.col(f"t.{c}"), zero).alias(c)
+                           for c in TREND_COLUMNS[2:]])
+
+
+def genre_measures(classified: DataFrame) -> DataFrame:
+    """``music_trends`` with the number of rows and the sum of the rates, from which ``kpis_of_genres`` is built."""
+    return classified.groupBy("year", "genre").agg(*_measures("videos"), F.count("*").alias("rows"),
+                                                   F.sum("engagement_rate").alias("rates"))
+
+
+def kpis_of_genres(measures: DataFrame) -> DataFrame:
+    """The ``kpis`` report from ``genre_measures``, without reading the videos again."""
+    return (measures.groupBy("year").agg(
+        F.sum("videos").alias("total_videos"), F.sum("total_views").alias("total_views"),
+        F.sum("total_likes").alias("total_likes"), F.sum("total_comments").alias("total_comments"),
+        F.sum("rows").alias("rows"), F.sum("rates").alias("rates"))
+        .withColumn("avg_views", F.col("total_views") / F.col("rows"))
+        .withColumn("avg_engagement", F.col("rates") / F.col("rows")).select(*KPI_COLUMNS))
 
 
 def top_genre_by_year(classified_or_trends: DataFrame, n: int = 5) -> DataFrame:

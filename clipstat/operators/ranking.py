@@ -50,12 +50,9 @@ def keep_last_at_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.col(f"__last.{c}").alias(c) for c in payload])
 
 
-def sort_report(df: DataFrame, measure: str, tiebreak: str | None = None) -> DataFrame:
-    """Year ascending, then the measure descending (then an optional tiebreak)."""
-    order = [F.col("year").asc(), F.col(measure).desc()]
-    if tiebreak:
-        order.append(F.col(tiebreak).asc_nulls_last())
-    return df.orderBy(*order)
+def report_order(measures: Sequence[str] = (), ties: Sequence[str] = ()) -> list[Column]:
+    """The order of a report's rows: by year, then the largest measures first, then the ties ascending."""
+    return [F.col("year").asc(), *[F.col(m).desc() for m in measures], *[F.col(t).asc_nulls_last() for t in ties]]
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:

@@ -96,7 +96,8 @@ def to_silver(items: DataFrame, keys: Sequence[str] = ("year", "video_id"),
     order columns to return as well. ``columns`` limits the silver columns
     built (year and video_id are always there): the winner depends only on
     the key order, so a report that needs the counts alone does not carry
-    titles and tags through the shuffle.
+    titles and tags through the shuffle. With 'tags' among them (beside
+    'snippet_tags') the tags are returned as a list too.
     """
     fields = {
         "title": [F.col("snippet.title").alias("title")],
@@ -123,7 +124,8 @@ def to_silver(items: DataFrame, keys: Sequence[str] = ("year", "video_id"),
     payload = [c for c in projected.columns if c not in keys and c not in order]
     winners = keep_first(projected, keys, order, payload)
     out = [F.col(c) for c in keep] + [F.col("year").cast("int").alias("year"), F.col("video_id")]
-    return winners.select(*out, *[finals[name] for name in wanted])
+    tags = ["tags"] if columns is not None and "tags" in columns else []
+    return winners.select(*out, *[finals[name] for name in wanted], *tags)
 
 
 def silver_from_lines(bronze_items: DataFrame, years: Iterable[int] | None = None, wide: bool = False,

@@ -28,24 +28,21 @@ def video_year_history(spark: SparkSession, folder: str) -> DataFrame:
     return A.video_year_history(silver_lines(spark, folder, columns=("view_count",)))
 
 
-def _silver_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return A.silver_tags(A.winning_items(usable_items(bronze_items(spark, folder))))
+def _winning_items(spark: SparkSession, folder: str) -> DataFrame:
+    return A.winning_items(usable_items(bronze_items(spark, folder)))
 
 
 def tag_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tag_counts_by_year(_silver_tags(spark, folder))
+    return A.tag_counts_by_year(A.silver_tags(_winning_items(spark, folder)))
 
 
 def top_tags_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    genres = classified(spark, folder).select(F.col("year").alias("g_year"), F.col("video_id").alias("g_id"), "genre")
-    tags = _silver_tags(spark, folder)
-    # Null ids are one silver row per year, so they match null-safely.
-    joined = tags.join(genres, (tags["year"] == genres["g_year"]) & tags["video_id"].eqNullSafe(genres["g_id"]))
-    return A.top_tags_by_genre(joined.drop("g_year", "g_id"))
+    silver = silver_lines(spark, folder, columns=("title", "snippet_tags", "tags"))
+    return A.top_tags_by_genre(A.silver_tags(G.with_genre(silver), "genre"))
 
 
 def frequent_tags_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return A.frequent_tags(_silver_tags(spark, folder), silver_lines(spark, folder, columns=()))
+    return A.frequent_tags(_winning_items(spark, folder))
 
 
 def view_concentration(spark: SparkSession, folder: str) -> DataFrame:

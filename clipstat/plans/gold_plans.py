@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.functions.genres import GENRE_RULES
+from clipstat.functions.genres import GENRE_RULES, genre_rule_index
 from clipstat.functions.text import build_search_text, normalize_text
 from clipstat.operators import gold as G
 from clipstat.plans.silver_plans import silver_lines
@@ -78,9 +78,7 @@ def genre_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = search_text_clean(spark, folder).select("text_clean")
     flags = [F.col("text_clean").rlike(p) for _, p in GENRE_RULES]
-    first = None
-    for i, cond in enumerate(flags, start=1):
-        first = F.when(cond, F.lit(i)) if first is None else first.when(cond, F.lit(i))
+    first = genre_rule_index("text_clean")
     aggs = []
     for i, cond in enumerate(flags, start=1):
         aggs.append(F.count_if(cond).alias(f"m{i}"))

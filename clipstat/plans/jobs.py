@@ -18,6 +18,7 @@ from clipstat.operators import bronze as B
 from clipstat.operators import files as FL
 from clipstat.operators import gold as G
 from clipstat.operators import silver as SV
+from clipstat.operators.ranking import report_order
 from clipstat.sources.bronze import explode_array_files, explode_line_files
 from clipstat.sources.sinks import write_by_year, write_report, write_table
 
@@ -34,7 +35,7 @@ GOLD_REPORTS = {
 def publish(report: DataFrame, gold_root: str, name: str) -> None:
     """Writes a gold report to its own folder, replacing the last one."""
     ties = ["genre"] if name == "music_trends" else []
-    write_report(report, f"{gold_root}/{name}", ["year", *map(F.desc, GOLD_REPORTS[name]), *ties])
+    write_report(report, f"{gold_root}/{name}", report_order(GOLD_REPORTS[name], ties))
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -91,17 +92,17 @@ def drop_removed_job(spark: SparkSession, silver: DataFrame, search_pages: DataF
 def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> DataFrame:
     """Writes the five gold reports from silver rows, or a silver folder; returns music_trends as written.
 
-    Silver is scanned for each report that needs rows, only for its columns: once for
-    the top-5 window (a WindowGroupLimit keeps at most five rows per task and
-    year before the shuffle) and once for one (year, genre) aggregate. That
-    aggregate is written as ``music_trends`` and the coverage and top-genre
-    reports are derived from the written table; ``kpis`` comes from the same
-    silver scan's yearly aggregate. Every report replaces its folder.
+    Silver is scanned twice, each time only for the columns needed: for the
+    top-5 window (a WindowGroupLimit keeps at most five rows per task and
+    year before the shuffle) and for one (year, genre) aggregate, from which
+    the other four reports are derived. Every report replaces its folder.
     """
     engaged = G.with_engagement(read_silver(spark, silver) if isinstance(silver, str) else silver)
     publish(G.top_videos(engaged), gold_root, "top_videos")
-    publish(G.kpis(engaged), gold_root, "kpis")
-    publish(G.music_trends(G.with_genre(engaged)), gold_root, "music_trends")
+    measures = G.genre_measures(G.with_genre(engaged)).persist()  # one row for each year and genre
+    publish(G.kpis_of_genres(measures), gold_root, "kpis")
+    publish(measures.select(*S.TREND_COLUMNS), gold_root, "music_trends")
+    measures.unpersist()
     trends = spark.read.parquet(f"{gold_root}/music_trends")
     publish(G.top_genre_by_year(trends), gold_root, "top_genre_by_year")
     publish(G.genre_coverage(trends), gold_root, "genre_coverage")

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("video_catalog", "search_pages", "detail_pages", "bronze_items", "bronze_files")
+TABLES = ("video_catalog", "search_pages", "detail_pages", "bronze_items", "bronze_files", "bronze_line_files")
 
 
 def duck(folder):

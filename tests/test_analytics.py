@@ -55,7 +55,7 @@ def test_frequent_tags_and_tag_counts(spark, tables):
     truth = {}
     for y, _, t in pairs:
         truth[(y, t)] = truth.get((y, t), 0) + 1
-    got = {(r.year, r.tag): r.videos for r in A.frequent_tags(tags, silver).collect()}
+    got = {(r.year, r.tag): r.videos for r in A.frequent_tags(A.winning_items(items)).collect()}
     for (y, t), c in truth.items():
         if c >= 0.01 * n[y]:
             assert got[(y, t)] == c
