@@ -5,7 +5,8 @@ sketches differ in at most as many bits as the sets differ in shingles. The
 sketch is cut into chunks. Sets that are similar enough differ in so few
 shingles that some chunk stays equal, so an equi-join on chunks, for sets of
 one size band at a time, finds them; sketches and then the sets themselves
-decide.
+decide. Small sets have too few shingles for several chunks and join on
+combinations of their smallest shingles instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -86,6 +88,19 @@ def chunking(band: int, percent: int) -> tuple[int, int]:
     return chunks, max(1, math.ceil(wanted / spared(chunks) - 0.5))
 
 
+@cache
+def choices(size: int, band: int, percent: int) -> np.ndarray:
+    """Which of its smallest shingles a set of ``size`` combines to keys in a band of small sets; one row for each key.
+
+    Similar sets share at least ``shared`` shingles. The ``n`` smallest of these are among the ``n`` + ``size`` -
+    ``shared`` smallest of either set, so one combination of ``n`` is always equal.
+    """
+    start = band_start(band)
+    n = min(CHUNK_SHINGLES, -(-start * percent // 100))
+    shared = -(-size * percent // 100) if size >= start else -(-(size + start) * percent // (100 + percent))
+    return np.array(list(combinations(range(n + size - shared), n)))
+
+
 def sketch(shingles: np.ndarray, words: int, seed: int) -> np.ndarray:
     """``words`` 64-bit words in which each shingle flips one bit; each word is one chunk."""
     h = mix(shingles + np.uint64(seed))
@@ -94,10 +109,14 @@ def sketch(shingles: np.ndarray, words: int, seed: int) -> np.ndarray:
 
 
 def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """What a set joins on: a hash of each band, repeat and chunk with the chunk's bits."""
+    """What a set joins on: a hash of each band, repeat and chunk with the chunk's bits, or of each combination."""
     keys = [np.empty(0, np.uint64)]
     for band in bands(len(shingles), percent) if len(shingles) else ():
         chunks, repeats = chunking(band, percent)
+        if chunks == 1:  # one differing shingle would already change the only chunk
+            chosen = shingles[choices(len(shingles), band, percent)].sum(axis=1, dtype=np.uint64)
+            keys.append(mix(chosen ^ mix(np.full(1, band << 38, np.uint64))))
+            continue
         for r in range(repeats):
             bits = sketch(shingles, chunks, r + 1)
             place = np.arange(chunks, dtype=np.uint64) + np.uint64((band * 64 + r) << 32)

@@ -58,6 +58,19 @@ def test_near_duplicates_equal_brute_force(docs, work, prose, size, percent):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_short_texts_with_words_added_at_either_end(docs, work, prose, size, percent):
+    texts, group = [], []
+    for n in range(1, 31):
+        for added in (1, 2, 3):
+            text, more = prose(10 * n + added, n + size - 1), prose(1_000 + 10 * n + added, added)
+            first = len(texts)
+            texts += [text, f"{text} {more}", f"{more} {text}"]
+            group += [first] * 3 if 100 * n >= percent * (n + added) else [first, first + 1, first + 2]
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(docs(texts), work, size, percent).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_large_group_is_compared_in_blocks(docs, work, prose, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_DOCS", 7)
     words = prose(5, 120).split()
