@@ -72,6 +72,14 @@ def test_main_text(spark):
     assert found[1] == (text, len(text)) and found[2] == found[3] == ("", 0)
 
 
+@pytest.mark.parametrize("before", [
+    "<svg class='icon' viewBox='0 0 1 1'/>", "<SVG/>", "<svg title='a > b' />", "<svg width='1'>", "<title-block></title-block>",
+    "<svg-icon name='x'></svg-icon>", "<svg><title>Icon</title><path d='M0'/></svg>", "<script>var a = '<p>no</p>'</script>"])
+def test_hidden_tags_end_before_the_article(before):
+    blocks = html_text.leaf_blocks(f"<body>{before}<article><p>One.</p><p>Two.</p></article>")
+    assert [b.text for b in blocks] == ["One.", "Two."]
+
+
 def test_unseen_layouts():
     model, wrong, total = html_text.layout_model(), 0, 0
     for page, main in labelled_pages(150, seed=9):
