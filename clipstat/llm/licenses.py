@@ -3,7 +3,8 @@
 Passages and templates are normalised to lower-case words and compared by the
 Dice coefficient of their sets of word bigrams. The size of a passage's set
 bounds its best possible coefficient with a template, so only templates of a
-fitting size are compared.
+fitting size are compared. Within running text, windows that start like a
+template and are as long are compared too.
 """
 
 from __future__ import annotations
@@ -72,9 +73,41 @@ TEMPLATES = {
 }
 
 
-def _bigrams(text: str) -> list[str]:
+def _pairs(text: str) -> list[str]:
     words = re.findall("[0-9a-z]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _bigrams(text: str) -> list[str]:
+    return sorted(set(_pairs(text)))
+
+
+def _telling_words(templates: Mapping[str, Sequence[str]], threshold: float) -> list[str]:
+    """Words of which every passage that reaches the threshold has at least one.
+
+    It shares at least threshold / (2 - threshold) of a template's bigrams, so
+    words that occur in more than the rest of them can't all be missing.
+    """
+    chosen: set[str] = set()
+    for grams in (_bigrams(t) for texts in templates.values() for t in texts):
+        spare = len(grams) * (2 - 2 * threshold) / (2 - threshold)
+        for word in sorted({w for g in grams for w in g.split()}, key=lambda w: (w not in chosen, -len(w), w)):
+            if sum(not chosen.isdisjoint(g.split()) for g in grams) > spare + 1e-9:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def _openings(templates: Mapping[str, Sequence[str]], threshold: float) -> dict[str, list[int]]:
+    """The bigrams that a notice can start with, and how many words follow from there to a template's end.
+
+    A notice may lack so many of the template's first words that the others still reach the threshold.
+    """
+    found: dict[str, set[int]] = {}
+    for pairs in (_pairs(t) for texts in templates.values() for t in texts):
+        for j in range(int(len(pairs) * (2 - 2 * threshold) / (2 - threshold) + 1e-9) + 1):
+            found.setdefault(pairs[j], set()).add(len(pairs) + 1 - j)
+    return {pair: sorted(lengths) for pair, lengths in sorted(found.items())}
 
 
 def _by_size(templates: Mapping[str, Sequence[str]], threshold: float) -> dict[int, list[tuple[str, list[str]]]]:
@@ -100,10 +133,12 @@ def licence_matches(text: Column, templates: Mapping[str, Sequence[str]] = TEMPL
                     threshold: float = 0.8) -> Column:
     """Array of (passage, license, similarity) for the passages of ``text`` that match a template.
 
-    Passages are the text's lines and its paragraphs, which blank lines end;
-    equal ones count once. ``passage`` is the normalised text. Of several
-    matching templates the most similar names the licence, ties by name.
-    A null or empty text has no matches.
+    Passages are the text's lines and its paragraphs, which blank lines end,
+    and, where a paragraph as a whole doesn't match, the most similar windows
+    in it that don't overlap; equal ones count once. ``passage`` is the
+    normalised text. The most similar template names the licence; licences
+    that are equally similar are all named, joined by " OR ". A null or empty
+    text has no matches.
     """
     sizes = _by_size(templates, threshold)
     kinds = sorted({(name, tuple(grams)) for fits in sizes.values() for name, grams in fits})
@@ -111,24 +146,61 @@ def licence_matches(text: Column, templates: Mapping[str, Sequence[str]] = TEMPL
                       for name, grams in kinds])
     fitting = F.create_map(*[x for n, fits in sizes.items() for x in (
         F.lit(n), F.array(*[F.lit(kinds.index((name, tuple(grams)))) for name, grams in fits]))])
+    openings = _openings(templates, threshold)
+    lengths = F.create_map(*[x for pair, ns in openings.items() for x in (F.lit(pair), F.array(*map(F.lit, ns)))])
+    telling = rf"\b(?:{'|'.join(_telling_words(templates, threshold))})\b"
 
-    plain = F.regexp_replace(F.lower(text), r"[^0-9a-z\n]+", " ")
-    passages = _let(plain, lambda t: F.array_distinct(F.transform(
-        F.concat(F.split(t, "\n"), F.split(t, r"\n(?: *\n)+")), lambda p: F.btrim(F.translate(p, "\n", " ")))))
+    def passages(plain: Column, end: str) -> Column:
+        return F.filter(F.array_distinct(F.transform(F.split(plain, end), lambda p: F.btrim(F.regexp_replace(
+            p, r"[ \n]+", " ")))), lambda p: F.contains(p, F.lit(" ")) & p.rlike(telling))
+
+    def pairs(words: Column) -> Column:
+        return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                          lambda a, b: F.concat_ws(" ", a, b))
 
     def most_alike(grams: Column) -> Column:
-        return F.array_max(F.transform(fitting[F.size(grams)], lambda k: _let(table[k], lambda t: F.struct(
+        scores = F.transform(fitting[F.size(grams)], lambda k: _let(table[k], lambda t: F.struct(
             (2 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + F.size(t["grams"])))
-            .alias("similarity"), t["license"].alias("license")))))
+            .alias("similarity"), t["license"].alias("license"))))
+        return _let(scores, lambda all_: _let(F.array_max(all_)["similarity"], lambda best: F.struct(
+            best.alias("similarity"), F.when(best >= threshold, F.array_join(F.array_sort(F.array_distinct(F.transform(
+                F.filter(all_, lambda s: s["similarity"] == best), lambda s: s["license"]))), " OR "))
+            .alias("license"))))
 
     def compare(passage: Column) -> Column:
-        grams = _let(F.split(passage, " +"), lambda w: F.array_distinct(F.zip_with(
-            F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b))))
-        return _let(_let(grams, most_alike), lambda best: F.struct(
+        return _let(_let(F.array_distinct(pairs(F.split(passage, " "))), most_alike), lambda best: F.struct(
             passage.alias("passage"), best["license"].alias("license"), best["similarity"].alias("similarity")))
 
-    return F.filter(F.transform(F.filter(passages, lambda p: F.contains(p, F.lit(" "))), compare),
-                    lambda m: m["similarity"] >= threshold)
+    def matching(found: Column) -> Column:
+        return F.filter(found, lambda m: m["similarity"] >= threshold)
+
+    def windows(passage: Column) -> Column:
+        """The matches within a passage, the most similar and longest first, without those that overlap a better one."""
+        def at(words: Column) -> Column:
+            starts = F.filter(F.transform(pairs(words), lambda pair, i: F.struct(pair.alias("pair"), i.alias("i"))),
+                              lambda s: s["pair"].isin(list(openings)))
+            found = F.flatten(F.transform(starts, lambda s: F.transform(lengths[s["pair"]], lambda n: _let(
+                compare(F.array_join(F.slice(words, s["i"] + 1, n), " ")), lambda m: F.struct(
+                    (-m["similarity"]).alias("rank"), (-n).alias("longest"), s["i"].alias("start"),
+                    F.least(s["i"] + n, F.size(words)).alias("end"), m["similarity"].alias("similarity"),
+                    m.alias("match"))))))
+            ranked = F.array_sort(matching(found))
+            return F.aggregate(ranked, F.slice(ranked, 1, 0), lambda kept, w: F.when(
+                F.exists(kept, lambda k: (k["start"] < w["end"]) & (w["start"] < k["end"])), kept)
+                .otherwise(F.concat(kept, F.array(w))))
+
+        return F.transform(_let(F.split(passage, " "), at), lambda w: w["match"])
+
+    def matches(plain: Column) -> Column:
+        return _let(passages(plain, r"\n(?: *\n)+"), lambda paragraphs: _let(
+            matching(F.transform(F.array_union(passages(plain, "\n"), paragraphs), compare)), lambda whole: F.concat(
+                whole, F.array_distinct(F.filter(
+                    F.flatten(F.transform(F.filter(paragraphs, lambda p: ~F.exists(whole, lambda m: m["passage"] == p)),
+                                          windows)),
+                    lambda w: ~F.exists(whole, lambda m: F.contains(m["passage"], w["passage"])))))))
+
+    plain = F.regexp_replace(F.lower(text), r"[^0-9a-z\n]+", " ")
+    return _let(plain, lambda t: F.when(t.rlike(telling), matches(t)))
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -122,6 +122,15 @@ def test_licence_notices(docs):
     assert found == [(0, "MIT"), (1, "Apache-2.0"), (2, "GPL-2.0"), (3, "ISC")]
 
 
+def test_licence_notices_in_running_text(docs):
+    texts = ["Copyright 2024 Example. Released under the MIT License. See the LICENSE file for details.",
+             "This tool is released under the MIT license and its manual is licensed\nunder CC BY-SA 4.0, as are all drawings.",
+             "The film was released under the title of the book, with a license to all cinemas."]
+    found = sorted((r.doc_id, r.license, r.passage) for r in licenses.scan_licences(docs(texts)).collect())
+    assert found == [(0, "MIT", "released under the mit license"), (1, "CC-BY-SA-4.0", "licensed under cc by sa 4 0"),
+                     (1, "MIT", "released under the mit license")]
+
+
 def test_raking_meets_the_marginals():
     tokens = np.random.default_rng(3).integers(50, 1000, (4, 3, 2)).astype(float)
     targets = [np.array([.3, .3, .2, .2]), np.array([.4, .3, .3]), np.array([.5, .5])]
