@@ -131,6 +131,14 @@ def test_licence_notices_in_running_text(docs):
                      (1, "MIT", "released under the mit license")]
 
 
+def test_every_template_names_its_own_licence(docs):
+    known = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    found = {r.doc_id: r.license for r in licenses.scan_licences(docs([text for _, text in known])).collect()}
+    assert all(name in found[i].split(" OR ") for i, (name, _) in enumerate(known))
+    assert {x for x in found.values() if " OR " in x} == {"BSD-2-Clause OR BSD-3-Clause"}
+    assert {"AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC-BY-ND-4.0"} <= set(found.values())
+
+
 def test_raking_meets_the_marginals():
     tokens = np.random.default_rng(3).integers(50, 1000, (4, 3, 2)).astype(float)
     targets = [np.array([.3, .3, .2, .2]), np.array([.4, .3, .3]), np.array([.5, .5])]
