@@ -7,7 +7,7 @@ cell's calibrated probability, decided by a hash of its id.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,44 +21,73 @@ from clipstat.sources.tables import read_table
 #: Stands for nulls and for all values without a target of their own.
 OTHER = "(other)"
 TOPICS, FEATURES = 8, 256
-#: Topics are learned from so many documents; all documents are then labelled.
-TOPIC_SAMPLE = 4_000
+#: Profiles are whole multiples of 1 / UNIT: their sums are exact, in whatever order tasks add them.
+UNIT = 4_096
 
 
 def _word_profile(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's hashed word counts, damped and scaled to length 1, and its number of words."""
+    """Each text's hashed word counts, damped and scaled to length ``UNIT``, and its number of words."""
     hashes, first = word_hashes(texts)
     counts = np.diff(first)
     row = np.repeat(np.arange(len(texts)), counts)
     cell = row * FEATURES + (hashes % np.uint64(FEATURES)).astype(np.int64)
     profile = np.sqrt(np.bincount(cell, minlength=len(texts) * FEATURES).reshape(-1, FEATURES))
-    return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-12), counts
+    return np.rint(UNIT * profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-12)), counts
 
 
-def learn_topics(profile: np.ndarray, topics: int = TOPICS, steps: int = 15) -> np.ndarray:
-    """Directions of ``topics`` clusters of word profiles (spherical k-means, seeded by the farthest profiles)."""
-    profile = profile if len(profile) else np.zeros((1, FEATURES))
-    centres = profile[:1]
-    while len(centres) < topics:
-        centres = np.vstack([centres, profile[(profile @ centres.T).max(axis=1).argmin()]])
-    for _ in range(steps):
-        nearest = (profile @ centres.T).argmax(axis=1)
-        sums = np.stack([profile[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k]
-                         for k in range(topics)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+def word_profiles(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(profile): the word profile of each text that has words, as 16-bit numbers."""
+    def profiles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                profile, counts = _word_profile(texts[part])
+                yield pd.DataFrame({"profile": [p.tobytes() for p in profile[counts > 0].astype(np.int16)]})
 
+    return docs.select(F.col(text_col).alias("text")).mapInPandas(profiles, "profile binary")
 
-def sample_profiles(docs: DataFrame, size: int = TOPIC_SAMPLE, id_col: str = "doc_id", text_col: str = "text"
-                    ) -> np.ndarray:
-    """The word profiles of about ``size`` documents, chosen by a hash of their ids."""
-    def profiles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _total(profiles: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of ``part`` over all profiles; every task sends one partial sum."""
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += part(np.frombuffer(b"".join(batch["profile"]), np.int16).reshape(-1, FEATURES).astype(float))
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    def merge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shape)
         for batch in batches:
-            yield pd.DataFrame({"profile": list(_word_profile(batch["text"].tolist())[0])})
+            for t in batch["total"]:
+                total += np.frombuffer(t).reshape(shape)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    sums = profiles.mapInPandas(add, "total binary").repartition(1).mapInPandas(merge, "total binary").collect()
+    return sum((np.frombuffer(r["total"]).reshape(shape) for r in sums), np.zeros(shape))
+
+
+def learn_topics(profiles: DataFrame, topics: int = TOPICS, steps: int = 15) -> np.ndarray:
+    """Directions of ``topics`` clusters of all word profiles (spherical k-means).
+
+    The first centres lie on both sides of the mean, along the directions in which profiles differ most.
+    """
+    moments = _total(profiles, lambda p: np.vstack([p.sum(axis=0), p.T @ p, np.full(FEATURES, len(p))]),
+                     (FEATURES + 2, FEATURES))
+    count = max(1.0, moments[-1, 0])
+    mean = moments[0] / count
+    spread, along = np.linalg.eigh(moments[1:-1] / count - np.outer(mean, mean))
+    along = along * np.sign(along[np.abs(along).argmax(axis=0), np.arange(FEATURES)])
+    centres = np.stack([mean + (-1) ** k * np.sqrt(max(0.0, spread[-1 - k // 2])) * along[:, -1 - k // 2]
+                        for k in range(topics)])
+    for _ in range(steps):
+        before = centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+
+        def sums(p: np.ndarray) -> np.ndarray:
+            return np.eye(topics)[(p @ before.T).argmax(axis=1)].T @ p
 
-    chosen = docs.where(_draw(id_col, -1) < size / max(1, docs.count())).select(F.col(text_col).alias("text"))
-    rows = chosen.mapInPandas(profiles, "profile array<double>").collect()
-    return np.array(sorted(r["profile"] for r in rows)).reshape(-1, FEATURES)
+        found = _total(profiles, sums, (topics, FEATURES))
+        centres = np.where(found.any(axis=1, keepdims=True), found, before)
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
 def _draw(id_col: str, seed: int) -> Column:
@@ -177,7 +206,7 @@ def tempered(docs: DataFrame, column: str, power: float, most: int = 200, tokens
 
 def mixture(docs: DataFrame, work: Workspace, power: float = 0.7, share: float = 0.6) -> DataFrame:
     """``docs`` mixed to tempered shares of source, language and topic; adds topic, n_tokens and probability."""
-    labelled = work.table("labelled", label_topics(docs, learn_topics(sample_profiles(docs))))
+    labelled = work.table("labelled", label_topics(docs, learn_topics(work.table("profiles", word_profiles(docs)))))
     targets = {c: tempered(labelled, c, power) for c in ("source", "lang", "topic")}
     return mix_to_targets(labelled, targets, share)
 

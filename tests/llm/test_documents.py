@@ -149,6 +149,17 @@ def test_raking_meets_the_marginals():
     assert kept.sum() == pytest.approx(0.4 * tokens.sum())
 
 
+def test_topics_are_learned_from_all_documents(docs, prose):
+    texts = ODD + [f"{prose(k % 2, 40)} {prose(k, 5)}" for k in range(5_000)]
+    centres = mixing.learn_topics(mixing.word_profiles(docs(texts)), topics=2, steps=3)
+    profile, counts = mixing._word_profile(texts)
+    nearest = (profile @ centres.T).argmax(axis=1)
+    assert len(set(nearest[len(ODD)::2])) == len(set(nearest[len(ODD) + 1::2])) == 1 and nearest[-1] != nearest[-2]
+    for k in range(2):
+        total = profile[(nearest == k) & (counts > 0)].sum(axis=0)
+        assert np.allclose(centres[k], total / np.linalg.norm(total), atol=1e-9)
+
+
 def test_mixture_of_odd_rows_repeats_itself(docs, work, prose):
     table = docs(ODD + [prose(k, 30) for k in range(200)]).withColumn("topic", F.lit(7))
     first = mixing.mixture(table, work).toPandas()
