@@ -61,7 +61,7 @@ class _Archive:
         if size > length + 1:  # the content ends within a line
             self.rest = data[length:-1]
             self.at -= len(self.rest) + 1
-        return data[:length]
+        return data[:length] if size >= length else data[:-1]  # the archive's last line has no line feed
 
 
 def payload_digest(payload: bytes) -> str:
