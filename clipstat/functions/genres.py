@@ -44,15 +44,24 @@ CORRECTED_RULES: list[tuple[str, str]] = [
 OTHER = "other"
 
 
+def any_rule(rules: list[tuple[str, str]]) -> str:
+    """One pattern that matches where any of the rules does; what all alternatives start with is tried once."""
+    patterns = list(dict.fromkeys(pattern for _, pattern in rules))
+    at_word = [p.removeprefix(r"\b") for p in patterns if p.startswith(r"\b")]
+    others = [p for p in patterns if not p.startswith(r"\b")]
+    return "|".join(others + ([rf"\b(?:{'|'.join(at_word)})"] if at_word else []))
+
+
 def classify_genre(text_clean: Column | str, rules: list[tuple[str, str]] | None = None) -> Column:
     """Label of the first rule whose pattern occurs in the text, else 'other'.
 
     One CASE WHEN chain: evaluation stops at the first match, and the patterns
-    are literals, compiled once per task.
+    are literals, compiled once per task. A text without any term is searched
+    once, for all rules together.
     """
     t = F.col(text_clean) if isinstance(text_clean, str) else text_clean
     rules = GENRE_RULES if rules is None else rules
-    expr = None
+    expr = F.when(~t.rlike(any_rule(rules)), F.lit(OTHER)) if rules else None
     for label, pattern in rules:
         cond = t.rlike(pattern)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))

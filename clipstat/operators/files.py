@@ -18,7 +18,8 @@ def discover_json_files(array_files: DataFrame, items: DataFrame) -> DataFrame:
     return arrays.unionByName(lines).where(is_json_name(F.col("path")))
 
 
-def _path_reason(path) -> F.Column:
+def path_reason(path) -> F.Column:
+    """Why silver skips a file because of its path, or NULL."""
     year = year_from_path(path)
     return (F.when(~is_json_name(path), F.lit("not_json_name"))
             .when(year.isNull(), F.lit("no_year"))
@@ -29,7 +30,7 @@ def array_file_reason(path, content) -> F.Column:
     """Why an array file yields no items, or NULL when it yields some."""
     text = strip_bom(content)
     parsed = parse_array_content(content)
-    return F.coalesce(_path_reason(path),
+    return F.coalesce(path_reason(path),
                       F.when(text == "", F.lit("empty"))
                       .when(parsed.isNull(), F.lit("invalid_json"))
                       .when(F.size(parsed) == 0, F.lit("no_items")))
@@ -46,7 +47,7 @@ def bronze_file_rejects(array_files: DataFrame | None, items: DataFrame | None)
                                         array_file_reason(F.col("path"), F.col("content")).alias("reason")))
     if items is not None:
         parts.append(items.select(F.col("source_file").alias("path")).distinct().select(
-            "path", F.lit("lines").alias("layout"), _path_reason(F.col("path")).alias("reason")))
+            "path", F.lit("lines").alias("layout"), path_reason(F.col("path")).alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -56,7 +57,7 @@ def bronze_file_rejects(array_files: DataFrame | None, items: DataFrame | None)
 def quarantined_lines(items: DataFrame) -> DataFrame:
     """Bronze JSON Lines rows that silver skips, each with the reason its file is skipped."""
     return (items.select("source_file", "pos", "landed_at", "id",
-                         _path_reason(F.col("source_file")).alias("reason"))
+                         path_reason(F.col("source_file")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -65,7 +66,7 @@ def rejected_lines(line_files: DataFrame) -> DataFrame:
 
     All lines of a file with an unusable path are listed, well-formed or not.
     """
-    reason = F.coalesce(_path_reason(F.col("path")), F.col("problem"))
+    reason = F.coalesce(path_reason(F.col("path")), F.col("problem"))
     return split_line_files(line_files).select("path", "pos", reason.alias("reason"), "line").where("reason IS NOT NULL")
 
 
@@ -74,7 +75,7 @@ def rejected_rows_and_lines(items: DataFrame, line_files: DataFrame) -> DataFram
 
     Landed rows have no text left, so their ``line`` is null; copies of a row count once.
     """
-    rows = (items.select(F.col("source_file").alias("path"), "pos", _path_reason(F.col("source_file")).alias("reason"))
+    rows = (items.select(F.col("source_file").alias("path"), "pos", path_reason(F.col("source_file")).alias("reason"))
             .where("reason IS NOT NULL").distinct())
     return (rows.select(F.lit("bronze_items").alias("source"), "path", "pos", "reason",
                         F.lit(None).cast("string").alias("line"))

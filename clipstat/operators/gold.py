@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstat.functions.engagement import coverage_shares, engagement_rate
@@ -25,16 +25,22 @@ def with_genre(df: DataFrame, split_tags: bool = False, rules=None) -> DataFrame
 
 
 def _measures(count_name: str) -> list:
+    """The reports' aggregates; a total outside 64 bits is null."""
     return [
         F.count("video_id").alias(count_name),
-        F.sum("view_count").alias("total_views"),
+        F.try_sum("view_count").alias("total_views"),
         F.avg("view_count").alias("avg_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"),
+        F.try_sum("like_count").alias("total_likes"),
+        F.try_sum("comment_count").alias("total_comments"),
         F.avg("engagement_rate").alias("avg_engagement"),
     ]
 
 
+def _sum_of_totals(column: str | Column) -> Column:
+    """The sum of totals; null where one of them is null, or outside 64 bits."""
+    return F.when(F.count(column) == F.count("*"), F.try_sum(column))
+
+
 def kpis(engaged: DataFrame) -> DataFrame:
     """Per year: video count (non-null ids), sums, mean views and mean engagement."""
     return engaged.groupBy("year").agg(*_measures("total_videos")).select(*KPI_COLUMNS)
@@ -70,21 +76,38 @@ def music_trends(classified: DataFrame, dense: bool = False) -> DataFrame:
 
 
 def genre_measures(classified: DataFrame) -> DataFrame:
-    """``music_trends`` with the number of rows and the sum of the rates, from which ``kpis_of_genres`` is built."""
-    return classified.groupBy("year", "genre").agg(*_measures("videos"), F.count("*").alias("rows"),
-                                                   F.sum("engagement_rate").alias("rates"))
+    """``music_trends`` with what ``kpis_of_genres`` and ``views_of_top`` need beyond it."""
+    return classified.groupBy("year", "genre").agg(
+        *_measures("videos"), F.count("*").alias("rows"), F.sum("engagement_rate").alias("rates"),
+        F.sum(F.col("view_count").cast("double")).alias("views"), F.max("view_count").alias("most_views"))
 
 
 def kpis_of_genres(measures: DataFrame) -> DataFrame:
     """The ``kpis`` report from ``genre_measures``, without reading the videos again."""
     return (measures.groupBy("year").agg(
-        F.sum("videos").alias("total_videos"), F.sum("total_views").alias("total_views"),
-        F.sum("total_likes").alias("total_likes"), F.sum("total_comments").alias("total_comments"),
-        F.sum("rows").alias("rows"), F.sum("rates").alias("rates"))
-        .withColumn("avg_views", F.col("total_views") / F.col("rows"))
+        F.sum("videos").alias("total_videos"), _sum_of_totals("total_views").alias("total_views"),
+        _sum_of_totals("total_likes").alias("total_likes"), _sum_of_totals("total_comments").alias("total_comments"),
+        F.sum("rows").alias("rows"), F.sum("rates").alias("rates"), F.sum("views").alias("views"))
+        .withColumn("avg_views", F.col("views") / F.col("rows"))
         .withColumn("avg_engagement", F.col("rates") / F.col("rows")).select(*KPI_COLUMNS))
 
 
+def views_of_top(measures: DataFrame, n: int = 5) -> Column:
+    """A filter on silver rows that the ``n`` most-viewed videos of each year pass, and few others.
+
+    The best videos of n genres are n videos, so the n-th best video of the
+    year has at least as many views as the last of these. Parquet files whose
+    largest view count is below that are not read.
+    """
+    best = F.sort_array(F.collect_list("most_views"), asc=False)
+    floors = measures.groupBy("year").agg(F.get(best, F.lit(n - 1)).alias("floor")).collect()  # one row for each year
+    passes = F.lit(False)
+    for r in floors:
+        enough = F.lit(True) if r["floor"] is None else F.col("view_count") >= r["floor"]
+        passes = passes | ((F.col("year") == r["year"]) & enough)
+    return passes
+
+
 def top_genre_by_year(classified_or_trends: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` genres with the most views per year, ties by genre ascending.
 
@@ -93,7 +116,7 @@ def top_genre_by_year(classified_or_trends: DataFrame, n: int = 5) -> DataFrame:
     """
     df = classified_or_trends
     if "view_count" in df.columns:
-        df = df.groupBy("year", "genre").agg(F.sum("view_count").alias("total_views"))
+        df = df.groupBy("year", "genre").agg(F.try_sum("view_count").alias("total_views"))
     return top_n_per_group(df.select("year", "genre", "total_views"), ["year"],
                            [F.col("total_views").desc(), F.col("genre").asc()], n)
 
@@ -103,8 +126,8 @@ def genre_coverage(classified_or_trends: DataFrame) -> DataFrame:
     df = classified_or_trends
     measure = "view_count" if "view_count" in df.columns else "total_views"
     sums = df.groupBy("year").agg(
-        F.sum(measure).alias("total_views"),
-        F.sum(F.when(F.col("genre") == "other", F.col(measure)).otherwise(F.lit(0))).alias("other_views"))
+        _sum_of_totals(measure).alias("total_views"),
+        _sum_of_totals(F.when(F.col("genre") == "other", F.col(measure)).otherwise(F.lit(0))).alias("other_views"))
     other_share, classified_share = coverage_shares(F.col("other_views"), F.col("total_views"))
     return sums.select("year", "total_views", F.col("other_views").cast("long").alias("other_views"),
                        other_share.alias("other_views_share"),

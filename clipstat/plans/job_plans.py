@@ -7,6 +7,8 @@ only the rows of the partitions that its own run wrote.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,11 @@ def plan_root(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/clipstat/{name}"
 
 
+def input_root(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a plan whose runs build on earlier ones keeps its tables: apart for each input folder."""
+    return f"{plan_root(spark, name)}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def silver_job_lines(spark: SparkSession, folder: str) -> DataFrame:
     root = plan_root(spark, "silver_job_lines")
     return J.silver_job(spark, read_table(spark, folder, "bronze_items"), f"{root}/silver", f"{root}/rejects")
@@ -50,6 +57,19 @@ def silver_drop_removed_videos(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "detail_pages"), f"{root}/silver")
 
 
+def silver_job_large_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from JSON array files that are larger than a task's memory and landed in pieces."""
+    root = plan_root(spark, "silver_job_large_arrays")
+    return J.large_arrays_job(spark, read_table(spark, folder, "bronze_file_pieces"), f"{root}/silver", f"{root}/rejects",
+                              f"{root}/staging-{uuid.uuid4().hex}")
+
+
+def silver_sync_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver as the current versions of the bronze files give it; only years with changed files are rebuilt."""
+    return J.sync_versions_job(spark, read_table(spark, folder, "bronze_file_versions"),
+                               input_root(spark, "silver_sync_versions", folder))
+
+
 def silver_job_both_layouts(spark: SparkSession, folder: str) -> DataFrame:
     root = plan_root(spark, "silver_job_both_layouts")
     return J.silver_job(spark, read_table(spark, folder, "bronze_items"), f"{root}/silver", f"{root}/rejects",
@@ -105,7 +125,7 @@ def bronze_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_merge_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One current bronze folder per year from the latest producing run, plus the run manifest."""
-    root = plan_root(spark, "bronze_merge_runs")
+    root = input_root(spark, "bronze_merge_runs", folder)
     back = J.bronze_pages_job(spark, read_table(spark, folder, "search_pages"),
                               read_table(spark, folder, "detail_pages"), f"{root}/bronze", f"{root}/manifest")
     return back.select("run_id", "year", "pos", *B.ITEM_COLUMNS)
@@ -119,7 +139,7 @@ def bronze_ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elt_pages_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    root = plan_root(spark, "elt_pages_to_gold")
+    root = input_root(spark, "elt_pages_to_gold", folder)
     bronze = J.bronze_pages_job(spark, read_table(spark, folder, "search_pages"),
                                 read_table(spark, folder, "detail_pages"), f"{root}/bronze", f"{root}/manifest")
     return J.elt_job(spark, bronze, root)

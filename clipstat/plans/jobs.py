@@ -7,6 +7,7 @@ executor loss) start from storage instead of recomputing the whole chain.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipstat import schemas as S
+from clipstat.functions.paths import year_from_path
 from clipstat.operators import bronze as B
 from clipstat.operators import files as FL
 from clipstat.operators import gold as G
 from clipstat.operators import silver as SV
 from clipstat.operators.ranking import report_order
 from clipstat.sources.bronze import explode_array_files, explode_line_files
-from clipstat.sources.sinks import write_by_year, write_report, write_table
+from clipstat.sources.large_arrays import large_file_problems, parse_piece_items, piece_items
+from clipstat.sources.sinks import replace_years, write_by_year, write_report, write_table
+from clipstat.sources.tables import path_exists, remove_own_folder
 
 #: The gold reports and the columns that order their rows as written, after the year: largest first.
 GOLD_REPORTS = {
@@ -43,6 +47,13 @@ def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     return spark.read.schema(S.SILVER).parquet(silver_root).select(*S.SILVER_COLUMNS)
 
 
+def read_if_written(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """A table of this library, or an empty one if no run has written it yet."""
+    if path_exists(spark, root):
+        return spark.read.schema(schema).parquet(root)
+    return spark.createDataFrame([], schema)
+
+
 def silver_job(spark: SparkSession, items: DataFrame | None, silver_root: str, rejects_path: str | None = None,
                years: Iterable[int] | None = None, array_files: DataFrame | None = None) -> DataFrame:
     """Builds silver from bronze item rows (and optionally array files) and writes it.
@@ -81,27 +92,82 @@ def drop_removed_job(spark: SparkSession, silver: DataFrame, search_pages: DataF
                      silver_root: str) -> DataFrame:
     """Writes ``silver`` without the videos that the source has removed, and returns the written rows.
 
-    The table at ``silver_root`` is replaced as a whole, so a year that loses
-    all its rows is empty afterwards. ``silver`` must not be read from there.
+    The table at ``silver_root`` is replaced as a whole, whatever the session's
+    overwrite mode, so a year that loses all its rows is empty afterwards.
+    ``silver`` must not be read from there.
     """
     kept = silver.join(B.removed_videos(search_pages, detail_pages), "video_id", "left_anti").select(*S.SILVER_COLUMNS)
-    kept.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(silver_root)
+    (kept.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(silver_root))
     return read_silver(spark, silver_root)
 
 
+def large_arrays_job(spark: SparkSession, pieces: DataFrame, silver_root: str, rejects_path: str, staging: str) -> DataFrame:
+    """Builds silver from JSON array files that are too large for one task and landed in pieces.
+
+    ``pieces`` has (piece_id, path, piece_no, text). The parsed items are
+    written to the new folder ``staging`` first: whether a file counts is known
+    only when all its items have been read. Otherwise like ``silver_job``.
+    """
+    parse_piece_items(piece_items(pieces)).write.parquet(staging)
+    parsed = spark.read.parquet(staging)
+    problems = large_file_problems(pieces, parsed)
+    good = parsed.where("state = 'item'").join(problems.where("problem IS NULL"), "path", "left_semi")
+    written = silver_job(spark, SV.array_items(good), silver_root)
+    reason = F.coalesce(FL.path_reason(F.col("path")), F.col("problem"))
+    write_table(problems.select("path", reason.alias("reason")).where("reason IS NOT NULL"), rejects_path)
+    remove_own_folder(spark, staging)
+    return written
+
+
+def sync_versions_job(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+    """Keeps silver in step with JSON array files that are added, overwritten and deleted; returns all of silver.
+
+    ``versions`` has (version_id, path, written_at, content), one row for each
+    write, with a null content where the file was deleted. It may hold all
+    versions or only some new ones, in any order: ``<root>/files`` keeps each
+    path's latest version by (written_at, version_id). Only the years of files
+    with a newer version are read and rebuilt; ``<root>/rejects`` lists their
+    files that give no rows. The record of files is written last, so a run that
+    was interrupted is done again by the next one.
+    """
+    files, silver_root = f"{root}/files", f"{root}/silver"
+    version = F.struct("written_at", "version_id")
+    latest = versions.groupBy("path").agg(F.max(version).alias("version"))
+    known = read_if_written(spark, files, "path string, written_at timestamp, version_id long, content string, year int")
+    newer = (latest.join(known.select("path", version.alias("known")), "path", "left")
+             .where("known IS NULL OR version > known")
+             .select("path", "version.version_id", F.coalesce(year_from_path(F.col("path")), F.lit(0)).alias("year")))
+    years = [r["year"] for r in newer.select("year").distinct().collect()]  # at most one for each four-digit number
+    if years:
+        staging = f"{root}/staging-{uuid.uuid4().hex}"
+        changed = versions.select("version_id", "written_at", "content").join(newer, "version_id").dropDuplicates(["path"])
+        kept = known.where(F.col("year").isin(years)).join(newer, "path", "left_anti")
+        kept.unionByName(changed).write.parquet(staging)
+        current = spark.read.parquet(staging)
+        present = current.where("content IS NOT NULL")
+        silver = SV.to_silver(SV.usable_items(SV.array_items(explode_array_files(present))))
+        replace_years(silver, silver_root, years)
+        rejects = present.select("year", "path", FL.array_file_reason(F.col("path"), F.col("content")).alias("reason"))
+        replace_years(rejects.where("reason IS NOT NULL"), f"{root}/rejects", years)
+        replace_years(current, files, years)
+        remove_own_folder(spark, staging)
+    return read_if_written(spark, silver_root, S.SILVER).select(*S.SILVER_COLUMNS)
+
+
 def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> DataFrame:
     """Writes the five gold reports from silver rows, or a silver folder; returns music_trends as written.
 
-    Silver is scanned twice, each time only for the columns needed: for the
-    top-5 window (a WindowGroupLimit keeps at most five rows per task and
-    year before the shuffle) and for one (year, genre) aggregate, from which
-    the other four reports are derived. Every report replaces its folder.
+    Silver is read once, for a (year, genre) aggregate from which four reports
+    are derived. It also tells how many views a top video has at least, so for
+    the fifth report only the parts of files are read that hold such videos.
+    Every report replaces its folder.
     """
     engaged = G.with_engagement(read_silver(spark, silver) if isinstance(silver, str) else silver)
-    publish(G.top_videos(engaged), gold_root, "top_videos")
     measures = G.genre_measures(G.with_genre(engaged)).persist()  # one row for each year and genre
     publish(G.kpis_of_genres(measures), gold_root, "kpis")
     publish(measures.select(*S.TREND_COLUMNS), gold_root, "music_trends")
+    publish(G.top_videos(engaged.where(G.views_of_top(measures))), gold_root, "top_videos")
     measures.unpersist()
     trends = spark.read.parquet(f"{gold_root}/music_trends")
     publish(G.top_genre_by_year(trends), gold_root, "top_genre_by_year")
@@ -115,16 +181,26 @@ def read_gold(spark: SparkSession, gold_root: str, report: str) -> DataFrame:
 
 def bronze_pages_job(spark: SparkSession, search_pages: DataFrame, detail_pages: DataFrame,
                      bronze_root: str, manifest_path: str) -> DataFrame:
-    """Lands bronze items from the search and detail responses, one current run per year.
+    """Lands bronze items from the search and detail responses, one current run per year; returns all current rows.
 
-    Each year's folder is replaced only when a run produced rows for it; the
-    manifest records which run each year came from. Returns the written rows.
+    A year's folder is replaced only by a run that produced rows for it and
+    started no earlier than the run it holds (ties by run id). So runs may be
+    applied in any order, together or one by one. Every row carries its run and
+    the run's start; the manifest lists both for each year.
     """
-    rows = B.merge_runs(B.bronze_ingest_pages(search_pages, detail_pages), B.run_order(search_pages))
-    years = write_by_year(rows.select("year", "run_id", "pos", *B.ITEM_COLUMNS), bronze_root, fmt="json",
-                          compression="none")
-    written = read_bronze_written(spark, bronze_root).where(F.col("year").isin(years))
-    write_table(written.select("year", "run_id").distinct(), manifest_path)
+    runs = B.run_order(search_pages).select("run_id", F.unix_micros("started_at").alias("run_started"))
+    rows = B.merge_runs(B.bronze_ingest_pages(search_pages, detail_pages), B.run_order(search_pages)).join(runs, "run_id")
+    if path_exists(spark, bronze_root):
+        held = read_bronze_written(spark, bronze_root).groupBy("year").agg(F.max(F.struct("run_started", "run_id")).alias("r"))
+        current = spark.createDataFrame([(r["year"], *r["r"]) for r in held.collect()],  # one row for each year
+                                        "year int, held_started long, held_run long")
+        newer = F.struct("run_started", "run_id") >= F.struct("held_started", "held_run")
+        rows = rows.join(F.broadcast(current), "year", "left").where(F.col("held_run").isNull() | newer)
+    write_by_year(rows.select("year", "run_id", "run_started", "pos", *B.ITEM_COLUMNS), bronze_root, fmt="json",
+                  compression="none")
+    written = read_bronze_written(spark, bronze_root)
+    write_table(written.select("year", "run_id", F.timestamp_micros("run_started").alias("started_at")).distinct(),
+                manifest_path)
     return written
 
 
@@ -140,11 +216,12 @@ def bronze_catalog_job(spark: SparkSession, catalog: DataFrame, detail_pages: Da
 
 def read_bronze_written(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Bronze JSON Lines written by the ingest jobs, with source_file and the folder year."""
-    schema = T.StructType(list(S.BRONZE_RECORD.fields) + [T.StructField("run_id", T.LongType()),
-                                                           T.StructField("year", T.IntegerType())])
+    schema = T.StructType(list(S.BRONZE_RECORD.fields) + [
+        T.StructField("run_id", T.LongType()), T.StructField("run_started", T.LongType()),
+        T.StructField("year", T.IntegerType())])
     df = spark.read.schema(schema).json(bronze_root)
-    return df.select(F.col("_metadata.file_path").alias("source_file"), "run_id", "year", "pos", "id",
-                     "snippet", "statistics")
+    return df.select(F.col("_metadata.file_path").alias("source_file"), "run_id", "run_started", "year", "pos",
+                     "id", "snippet", "statistics")
 
 
 def silver_from_bronze_rows(bronze: DataFrame) -> DataFrame:

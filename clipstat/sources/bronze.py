@@ -15,48 +15,53 @@ BOM = "\ufeff"
 BARE_COUNT = (r'("(?:view|like|favorite|comment)Count"\s*:\s*)'
               r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
 
-#: A line of which nothing could be read; one field of another type leaves the others readable.
-UNREADABLE = "malformed IS NOT NULL AND id IS NULL AND snippet IS NULL AND statistics IS NULL"
+#: What Spark's JSON readers accept by default, but JSON doesn't allow.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_bronze_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
     """JSON Lines bronze files below ``root`` as item rows with their file path.
 
-    Every ``*.json`` file at any depth is read with the declared record schema;
-    missing or corrupt files are skipped, and so are lines that are not JSON
-    (see ``malformed_lines``). Lines without ``pos`` are numbered in file
+    Every ``*.json`` file at any depth is read; missing or corrupt files are
+    skipped, and so are lines that are not one JSON object (see
+    ``malformed_lines``). Lines without ``pos`` are numbered in file
     order, not always without gaps. ``source_file`` comes from the file
     metadata, so the path year can be derived exactly as for landed rows.
     Recursive listing turns off partition discovery, so with ``years`` only
     the ``year=YYYY`` folders of those years are listed and read.
     """
-    return _all_lines(spark, root, years).where(f"NOT ({UNREADABLE})").drop("malformed")
+    pos = F.get_json_object("line", "$.pos").try_cast("long")
+    return (_all_lines(spark, root, years).where("problem IS NULL")
+            .select("source_file", F.coalesce(pos, F.col("place")).alias("pos"), "landed_at", parse_item(F.col("line")).alias("item"))
+            .select("source_file", "pos", "landed_at", "item.id", "item.snippet", "item.statistics"))
 
 
 def malformed_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
-    """(source_file, pos, line): the lines of bronze JSON Lines files that are not JSON, for quarantine."""
-    return _all_lines(spark, root, years).where(UNREADABLE).select(
-        "source_file", "pos", F.col("malformed").alias("line"))
+    """(source_file, pos, line): the lines of bronze JSON Lines files that are not one JSON object, for quarantine."""
+    return _all_lines(spark, root, years).where("problem IS NOT NULL").select("source_file", F.col("place").alias("pos"), "line")
+
+
+def line_problem(line: Column) -> Column:
+    """Null for one JSON object, 'not_object' for another JSON value and 'invalid_json' for any other text."""
+    return (F.when(~is_json(line), F.lit("invalid_json"))
+            .when(~line.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
 
 
 def _all_lines(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """(source_file, place, landed_at, line, problem): all lines that aren't blank; ``place`` rises line by line."""
     paths = [root] if years is None else [f"{root.rstrip('/')}/year={int(y):04d}" for y in years]
-    df = (spark.read.schema(T.StructType([*S.BRONZE_RECORD.fields, T.StructField("malformed", T.StringType())]))
+    df = (spark.read.option("lineSep", "\n")
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json")
           .option("ignoreMissingFiles", "true")
           .option("ignoreCorruptFiles", "true")
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "malformed")
-          .json(paths))
+          .text(paths))
     # Parts of a file are told apart by where they start, in MiB; within a part, row ids rise line by line.
-    # Filters on the result stay above the row ids: the reader would skip a broken line before it finds it broken.
     start = F.shiftright(F.col("_metadata.file_block_start"), 20)
     place = F.call_function("shiftleft", start, F.lit(33)) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return df.select(F.col("_metadata.file_path").alias("source_file"),
-                     F.coalesce("pos", place).alias("pos"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     "id", "snippet", "statistics", "malformed")
+    lines = df.select(F.col("_metadata.file_path").alias("source_file"), place.alias("place"),
+                      F.col("_metadata.file_modification_time").alias("landed_at"), strip_bom(F.col("value")).alias("line"))
+    return lines.where(F.col("line").rlike(r"[^ \t\r\n]")).withColumn("problem", line_problem(F.col("line")))
 
 
 def strip_bom(text: Column) -> Column:
@@ -65,13 +70,15 @@ def strip_bom(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is one whole JSON value.
+    """Whether the text is one whole JSON value, and nothing else.
 
-    Spark's JSON functions ignore what follows the first value. As the first
-    of two elements of a list, a value with anything before or after it makes
-    the list invalid or of another length.
+    Spark's JSON functions ignore what follows the first value. As a list's
+    only element, and as the first of two, a single value gives lists of these
+    lengths; text that closes the list itself gives the same length twice.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    first = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
+    only = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((F.size(first) == 2) & (only == 1), F.lit(False))
 
 
 def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.DataType,
@@ -94,6 +101,12 @@ def parse_items_with_tags(text: Column, items_schema: T.DataType, raw_schema: T.
             item["snippet"].withField("tags", normalize_tags(item["snippet"]["tags"], r["snippet"]["tags"]))))))
 
 
+def parse_item(text: Column) -> Column:
+    """The video item in a text that is one JSON object; null for another value."""
+    return parse_items_with_tags(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(S.VIDEO_ITEM),
+                                 T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))[0]
+
+
 def parse_array_content(content: Column) -> Column:
     """ARRAY<video item> from a file's text; a lone object is one item.
 
@@ -101,7 +114,9 @@ def parse_array_content(content: Column) -> Column:
     after the JSON value, and for arrays that are not arrays of objects.
     """
     text = strip_bom(content)
-    return F.when(is_json(text), parse_items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS)))
+    items = parse_items_with_tags(text, T.ArrayType(S.VIDEO_ITEM), T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))
+    whole = F.filter(F.array(items), lambda found: F.forall(found, lambda item: item.isNotNull()))
+    return F.when(is_json(text), F.get(whole, F.lit(0)))
 
 
 def explode_array_files(files: DataFrame) -> DataFrame:
@@ -124,10 +139,8 @@ def split_line_files(files: DataFrame) -> DataFrame:
     'not_object' for another JSON value and 'invalid_json' for any other text.
     """
     lines = files.select("path", F.posexplode(F.split(strip_bom(F.col("content")), "\r?\n", -1)).alias("pos", "line"))
-    problem = (F.when(~is_json(F.col("line")), F.lit("invalid_json"))
-               .when(~F.col("line").rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
     return (lines.where(F.col("line").rlike(r"[^ \t\r\n]"))
-            .select("path", F.col("pos").cast("long").alias("pos"), "line", problem.alias("problem")))
+            .select("path", F.col("pos").cast("long").alias("pos"), "line", line_problem(F.col("line")).alias("problem")))
 
 
 def explode_line_files(files: DataFrame) -> DataFrame:
@@ -135,10 +148,8 @@ def explode_line_files(files: DataFrame) -> DataFrame:
 
     Lines that are not one JSON object give no row; see ``split_line_files``.
     """
-    item = parse_items_with_tags(F.concat(F.lit("["), F.col("line"), F.lit("]")), T.ArrayType(S.VIDEO_ITEM),
-                                 T.ArrayType(S.VIDEO_ITEM_RAW_TAGS))[0]
     return (split_line_files(files).where("problem IS NULL")
-            .select(F.col("path").alias("source_file"), "pos", item.alias("item"))
+            .select(F.col("path").alias("source_file"), "pos", parse_item(F.col("line")).alias("item"))
             .select("source_file", "pos", "item.id", "item.snippet", "item.statistics"))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from clipstat.sources.tables import path_exists
+
 
 def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: str = "snappy") -> list[int]:
     """Writes ``df`` partitioned by ``year``, replacing only the years it contains; returns these years.
@@ -20,12 +22,20 @@ def write_by_year(df: DataFrame, root: str, fmt: str = "parquet", compression: s
     return sorted(r["year"] for r in write_partitions(df, root, ["year"], fmt, compression))
 
 
+def replace_years(df: DataFrame, root: str, years: Iterable[int]) -> None:
+    """Replaces the partitions of ``years`` with their rows in ``df``; a year without rows is emptied."""
+    for year in set(years) - set(write_by_year(df.where(F.col("year").isin(list(years))), root)):
+        if path_exists(df.sparkSession, f"{root}/year={year}"):
+            df.drop("year").limit(0).write.mode("overwrite").parquet(f"{root}/year={year}")
+
+
 def write_partitions(df: DataFrame, root: str, keys: Sequence[str], fmt: str = "parquet",
                      compression: str = "snappy") -> list[Row]:
     """Like ``write_by_year`` for any partition columns; returns the partitions written, taken from the write itself."""
     seen = Observation()
-    (df.observe(seen, F.collect_set(F.struct(*keys)).alias("partitions"))
-     .hint("rebalance", *keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    # Rows are observed behind the shuffle: Spark drops what comes before one that turns out empty.
+    (df.hint("rebalance", *keys).sortWithinPartitions(*keys)
+     .observe(seen, F.collect_set(F.struct(*keys)).alias("partitions")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(*keys)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDING_TABLES = ("video_catalog", "search_pages", "detail_pages", "bronze_items", "bronze_files")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landing table stored as ``<folder>/<name>.parquet``."""
@@ -31,3 +29,14 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a staging folder that the same run created."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

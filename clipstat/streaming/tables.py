@@ -15,19 +15,7 @@ from pyspark.sql import functions as F
 
 from clipstat.operators.ranking import keep_first, keep_last
 from clipstat.sources.sinks import write_by_year
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder this job created in the same micro-batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+from clipstat.sources.tables import path_exists, remove_own_folder
 
 
 def merge_by_year(spark: SparkSession, updates: DataFrame, table_root: str, staging_root: str, batch_id: int,

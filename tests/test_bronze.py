@@ -3,9 +3,13 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from clipstat.operators import bronze as B
+from clipstat.operators import files as FL
+from clipstat.plans import jobs as J
+from clipstat.sources.bronze import explode_array_files, explode_line_files, malformed_lines, read_bronze_lines
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -82,10 +86,43 @@ def test_failed_pages(spark):
 
 def test_only_whole_json_bodies_count(spark):
     # Made-up bodies for the test: text after the JSON value, a list, and nothing at all.
-    bodies = ['{"items": []} junk', '{"items": []}] junk', '{"items": []},{"items": []}', "[]", "", ' {"items": []}\n']
+    bodies = ['{"items": []} junk', '{"items": []}] junk', '{"items": []},{"items": []}', "[]", "", ' {"items": []}\n',
+              '{"items": []},{"items": []}]', '{"items": []},{"items": []}] rest', "{'items': []}", '{"items": [], "a": "\t"}',
+              '{"items": [NaN]}']
     search = _search(spark, [(i, 1, 2015, i, 200, b, False) for i, b in enumerate(bodies)])
     reasons = {r.response_id: r.reason for r in B.failed_responses(search, None).collect()}
-    assert reasons == {0: "invalid_json", 1: "invalid_json", 2: "invalid_json", 3: "no_items", 4: "invalid_json"}
+    assert reasons == {i: "no_items" if i == 3 else "invalid_json" for i in range(len(bodies)) if i != 5}
+
+
+@pytest.mark.parametrize("text", ['{"id":"a"},{"id":"b"}]', '{"id":"a"},{"id":"b"}] rest', "{'id':'a'}", '{"id":"a\tb"}'])
+def test_files_and_lines_that_are_not_json_give_no_items(spark, scratch, text):
+    files = spark.createDataFrame([("b/year=2015/a.json", text)], "path string, content string")
+    assert explode_array_files(files).count() == explode_line_files(files).count() == 0
+    assert [r.reason for r in FL.bronze_file_rejects(files, None).collect()] == ["invalid_json"]
+    assert [(r.reason, r.line) for r in FL.rejected_lines(files).collect()] == [("invalid_json", text)]
+    with open(f"{scratch}/a.json", "w") as f:
+        f.write(text + '\n{"id":"good"}\n')
+    assert [r.id for r in read_bronze_lines(spark, scratch).collect()] == ["good"]
+    assert [r.line for r in malformed_lines(spark, scratch).collect()] == [text]
+
+
+def test_runs_are_merged_in_any_order(spark, scratch):
+    """Run 2 is the later one, but has nothing for 2016; run 3 failed."""
+    search = _search(spark, [(1, 1, 2015, 0, 200, ["a"], False), (2, 1, 2016, 0, 200, ["b"], False),
+                             (3, 2, 2015, 0, 200, ["c"], False), (4, 3, 2015, 0, 500, "", False)])
+    detail = _detail(spark, [(10, 1, 2015, 0, 200, [("a", "1")]), (11, 1, 2016, 0, 200, [("b", "1")]),
+                             (12, 2, 2015, 0, 200, [("c", "2")])])
+
+    def apply(name, *batches):
+        for runs in batches:
+            rows = J.bronze_pages_job(spark, search.where(F.col("run_id").isin(runs)), detail.where(F.col("run_id").isin(runs)),
+                                      f"{scratch}/{name}/bronze", f"{scratch}/{name}/manifest")
+        return (sorted((r.year, r.run_id, r.id, r.statistics.viewCount) for r in rows.collect()),
+                sorted((r.year, r.run_id, r.started_at) for r in spark.read.parquet(f"{scratch}/{name}/manifest").collect()))
+
+    once = apply("once", [1, 2, 3])
+    assert once[0] == [(2015, 2, "c", "2"), (2016, 1, "b", "1")]
+    assert apply("forth", [1], [2], [3]) == apply("back", [3], [2], [1]) == apply("again", [1, 2], [2], [1, 3]) == once
 
 
 def test_counts_keep_their_spelling(spark):

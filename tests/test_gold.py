@@ -2,10 +2,12 @@
 
 import math
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from clipstat import schemas as S
+from clipstat.functions import genres
 from clipstat.operators import gold as G
 from clipstat.plans import jobs as J
 
@@ -141,3 +143,40 @@ def test_end_to_end_from_array_files_on_disk(spark, scratch):
     assert kpis[2016][2] == math.inf
     rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
     assert [(r.reason, r.path.endswith("batch=c/data.json")) for r in rejects] == [("invalid_json", True)]
+
+
+def test_totals_outside_64_bits_are_null(spark, scratch):
+    most = 2**63 - 1
+    rows = [(2015, "a", "k-pop", "c", most, 1, 1, ""), (2015, "b", "rap", "c", most, 1, 1, ""),
+            (2016, "a", "rap", "c", most, 1, 1, ""), (2016, "b", "rap", "c", 1, 2, 1, "")]
+    silver = spark.createDataFrame(rows, S.SILVER)
+    assert {r.year: (r.total_views, r.total_likes) for r in G.kpis(G.with_engagement(silver)).collect()} == {
+        2015: (None, 2), 2016: (None, 3)}
+    trends = J.gold_job(spark, silver, scratch)
+    assert {(r.year, r.genre): r.total_views for r in trends.collect()} == {
+        (2015, "k_pop"): most, (2015, "hip_hop"): most, (2016, "hip_hop"): None}
+    kpis = J.read_gold(spark, scratch, "kpis")
+    assert {r.year: (r.total_views, r.total_likes, round(r.avg_views / 2**62, 6)) for r in kpis.collect()} == {
+        2015: (None, 2, 2.0), 2016: (None, 3, 1.0)}
+    assert {r.year: r.total_views for r in J.read_gold(spark, scratch, "genre_coverage").collect()} == {2015: None, 2016: None}
+
+
+def test_few_rows_can_hold_the_top_videos(spark):
+    """The bound comes from the genres' best videos; a year with fewer genres than places keeps all its rows."""
+    rows = [(2015, f"v{i}", ["k-pop", "rap", "salsa", "rock", "edm", "cumbia", "x"][i % 7], "c", (i * 37) % 101, 0, 0, "")
+            for i in range(100)] + [(2016, f"v{i}", "rap", "c", i, 0, 0, "") for i in range(9)]
+    silver = G.with_engagement(spark.createDataFrame(rows, S.SILVER))
+    likely = silver.where(G.views_of_top(G.genre_measures(G.with_genre(silver))))
+    ids = lambda df: sorted((r.year, r.video_id) for r in df.collect())
+    assert ids(G.top_videos(likely)) == ids(G.top_videos(silver))
+    assert likely.where("year = 2015").count() < 20 and likely.where("year = 2016").count() == 9
+    assert silver.where(G.views_of_top(G.genre_measures(G.with_genre(silver.limit(0))))).count() == 0
+
+
+def test_combined_search_changes_no_label(spark):
+    terms = ["k-pop", "kpop", "k popular", "reggaeto", "reggaeton", "trap", "trapped", "indie-pop", "pop", "pop song", "dj x",
+             "sleep", "meditation", "latino", "", "nothing here", "\u0430", "healing", "gospel choir"]
+    for rules in (genres.GENRE_RULES, genres.CORRECTED_RULES):
+        found = spark.createDataFrame([(t,) for t in terms], "t string").select("t", genres.classify_genre("t", rules).alias("g"))
+        for r in found.collect():
+            assert r.g == next((label for label, p in rules if re.search(p, r.t)), "other"), r.t
