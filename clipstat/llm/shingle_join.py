@@ -108,6 +108,16 @@ def sketch(shingles: np.ndarray, words: int, seed: int) -> np.ndarray:
     return np.packbits(np.bincount(at, minlength=64 * words).astype(np.uint8) & 1).view(np.uint64)
 
 
+def chunk_sums(shingles: np.ndarray, words: int, seed: int) -> np.ndarray:
+    """For each word of the ``sketch``, the sum of 32 further hash bits of the shingles that fall into it.
+
+    Unrelated sets may set the same few bits of a word by chance; the same sum as well is next to impossible.
+    """
+    h = mix(shingles + np.uint64(seed))
+    at = (h % np.uint64(64 * words)).astype(np.int64) // 64
+    return np.bincount(at, weights=(h >> np.uint64(32)).astype(float), minlength=words).astype(np.uint64)
+
+
 def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """What a set joins on: a hash of each band, repeat and chunk with the chunk's bits, or of each combination."""
     keys = [np.empty(0, np.uint64)]
@@ -120,7 +130,8 @@ def chunk_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         for r in range(repeats):
             bits = sketch(shingles, chunks, r + 1)
             place = np.arange(chunks, dtype=np.uint64) + np.uint64((band * 64 + r) << 32)
-            keys.append(mix(bits ^ mix(place))[np.bitwise_count(bits) >= LEAST_BITS])
+            sums = chunk_sums(shingles, chunks, r + 1)
+            keys.append(mix(bits ^ mix(place ^ mix(sums)))[np.bitwise_count(bits) >= LEAST_BITS])
     return np.concatenate(keys)
 
 
