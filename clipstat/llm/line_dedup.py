@@ -15,8 +15,8 @@ from clipstat.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
-#: A line with more than this share of all lines is frequent; there are at most 1 / FREQUENT of them.
-FREQUENT = 0.00002
+#: A line with more than this share of all lines, and this many occurrences, is frequent: at most 1 / FREQUENT lines are.
+FREQUENT, LEAST_FREQUENT = 0.00002, 1_000
 WORD = 64
 
 
@@ -45,7 +45,7 @@ def dropped_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text
                                               "doc", "pos"))
     # A line that many documents repeat would make one task's run very long. Partial counts find these few
     # lines and their first documents; their occurrences then stay where they are.
-    limit = hashed.count() * FREQUENT
+    limit = max(LEAST_FREQUENT, hashed.count() * FREQUENT)
     frequent = work.table("frequent", hashed.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
                           .where(F.col("n") > limit).drop("n"))
     often = hashed.join(F.broadcast(frequent), ["h1", "h2"]).select("doc", "pos", "first")
@@ -75,9 +75,10 @@ def drop_repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id"
     lines = lines_of(F.col(text_col))
     kept = F.filter(lines, lambda line, i: F.coalesce(F.getbit(
         F.col("_dropped")[F.floor(i / WORD).cast("int")], (i % WORD).cast("int")), F.lit(0)) == 0)
+    some = F.col("_dropped").isNotNull()
     return (joined.withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
-            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
+            .withColumn("_kept", F.when(some, kept))
+            .withColumn("n_dropped", F.when(some, F.col("n_lines") - F.size("_kept")).otherwise(0).cast("long"))
             .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col))
                         .otherwise(F.array_join("_kept", "\n")))
             .drop("_dropped_id", "_dropped", "_kept"))
