@@ -13,7 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clipstat.llm.columns import add_columns
 from clipstat.llm.storage import Workspace
 from clipstat.llm.words import slices, word_hashes
 from clipstat.sources.tables import read_table
@@ -100,18 +102,11 @@ def label_topics(docs: DataFrame, centres: np.ndarray, text_col: str = "text") -
 
     A text without words belongs to topic-0 and has no tokens.
     """
-    kept = docs.drop("topic", "n_tokens")
+    def label(texts: Sequence[str | None]) -> Sequence[Sequence]:
+        profile, counts = _word_profile(texts)
+        return [f"topic-{k}" for k in (profile @ centres.T).argmax(axis=1)], counts
 
-    def label(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch[text_col].tolist()
-            found = [_word_profile(texts[part]) for part in slices(texts)]
-            batch["topic"] = [f"topic-{k}" for profile, _ in found for k in (profile @ centres.T).argmax(axis=1)]
-            batch["n_tokens"] = np.concatenate([n for _, n in found]).astype("int64") if found else 0
-            yield batch
-
-    schema = kept.withColumn("topic", F.lit("")).withColumn("n_tokens", F.lit(0).cast("long")).schema
-    return kept.mapInPandas(label, schema)
+    return add_columns(docs, [text_col], {"topic": T.StringType(), "n_tokens": T.LongType()}, label)
 
 
 def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], share: float, steps: int = 200) -> np.ndarray:

@@ -14,13 +14,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clipstat.llm.columns import add_columns
 from clipstat.llm.words import slices, word_hashes
 from clipstat.sources.tables import read_table
 
 PASSAGE_WORDS = 64
 #: The model is fitted on about so many labelled documents, chosen by a hash of their ids.
 TRAINING_DOCS = 6_000
+#: ... and on this many passages of each at most, spread evenly over the text.
+TRAINING_PASSAGES = 100
 ACCEPT = 0.7
 
 #: Character classes by byte: each ASCII mark for itself, then a-z, A-Z, digits, white space, controls, non-ASCII.
@@ -162,7 +166,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS)
             for part in slices(texts := batch["text"].tolist()):
                 found, starts = passage_features(texts[part])
                 yield pd.DataFrame({"doc_id": batch["doc_id"][part], "quality": batch["quality"][part], "features": [
-                    found[a:b].ravel() for a, b in zip(starts, starts[1:])]})
+                    found[np.unique(np.linspace(a, b - 1, TRAINING_PASSAGES).astype(int))].ravel()
+                    for a, b in zip(starts, starts[1:])]})
 
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(features, "doc_id long, quality int, features array<float>").toPandas()
@@ -177,17 +182,9 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
 
     Only the text counts. A null text scores as an empty one.
     """
-    kept = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch[text_col].tolist()
-            scores = [shared.value.score(*passage_features(texts[part])) for part in slices(texts)]
-            batch["score"] = np.concatenate([*scores, np.empty(0)])
-            yield batch
-
-    return kept.mapInPandas(score, kept.withColumn("score", F.lit(0.0)).schema)
+    return add_columns(docs, [text_col], {"score": T.DoubleType()},
+                       lambda texts: [shared.value.score(*passage_features(texts))])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

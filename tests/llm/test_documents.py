@@ -15,7 +15,11 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json
 ODD = [None, "", " ", "\n\n", "one", "A" * 70_000, "x\x0b\x0cy\r\n", "é" * 12]
 
 
-def test_lines_equal_brute_force(docs, work, prose):
+@pytest.mark.parametrize("ansi, least", [("true", 1_000), ("false", 1_000), ("true", 0), ("false", 60)])
+def test_lines_equal_brute_force(spark, docs, work, prose, monkeypatch, ansi, least):
+    """With ``least`` 0 all lines count as frequent, with 1,000 none, with 60 some."""
+    monkeypatch.setattr(line_dedup, "LEAST_FREQUENT", least)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
     pick = random.Random(1)
     lines = [prose(k, 3) for k in range(30)] + ["short", "", " padded line here ", "PADDED line HERE\r"]
     texts = ODD + ["\n".join(pick.choices(lines, k=pick.randint(1, 90))) for _ in range(60)]
@@ -30,6 +34,31 @@ def test_lines_equal_brute_force(docs, work, prose):
         kept = [x for x in before if len(key(x)) < 10 or first[key(x)] == r.doc_id]
         assert (r.text or "").split("\n") == (kept or [""])
         assert (r.n_lines, r.n_dropped) == (len(before), len(before) - len(kept))
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_unrelated_texts_share_no_chunks():
+    random, seen, n = np.random.default_rng(2), {}, 0
+    for doc in range(12_000):
+        shingles = np.unique(random.integers(0, 2**63, 200, dtype=np.uint64))
+        keys = shingle_join.chunk_keys(shingles, 80)
+        n += len(keys)
+        for key in keys.tolist():
+            assert seen.setdefault(key, doc) == doc
+    assert n > 100_000
+
+
+def test_other_columns_come_back_unchanged(spark):
+    big = 1152921504606846977
+    df = spark.createDataFrame([(1, "some text here", big, 3), (2, None, None, 4), (3, "", -big, 5)],
+                               "doc_id long, text string, size long, score int")
+    model = quality.fit(*quality.passage_features(["a good text", "bad !!!"]), np.array([1.0, 0.0]), epochs=1)
+    scored = quality.score_quality(df, model)
+    labelled = mixing.label_topics(df, np.eye(2, mixing.FEATURES))
+    for found in (scored, labelled):
+        assert [r["size"] for r in found.orderBy("doc_id").collect()] == [big, None, -big]
+    assert scored.schema["score"].dataType.typeName() == "double"
+    assert [r["n_tokens"] for r in labelled.orderBy("doc_id").collect()] == [3, 0, 0]
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
