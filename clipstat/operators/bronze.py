@@ -42,13 +42,21 @@ def explode_search_pages(search_pages: DataFrame) -> DataFrame:
     Repeated landings are identical copies. They are dropped after parsing,
     so that no response body is sorted or shuffled.
     """
-    pages = search_pages.where(~page_failed(F.col("status"), F.col("body")))
-    items = F.from_json(F.col("body"), S.SEARCH_BODY)["items"]
-    return (pages.select("response_id", "run_id", "year", "page_no", F.posexplode(items).alias("pos", "hit"))
+    return explode_hits(search_pages.withColumn("hits", search_hits(F.col("status"), F.col("body")))).dropDuplicates(
+        ["response_id", "pos"])
+
+
+def search_hits(status: Column, body: Column) -> Column:
+    """The hits of a search response; null for one that failed."""
+    return F.when(~page_failed(status, body), F.from_json(body, S.SEARCH_BODY)["items"])
+
+
+def explode_hits(pages: DataFrame) -> DataFrame:
+    """One row for each of a page's ``hits``."""
+    return (pages.select("response_id", "run_id", "year", "page_no", F.posexplode("hits").alias("pos", "hit"))
             .select("response_id", "run_id", "year", "page_no", F.col("pos").cast("int").alias("pos"),
                     F.col("hit.id.kind").alias("hit_kind"), F.col("hit.id.videoId").alias("video_id"),
-                    F.col("hit.id.playlistId").alias("playlist_id"))
-            .dropDuplicates(["response_id", "pos"]))
+                    F.col("hit.id.playlistId").alias("playlist_id")))
 
 
 def explode_detail_pages(detail_pages: DataFrame, copies: bool = False) -> DataFrame:
@@ -74,9 +82,7 @@ def failed_responses(search_pages: DataFrame | None, detail_pages: DataFrame | N
     """
     def one(pages: DataFrame, source: str, seq: str) -> DataFrame:
         df = pages.withColumn("reason", failure_reason(F.col("status"), F.col("body")))
-        return df.where(F.col("reason").isNotNull()).select(
-            F.lit(source).alias("source"), "response_id", "run_id", "year",
-            F.col(seq).alias("seq"), "status", "reason").dropDuplicates(["response_id"])
+        return failure_rows(df, source, seq).dropDuplicates(["response_id"])
     parts = []
     if search_pages is not None:
         parts.append(one(search_pages, "search", "page_no"))
@@ -85,6 +91,12 @@ def failed_responses(search_pages: DataFrame | None, detail_pages: DataFrame | N
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def failure_rows(pages: DataFrame, source: str, seq: str) -> DataFrame:
+    """The quarantine rows of the pages that have a ``reason``."""
+    return pages.where(F.col("reason").isNotNull()).select(
+        F.lit(source).alias("source"), "response_id", "run_id", "year", F.col(seq).alias("seq"), "status", "reason")
+
+
 def duplicate_landings(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Responses landed more than once, with the number of copies."""
     def one(pages: DataFrame, source: str) -> DataFrame:

@@ -99,15 +99,18 @@ def search_hits_stream(spark: SparkSession, landing: str, root: str, files_per_b
     """Appends the hits of each newly landed search response; repeated landings are dropped.
 
     Deduplication by response_id is a stateful streaming operator, so a
-    copy that lands long after the first is still recognised. Failed pages
-    go to ``<root>/quarantine``.
+    copy that lands long after the first is still recognised. Responses are
+    parsed before it, so that no body is shuffled. Failed pages go to
+    ``<root>/quarantine``.
     """
-    stream = _stream(spark, landing, S.LANDED_SEARCH, files_per_batch).dropDuplicates(["response_id"])
+    pages = _stream(spark, landing, S.LANDED_SEARCH, files_per_batch)
+    stream = pages.select(*[c for c in pages.columns if c != "body"], B.search_hits(F.col("status"), F.col("body")).alias("hits"),
+                          B.failure_reason(F.col("status"), F.col("body")).alias("reason")).dropDuplicates(["response_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_batch(B.explode_search_pages(batch), f"{root}/hits", batch_id)
-        append_batch(B.failed_responses(batch, None), f"{root}/quarantine", batch_id)
+        append_batch(B.explode_hits(batch), f"{root}/hits", batch_id)
+        append_batch(B.failure_rows(batch, "search", "page_no"), f"{root}/quarantine", batch_id)
         batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint", available_now)
