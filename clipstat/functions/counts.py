@@ -11,11 +11,16 @@ _PLAIN_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def coerce_count(text: Column | str) -> Column:
-    """Count text -> BIGINT, truncated toward zero; anything else gives 0.
+    """Count text -> BIGINT, truncated toward zero; anything that isn't a number within 64 bits gives 0."""
+    return F.coalesce(parse_count(text), F.lit(0).cast("long"))
+
+
+def parse_count(text: Column | str) -> Column:
+    """Count text -> BIGINT, truncated toward zero; anything else gives NULL.
 
     Plain decimals keep full 64-bit precision by casting their integer part;
-    exponent forms go through DECIMAL. Non-numbers, NULL and values outside the
-    64-bit range give 0. ``try_cast`` keeps this independent of ANSI mode.
+    exponent forms go through DECIMAL. ``try_cast`` keeps this independent of
+    ANSI mode.
     """
     t = F.col(text) if isinstance(text, str) else text
     is_number = t.rlike(NUMBER_PATTERN)
@@ -25,8 +30,7 @@ def coerce_count(text: Column | str) -> Column:
     plain_value = int_part.try_cast("long")
     exact = t.try_cast("decimal(38,18)")
     exp_value = F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact))
-    value = F.when(is_plain, plain_value).when(is_number, exp_value.try_cast("long"))
-    return F.coalesce(value, F.lit(0).cast("long"))
+    return F.when(is_plain, plain_value).when(is_number, exp_value.try_cast("long"))
 
 
 def count_text_kind(text: Column | str) -> Column:

@@ -68,6 +68,23 @@ def classify_genre(text_clean: Column | str, rules: list[tuple[str, str]] | None
     return F.lit(OTHER) if expr is None else expr.otherwise(F.lit(OTHER))
 
 
+#: What the reports' rules miss: two whole words, and two terms that don't survive cleaning.
+REGGAETON, POP, RNB, CYRILLIC = r"\breggaeton\b", r"\bpop\b", r"(?i)(?<![\p{L}\p{N}])r&b(?![\p{L}\p{N}])", r"(?iu)[а-я]"
+
+
+def corrected_genre(text_clean: Column, text: Column) -> Column:
+    """``classify_genre`` with the known faults of its rules corrected.
+
+    'r&b' and Cyrillic letters are looked for in ``text``, as it was before cleaning.
+    """
+    more = {"reggaeton": text_clean.rlike(REGGAETON), "pop": text_clean.rlike(POP), "hip_hop": text.rlike(RNB),
+            "russian": text.rlike(CYRILLIC)}
+    found = F.when(F.lit(False), F.lit(OTHER))
+    for label, pattern in GENRE_RULES:
+        found = found.when(text_clean.rlike(pattern) | more.get(label, F.lit(False)), F.lit(label))
+    return found.otherwise(F.lit(OTHER))
+
+
 def genre_rule_index(text_clean: Column | str, rules: list[tuple[str, str]] | None = None) -> Column:
     """1-based number of the rule that labels the text, or NULL for 'other'."""
     t = F.col(text_clean) if isinstance(text_clean, str) else text_clean

@@ -20,11 +20,20 @@ def parse_published_at(text: Column | str) -> Column:
     return F.when(t.rlike(INSTANT_PATTERN), t.try_cast("timestamp"))
 
 
-def utc_year(ts: Column | str) -> Column:
-    """Calendar year of an instant in UTC, whatever the session time zone."""
+def utc_wall_time(ts: Column | str) -> Column:
+    """An instant's date and time in UTC, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
-    return F.year(utc_wall).cast("int")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+
+
+def utc_year(ts: Column | str) -> Column:
+    """Calendar year of an instant in UTC."""
+    return F.year(utc_wall_time(ts)).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC."""
+    return utc_wall_time(ts).cast("date")
 
 
 def utc_year_start(year: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstat.functions.engagement import coverage_shares, engagement_rate
-from clipstat.functions.genres import classify_genre
+from clipstat.functions.genres import classify_genre, corrected_genre
 from clipstat.functions.text import build_search_text, normalize_text
 from clipstat.operators.ranking import top_n_per_group
 from clipstat.schemas import COVERAGE_COLUMNS, KPI_COLUMNS, SILVER_COLUMNS, TREND_COLUMNS
@@ -134,6 +134,15 @@ def genre_coverage(classified_or_trends: DataFrame) -> DataFrame:
                        classified_share.alias("classified_views_share")).select(*COVERAGE_COLUMNS)
 
 
+def genre_correction_impact(silver: DataFrame) -> DataFrame:
+    """Videos and views by year, genre, and the genre that corrected rules would give."""
+    tags = F.when(F.col("snippet_tags") == "nan", "").otherwise(F.col("snippet_tags"))
+    text = build_search_text(F.col("title"), tags, split_tags=True)
+    both = with_genre(silver).withColumn("new_genre", corrected_genre(normalize_text(text), text))
+    return both.groupBy("year", F.col("genre").alias("old_genre"), "new_genre").agg(
+        F.count("video_id").alias("videos"), F.try_sum("view_count").alias("total_views"))
+
+
 def genre_growth(dense_trends: DataFrame) -> DataFrame:
     """Year-over-year change of each genre's views; previous year must be the calendar year before."""
     w = Window.partitionBy("genre").orderBy("year")

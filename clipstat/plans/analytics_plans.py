@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.operators import analytics as A
+from clipstat.operators import catalog as CT
 from clipstat.operators import gold as G
+from clipstat.operators import history as HS
 from clipstat.operators.silver import usable_items
 from clipstat.plans.bronze_plans import extract_video_ids, explode_search_pages, filter_catalog, \
     top_candidates_per_year
@@ -53,6 +55,26 @@ def view_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.view_quantiles_by_year(silver_lines(spark, folder, columns=("view_count",)))
 
 
+def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each year's totals were restated as its files landed."""
+    return HS.kpi_restatements(bronze_items(spark, folder))
+
+
+def search_chart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's ranking of the searched videos, with their earlier places."""
+    return HS.search_chart_history(read_table(spark, folder, "search_pages"))
+
+
+def channel_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each channel, whatever its name was at the time."""
+    return CT.channel_directory(bronze_items(spark, folder), read_table(spark, folder, "video_catalog"))
+
+
+def genre_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What corrected genre rules would change."""
+    return G.genre_correction_impact(silver_lines(spark, folder, columns=("title", "snippet_tags", "view_count")))
+
+
 def video_growth_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's views over its landings."""
     return A.video_growth_history(usable_items(bronze_items(spark, folder)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clipstat.operators import bronze as B
 from clipstat.operators import silver as SV
+from clipstat.operators.catalog import refresh_catalog
 from clipstat.plans import gold_plans as GP
 from clipstat.plans import jobs as J
 from clipstat.plans.silver_plans import silver_lines
@@ -138,6 +139,19 @@ def bronze_ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("year", back["pos"].cast("int").alias("rank"), *B.ITEM_COLUMNS)
 
 
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The video catalog with the latest lookup answers, from which the next ingest picks its candidates."""
+    path = f"{plan_root(spark, 'catalog_refresh')}/video_catalog"
+    J.write_table(refresh_catalog(read_table(spark, folder, "video_catalog"), read_table(spark, folder, "detail_pages")), path)
+    return spark.read.parquet(path)
+
+
+def bronze_restore_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that an empty or broken upload overwrote; their last good content is written back under their paths."""
+    return J.restore_files_job(spark, read_table(spark, folder, "bronze_file_versions"),
+                               plan_root(spark, "bronze_restore_versions"))
+
+
 def elt_pages_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     root = input_root(spark, "elt_pages_to_gold", folder)
     bronze = J.bronze_pages_job(spark, read_table(spark, folder, "search_pages"),

@@ -20,6 +20,7 @@ from clipstat.operators import bronze as B
 from clipstat.operators import files as FL
 from clipstat.operators import gold as G
 from clipstat.operators import silver as SV
+from clipstat.operators.history import lost_files
 from clipstat.operators.ranking import report_order
 from clipstat.sources.bronze import explode_array_files, explode_line_files
 from clipstat.sources.large_arrays import large_file_problems, parse_piece_items, piece_items
@@ -155,6 +156,19 @@ def sync_versions_job(spark: SparkSession, versions: DataFrame, root: str) -> Da
     return read_if_written(spark, silver_root, S.SILVER).select(*S.SILVER_COLUMNS)
 
 
+def restore_files_job(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+    """Lists files that lost their good content to ``<root>/lost`` and returns the list.
+
+    The good contents go to ``<root>/restored`` (path, version_id, content), to
+    be landed as the paths' new versions. Both folders are replaced.
+    """
+    write_table(lost_files(versions), f"{root}/lost")
+    lost = spark.read.parquet(f"{root}/lost")
+    good = lost.select(F.col("restored_version_id").alias("version_id"))
+    write_table(versions.join(good, "version_id", "left_semi").select("path", "version_id", "content"), f"{root}/restored")
+    return lost
+
+
 def gold_job(spark: SparkSession, silver: DataFrame | str, gold_root: str) -> DataFrame:
     """Writes the five gold reports from silver rows, or a silver folder; returns music_trends as written.
 
