@@ -60,6 +60,11 @@ def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return HS.kpi_restatements(bronze_items(spark, folder))
 
 
+def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in silver from day to day as bronze files were written, overwritten and deleted."""
+    return HS.silver_changes(read_table(spark, folder, "bronze_file_versions"))
+
+
 def search_chart_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's ranking of the searched videos, with their earlier places."""
     return HS.search_chart_history(read_table(spark, folder, "search_pages"))

@@ -130,3 +130,26 @@ def test_corrected_genres(spark, folder):
         F.sum("videos").alias("videos"), F.sum("total_views").alias("total_views"))
     trends = G.music_trends(G.with_genre(G.with_engagement(silver_from_lines(read_table(spark, folder, "bronze_items")))))
     assert set(map(tuple, table.collect())) == set(map(tuple, trends.select("year", "genre", "videos", "total_views").collect()))
+
+
+def test_changes_lead_from_day_to_day(spark, folder, scratch):
+    """Silver is brought up to date with the versions of each day, and its changes compared with the feed."""
+    odd = spark.createDataFrame([version(900, A, 1, "x"), version(901, A, 1, "x", "y"), version(902, A, 2, "x", "y"),
+                                 (903, A, version(903, A, 9)[2], None), version(904, C, 9, content='[{"snippet":{"title":"no id"}}]')],
+                                VERSIONS)
+    versions = read_table(spark, folder, "bronze_file_versions").select(*odd.columns).unionByName(odd)
+    changes, state = defaultdict(dict), {}
+    for r in HS.silver_changes(versions).collect():
+        changes[r.day][(r.year, r.video_id)] = (r.change, tuple(r)[4:])
+    days = sorted(r.d for r in versions.select(F.to_date("written_at").alias("d")).distinct().collect())
+    assert set(changes) <= set(days)
+    last = {days[0], days[1], days[len(days) // 2], days[-1]}
+    for day in days:
+        for key, (change, row) in changes[day].items():
+            assert (change == "insert") == (key not in state) and state.get(key) != row
+            state.pop(key, None)
+            if change != "delete":
+                state[key] = row
+        if day in last:
+            silver = J.sync_versions_job(spark, versions.where(F.to_date("written_at") <= F.lit(day)), scratch).collect()
+            assert state == {(r.year, r.video_id): tuple(r)[2:] for r in silver}
