@@ -12,7 +12,7 @@ from clipstat.operators import history as HS
 from clipstat.operators.silver import usable_items
 from clipstat.plans.bronze_plans import extract_video_ids, explode_search_pages, filter_catalog, \
     top_candidates_per_year
-from clipstat.plans.gold_plans import classified, music_trends_dense, video_engagement
+from clipstat.plans.gold_plans import classified, video_engagement
 from clipstat.plans.silver_plans import bronze_items, coerce_sql, silver_lines
 from clipstat.sources.tables import read_table
 
@@ -90,10 +90,6 @@ def genre_gap_words(spark: SparkSession, folder: str) -> DataFrame:
     return A.genre_gap_words(classified(spark, folder))
 
 
-def genre_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return G.genre_growth(music_trends_dense(spark, folder))
-
-
 def count_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return A.count_quality_report(usable_items(bronze_items(spark, folder)))
 

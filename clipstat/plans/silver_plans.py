@@ -10,7 +10,6 @@ from clipstat.functions.paths import is_dated, year_from_path
 from clipstat.functions.tags import join_tags
 from clipstat.functions.timestamps import parse_published_at, utc_year
 from clipstat.operators import silver as SV
-from clipstat.sources.bronze import explode_array_files
 from clipstat.sources.tables import read_table
 
 
@@ -23,19 +22,6 @@ def silver_lines(spark: SparkSession, folder: str, wide: bool = False, columns=N
     return SV.silver_from_lines(bronze_items(spark, folder), wide=wide, columns=columns)
 
 
-def silver_array(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows built from the array-layout bronze files."""
-    items = SV.array_items(explode_array_files(read_table(spark, folder, "bronze_files")))
-    return SV.to_silver(SV.usable_items(items))
-
-
-def silver_both_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows from both layouts, deduplicated across them per (year, video_id)."""
-    lines = bronze_items(spark, folder).select("source_file", "pos", "id", "snippet", "statistics")
-    arrays = SV.array_items(explode_array_files(read_table(spark, folder, "bronze_files")))
-    return SV.to_silver(SV.usable_items(lines.unionByName(arrays)))
-
-
 def silver_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows that also keep publication time, channel id and description."""
     return silver_lines(spark, folder, wide=True)
