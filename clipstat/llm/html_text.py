@@ -31,11 +31,12 @@ HIDDEN = ("script", "style", "template", "noscript", "iframe", "svg", "textarea"
 #: An open element of these tags ends where another one of the same row starts.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
+#: What a tag holds. A "<" outside quotes starts another tag, so unclosed tags are not searched to the page's end.
+_inside = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 #: An svg tag may close itself; one that is never closed hides nothing but itself.
-_svg = r"""<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?:(?<=/)>|>(?:.*?</svg\s*>)?)"""
-_token = re.compile(r"<!--.*?(?:-->|\Z)|%s|<(%s)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
-                    % (_svg, "|".join(HIDDEN)), re.S | re.I)
+_svg = rf"<svg(?=[\s/>]){_inside}(?:(?<=/)>|>(?:.*?</svg\s*>)?)"
+_token = re.compile(rf"<!--.*?(?:-->|\Z)|{_svg}|<({'|'.join(HIDDEN)})(?=[\s/>]){_inside}>.*?(?:</\1\s*>|\Z)|"
+                    rf"<(/?)([a-zA-Z][^\s/<>]*)({_inside})>|<[!?][^<>]*>", re.S | re.I)
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _word = re.compile("[a-z]+")
 

@@ -1,5 +1,7 @@
 """Vector groups and search against brute force; main text of made-up pages."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -87,3 +89,11 @@ def test_unseen_layouts():
         wrong += sum(g != (b.text in main) for b, g in zip(blocks, model.decode(blocks)))
         total += len(blocks)
     assert wrong < 0.01 * total
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a "', "<script ", "<svg ", "<!", "<p class=x "])
+def test_unclosed_tags_take_linear_time(broken):
+    """Made-up pages; searching to the end from every tag would take many minutes."""
+    began = time.process_time()
+    blocks = html_text.leaf_blocks("<p>before</p>" + broken * 60_000)
+    assert blocks[0].text == "before" and time.process_time() - began < 20
