@@ -109,100 +109,101 @@ def label_topics(docs: DataFrame, centres: np.ndarray, text_col: str = "text") -
     return add_columns(docs, [text_col], {"topic": T.StringType(), "n_tokens": T.LongType()}, label)
 
 
-def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], share: float, steps: int = 200) -> np.ndarray:
-    """The probability of keeping each cell's tokens so that every marginal meets its target.
+def _amounts(cells: DataFrame, column: str, target: DataFrame, keep: float, work: Workspace) -> DataFrame:
+    """(``column``, wanted): the tokens to keep of each value, in proportion to its share in ``target``.
 
-    ``tokens`` has one axis for each marginal; ``targets`` are shares of what
-    is kept, and ``share`` is that part of all tokens. Probabilities stay
-    within 0 and 1: a marginal that lacks tokens is kept whole, and the
-    others share out the rest in proportion.
+    A value that holds less is kept whole, and the others share out the rest.
     """
-    keep = tokens.sum() * share
-    weight = np.ones(tokens.shape)
-
-    def factor(weights: np.ndarray, of: np.ndarray, wanted: float) -> float:
-        """Solves sum(min(1, f * weights) * of) = wanted for f; infinite if all of it is not enough."""
-        weights, of = weights.ravel()[of.ravel() > 0], of.ravel()[of.ravel() > 0]
-        order = np.argsort(-weights)
-        weights, of = weights[order], of[order]
-        full = np.concatenate(([0], np.cumsum(of)))[:-1]
-        rest = np.cumsum((weights * of)[::-1])[::-1]
-        for w, a, b in zip(weights, full, rest):
-            if b > 0 and (wanted - a) / b * w <= 1:
-                return max(0.0, (wanted - a) / b)
-        return np.inf
-
-    for _ in range(steps):
-        before = np.minimum(weight, 1)
-        for axis, target in enumerate(targets):
-            rows, amounts = np.moveaxis(weight, axis, 0), np.moveaxis(tokens, axis, 0)
-            held = amounts.reshape(len(target), -1).sum(axis=1)
-            wanted = _within(np.asarray(target, float) * keep, held)
-            for k in range(len(target)):
-                if held[k]:
-                    f = factor(rows[k], amounts[k], wanted[k]) if wanted[k] > 0 else 0.0
-                    rows[k] = np.minimum(rows[k] * f, 1) if np.isfinite(f) else 1
-        if np.abs(np.minimum(weight, 1) - before).max() < 1e-9:
-            break
-    return np.minimum(weight, 1)
-
-
-def _within(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """``wanted`` cut to what is held, the excess shared out among the others in proportion."""
-    total, out = min(wanted.sum(), held.sum()), np.minimum(wanted, held)
-    for _ in range(len(wanted)):
-        open_ = (out < held) & (wanted > 0)
-        if total - out.sum() <= 1e-9 * total or not open_.any():
+    sums = work.table(f"held-{column}", cells.groupBy(column).agg(F.sum("tokens").alias("held"))
+                      .join(target.select(F.col("value").alias(column), "share"), column))
+    scale = 0.0
+    while True:
+        whole = F.col("held") <= F.lit(scale) * F.col("share")
+        held, open_ = sums.agg(F.sum(F.when(whole, F.col("held"))), F.sum(F.when(~whole, F.col("share")))).first()
+        larger = (keep - (held or 0)) / open_ if open_ else scale
+        if larger <= scale * (1 + 1e-12):
+            return sums.select(column, F.least(F.col("held").cast("double"), F.lit(scale) * F.col("share")).alias("wanted"))
+        scale = larger
+
+
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float, work: Workspace, steps: int = 40,
+         tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` with the probability of keeping their tokens so that every marginal meets its target.
+
+    ``cells`` has one row for each combination of values, with its ``tokens``;
+    ``targets`` holds, for each column, a table (value, share) with shares
+    above 0, and ``keep`` is the number of tokens wanted. Cells with a value
+    that has no target are left out. Each step scales the weights to one
+    marginal after the other; a weight above 1 keeps its cell whole. It ends
+    when no probability moves by more than ``tolerance``, or after ``steps``
+    if the targets contradict each other.
+    """
+    kept = F.least("weight", F.lit(1.0))
+    current = cells
+    for column, target in targets.items():
+        wanted = _amounts(cells, column, target, keep, work)
+        current = current.join(wanted.withColumnRenamed("wanted", f"wanted {column}"), column)
+    current = work.table("weights-0", current.withColumn("weight", F.lit(1.0)).withColumn("before", kept))
+    for step in range(1, steps + 1):
+        scaled = current.withColumn("before", kept)
+        for column in targets:
+            # The sum is 0 if nothing of a value is left to scale.
+            factor = F.max(f"wanted {column}") / F.nullif(F.sum(F.col("tokens") * kept), F.lit(0.0))
+            scaled = (scaled.join(scaled.groupBy(column).agg(factor.alias("factor")), column)
+                      .withColumn("weight", F.least(F.col("weight") * F.coalesce("factor", F.lit(1.0)), F.lit(1e9)))
+                      .drop("factor"))
+        current = work.table(f"weights-{step}", scaled)
+        work.drop(f"weights-{step - 1}")
+        if (current.agg(F.max(F.abs(kept - F.col("before")))).first()[0] or 0) <= tolerance:
             break
-        out[open_] += (total - out.sum()) * wanted[open_] / wanted[open_].sum()
-        out = np.minimum(out, held)
-    return out
+    return current.select(*cells.columns, F.round(kept, 9).alias("probability"))
 
 
-def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: float, id_col: str = "doc_id",
-                   tokens_col: str = "n_tokens", seed: int = 0) -> DataFrame:
+def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | DataFrame], share: float,
+                   id_col: str = "doc_id", tokens_col: str = "n_tokens", seed: int = 0) -> DataFrame:
     """A sample of ``docs`` with about ``share`` of its tokens, mixed to ``targets``; adds ``probability``.
 
     ``targets`` gives, for some columns, the wanted share of tokens of each
-    value. Nulls and values without a target share that of ``OTHER``, or are
-    left out if there is none. The same ids are kept on every run.
+    value, as a mapping or as a table (value, share) of any size. Nulls and
+    values without a target share that of ``OTHER``, or are left out if there
+    is none. The same ids are kept on every run.
     """
-    known = [F.when(F.col(c).isin([v for v in t if v != OTHER]), F.col(c)).otherwise(F.lit(OTHER)).alias(f"_{i}")
-             for i, (c, t) in enumerate(targets.items())]
-    values = [[*(v for v in t if v != OTHER), OTHER] for t in targets.values()]
-    names = [f"_{i}" for i in range(len(values))]
-    tokens = np.zeros([len(v) for v in values])
-    # At most one row for each combination of the values that ``targets`` names.
-    for r in docs.select(*known, tokens_col).groupBy(*names).agg(F.sum(tokens_col).alias("n")).collect():
-        tokens[tuple(v.index(r[n]) for v, n in zip(values, names))] = r["n"] or 0
-    wanted = [np.array([t.get(x, 0.0) for x in v]) for v, t in zip(values, targets.values())]
-    kept = rake(tokens, [w / w.sum() for w in wanted], share)
-    cells = [(*(v[i] for v, i in zip(values, at)), float(p)) for at, p in np.ndenumerate(kept)]
-    table = docs.sparkSession.createDataFrame(cells, ", ".join(f"{n} string" for n in names) + ", probability double")
+    spark = docs.sparkSession
+    work = Workspace(spark, "raking")
+    names = [f"_{i}" for i in range(len(targets))]
+    values = [F.coalesce(F.col(c).cast("string"), F.lit(OTHER)).alias(n) for c, n in zip(targets, names)]
+    tables = [(t if isinstance(t, DataFrame) else spark.createDataFrame(list(t.items()), "value string, share double"))
+              .where("share > 0") for t in targets.values()]
+    found = docs.select(*values, tokens_col).groupBy(*names).agg(F.coalesce(F.sum(tokens_col), F.lit(0)).alias("tokens"))
+    # Each value acts under its own name if it has a target, else under OTHER.
+    for name, table in zip(names, tables):
+        found = (found.join(table.select(F.col("value").alias(name), F.col("value").alias(f"as{name}")), name, "left")
+                 .withColumn(f"as{name}", F.coalesce(f"as{name}", F.lit(OTHER))))
+    found = work.table("found", found)
+    acting = [f"as{n}" for n in names]
+    keep = share * float(found.agg(F.sum("tokens")).first()[0] or 0)
+    cells = work.table("cells", found.groupBy(*acting).agg(F.sum("tokens").alias("tokens")))
+    raked = rake(cells, dict(zip(acting, tables)), keep, work)
+    chances = work.table("chances", found.join(raked.drop("tokens"), acting).select(*names, "probability"))
     columns = [c for c in docs.columns if c != "probability"]
-    return (docs.select(*columns, *known).join(F.broadcast(table), names).where(_draw(id_col, seed) < F.col("probability"))
+    return (docs.select(*columns, *values).join(chances, names).where(_draw(id_col, seed) < F.col("probability"))
             .select(*columns, "probability"))
 
 
-def tempered(docs: DataFrame, column: str, power: float, most: int = 200, tokens_col: str = "n_tokens"
-             ) -> dict[str, float]:
-    """Target shares that follow the column's token shares to ``power``: below 1, large values give way to small.
+def tempered(docs: DataFrame, column: str, power: float, tokens_col: str = "n_tokens") -> DataFrame:
+    """(value, share): each value's tokens to ``power``; below 1, large values give way to small.
 
-    The ``most`` largest values get a target each, all others one together.
+    Nulls count as ``OTHER``; values without tokens have no share.
     """
-    value = F.coalesce(F.col(column), F.lit(OTHER)).alias("value")
+    value = F.coalesce(F.col(column).cast("string"), F.lit(OTHER)).alias("value")
     sums = docs.groupBy(value).agg(F.sum(tokens_col).alias("n")).where("n > 0")
-    top = {r["value"]: float(r["n"]) for r in sums.orderBy(F.desc("n"), "value").limit(most).collect()}
-    rest = (sums.agg(F.sum("n")).first()[0] or 0) - sum(top.values())
-    top[OTHER] = top.get(OTHER, 0.0) + rest
-    scaled = {v: n ** power for v, n in top.items() if n > 0} or {OTHER: 1.0}
-    return {v: n / sum(scaled.values()) for v, n in scaled.items()}
+    return sums.select("value", F.pow("n", F.lit(power)).alias("share"))
 
 
 def mixture(docs: DataFrame, work: Workspace, power: float = 0.7, share: float = 0.6) -> DataFrame:
     """``docs`` mixed to tempered shares of source, language and topic; adds topic, n_tokens and probability."""
     labelled = work.table("labelled", label_topics(docs, learn_topics(work.table("profiles", word_profiles(docs)))))
-    targets = {c: tempered(labelled, c, power) for c in ("source", "lang", "topic")}
+    targets = {c: work.table(f"target-{c}", tempered(labelled, c, power)) for c in ("source", "lang", "topic")}
     return mix_to_targets(labelled, targets, share)
 
 

@@ -168,16 +168,34 @@ def test_every_template_names_its_own_licence(docs):
     assert {"AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC-BY-ND-4.0"} <= set(found.values())
 
 
-def test_raking_meets_the_marginals():
+def test_raking_meets_the_marginals(spark, work):
     tokens = np.random.default_rng(3).integers(50, 1000, (4, 3, 2)).astype(float)
     targets = [np.array([.3, .3, .2, .2]), np.array([.4, .3, .3]), np.array([.5, .5])]
-    kept = tokens * mixing.rake(tokens, targets, 0.4)
+    cells = spark.createDataFrame([(*map(str, at), float(n)) for at, n in np.ndenumerate(tokens)],
+                                  "a string, b string, c string, tokens double")
+    tables = {c: spark.createDataFrame([(str(k), float(x)) for k, x in enumerate(t)], "value string, share double")
+              for c, t in zip("abc", targets)}
+    kept = np.zeros(tokens.shape)
+    for r in mixing.rake(cells, tables, 0.4 * tokens.sum(), work, tolerance=1e-8).collect():
+        kept[int(r.a), int(r.b), int(r.c)] = r.tokens * r.probability
     for axis, target in enumerate(targets):
         shares = np.moveaxis(kept, axis, 0).reshape(len(target), -1).sum(axis=1) / kept.sum()
         assert np.allclose(shares, target, atol=1e-6)
     assert kept.sum() == pytest.approx(0.4 * tokens.sum())
 
 
+def test_every_source_has_a_target_of_its_own(spark):
+    """A thousand equal sources are kept alike; beside a large one, small ones are kept whole."""
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('s', id % 1000) source", "'en' lang", "10L n_tokens")
+    kept = mixing.mix_to_targets(docs, {c: mixing.tempered(docs, c, 0.7) for c in ("source", "lang")}, 0.6)
+    chances = {r.source: r.probability for r in kept.select("source", "probability").distinct().collect()}
+    assert len(chances) == 1_000 and np.allclose(list(chances.values()), 0.6, atol=1e-6)
+    large = docs.withColumn("source", F.expr("if(doc_id < 15000, 'large', source)"))
+    kept = mixing.mix_to_targets(large, {"source": mixing.tempered(large, "source", 0.7)}, 0.6)
+    chances = {r.source: r.probability for r in kept.select("source", "probability").distinct().collect()}
+    assert len(chances) == 1_001 and chances.pop("large") == pytest.approx(7 / 15) and set(chances.values()) == {1.0}
+
+
 def test_topics_are_learned_from_all_documents(docs, prose):
     texts = ODD + [f"{prose(k % 2, 40)} {prose(k, 5)}" for k in range(5_000)]
     centres = mixing.learn_topics(mixing.word_profiles(docs(texts)), topics=2, steps=3)
