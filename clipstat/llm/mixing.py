@@ -133,30 +133,35 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float, work:
     ``cells`` has one row for each combination of values, with its ``tokens``;
     ``targets`` holds, for each column, a table (value, share) with shares
     above 0, and ``keep`` is the number of tokens wanted. Cells with a value
-    that has no target are left out. Each step scales the weights to one
-    marginal after the other; a weight above 1 keeps its cell whole. It ends
-    when no probability moves by more than ``tolerance``, or after ``steps``
-    if the targets contradict each other.
+    that has no target are left out. Each step scales the probabilities to one
+    marginal after the other. It ends when a step moves no more than
+    ``tolerance`` of the tokens wanted, or after ``steps``. If targets
+    contradict each other, the last marginals are met best.
     """
-    kept = F.least("weight", F.lit(1.0))
+    kept, whole = F.col("tokens") * F.col("weight"), F.col("weight") >= 1
     current = cells
     for column, target in targets.items():
         wanted = _amounts(cells, column, target, keep, work)
         current = current.join(wanted.withColumnRenamed("wanted", f"wanted {column}"), column)
-    current = work.table("weights-0", current.withColumn("weight", F.lit(1.0)).withColumn("before", kept))
+    current = work.table("weights-0", current.withColumn("weight", F.lit(1.0)).withColumn("before", F.lit(1.0)))
     for step in range(1, steps + 1):
-        scaled = current.withColumn("before", kept)
+        scaled = current.withColumn("before", F.col("weight"))
         for column in targets:
-            # The sum is 0 if nothing of a value is left to scale.
-            factor = F.max(f"wanted {column}") / F.nullif(F.sum(F.col("tokens") * kept), F.lit(0.0))
-            scaled = (scaled.join(scaled.groupBy(column).agg(factor.alias("factor")), column)
-                      .withColumn("weight", F.least(F.col("weight") * F.coalesce("factor", F.lit(1.0)), F.lit(1e9)))
-                      .drop("factor"))
+            # Cells kept whole can't grow, so the others make up for what is lacking.
+            sums = scaled.groupBy(column).agg(
+                F.max(f"wanted {column}").alias("wanted"), F.sum(kept).alias("kept"),
+                F.sum(F.when(whole, kept).otherwise(0.0)).alias("whole"))
+            factor = (F.when(F.col("wanted") < F.col("kept"), F.col("wanted") / F.col("kept"))
+                      .when(F.col("kept") > F.col("whole"),
+                            (F.col("wanted") - F.col("whole")) / (F.col("kept") - F.col("whole"))).otherwise(1.0))
+            scaled = (scaled.join(sums.select(column, factor.alias("factor")), column)
+                      .withColumn("weight", F.least(F.col("weight") * F.col("factor"), F.lit(1.0))).drop("factor"))
         current = work.table(f"weights-{step}", scaled)
         work.drop(f"weights-{step - 1}")
-        if (current.agg(F.max(F.abs(kept - F.col("before")))).first()[0] or 0) <= tolerance:
+        moved = current.agg(F.sum(F.col("tokens") * F.abs(F.col("weight") - F.col("before")))).first()[0]
+        if (moved or 0) <= tolerance * keep:
             break
-    return current.select(*cells.columns, F.round(kept, 9).alias("probability"))
+    return current.select(*cells.columns, F.round("weight", 9).alias("probability"))
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | DataFrame], share: float,
