@@ -4,6 +4,10 @@ Each job reads its landing folder with a declared schema, processes what is
 available (``availableNow``) or runs continuously, and keeps its progress in
 a checkpoint folder, so a restart resumes where the last committed
 micro-batch ended. Sinks are written so that replaying a batch is harmless.
+
+A micro-batch takes all files that have landed since the last one: its fixed
+cost, and the rewriting of the buckets it touches, are then paid once for an
+arrival and not once for each file. ``files_per_batch`` sets a bound.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ SILVER_PAYLOAD = [c for c in SILVER_COLUMNS if c not in ("year", "video_id")]
 ITEM_STRUCTS = ["snippet", "statistics"]
 
 
-def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool):
@@ -52,7 +58,7 @@ def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: i
         write_by_year(G.music_trends(G.with_genre(engaged)), f"{root}/music_trends")
 
 
-def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1,
+def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
                         available_now: bool = True, reports: bool = True):
     """Upserts bronze JSON Lines rows into silver by (year, video_id) as they land.
 

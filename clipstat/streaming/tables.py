@@ -25,7 +25,7 @@ BUCKETS = 8
 
 def merge_by_year(spark: SparkSession, updates: DataFrame, table_root: str, staging_root: str, batch_id: int,
                   keys: Sequence[str], order: Sequence[str], payload: Sequence[str], keep: str = "first",
-                  buckets: int = BUCKETS) -> None:
+                  buckets: int = BUCKETS) -> list[int]:
     """Merges ``updates`` into the table at ``table_root``, partitioned by ``year`` and ``bucket``.
 
     For each key the row with the smallest (``keep='first'``) or largest
@@ -35,18 +35,22 @@ def merge_by_year(spark: SparkSession, updates: DataFrame, table_root: str, stag
     for the batch, so the table is never overwritten while it is being read.
     If a crash interrupts the replacement, the complete staging folder may hold
     the only copy of older rows: the replayed batch then finishes from it.
+    Columns that stored files lack are null. Returns the years of ``updates``.
     """
     bucket = F.pmod(F.hash(*[c for c in keys if c != "year"]), F.lit(buckets)).alias("bucket")
     updates = updates.select("year", *[c for c in keys if c != "year"], *order, *payload).persist()
     staging = f"{staging_root}/batch={batch_id}"
-    if updates.isEmpty():
+    touched = updates.select("year", bucket).distinct().collect()  # at most ``buckets`` rows for each year
+    if not touched:
         updates.unpersist()
-        return
+        return []
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         rows = updates
         if path_exists(spark, table_root):
-            touched = F.broadcast(updates.select("year", bucket).distinct())  # at most ``buckets`` rows for each year
-            current = spark.read.parquet(table_root).join(touched, ["year", "bucket"], "left_semi").select(*updates.columns)
+            # Only partition columns are compared, so the other buckets' files are not read.
+            place = F.coalesce(F.col("year"), F.lit(0)) * buckets + F.col("bucket")
+            current = (spark.read.schema(updates.withColumn("bucket", bucket).schema).parquet(table_root)
+                       .where(place.isin([(r["year"] or 0) * buckets + r["bucket"] for r in touched])).select(*updates.columns))
             rows = current.unionByName(updates)
         pick = keep_first if keep == "first" else keep_last
         merged = pick(rows, list(keys), list(order), list(payload))
@@ -54,6 +58,7 @@ def merge_by_year(spark: SparkSession, updates: DataFrame, table_root: str, stag
     write_partitions(spark.read.parquet(staging), table_root, ["year", "bucket"])
     remove_own_folder(spark, staging)
     updates.unpersist()
+    return sorted({r["year"] for r in touched} - {None})
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -86,3 +86,17 @@ def test_search_hits_stream_drops_late_copies(spark, scratch):
     hits = _sorted(spark.read.parquet(os.path.join(out, "hits")), ["response_id", "pos", "video_id"])
     assert hits == [(7, 0, "v1"), (7, 1, "v2")]
     assert [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["http_error"]
+
+
+def _batches(out):
+    """How many micro-batches a job has committed."""
+    return len([f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()])
+
+
+def test_lines_landed_together_are_merged_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i in range(3):
+        _land(spark, [(f"b/year=2015/p{i}.json", 0, item("a", f"from p{i}", None, "5"))], landing)
+    SJ.silver_stream_lines(spark, landing, out)
+    assert _batches(out) == 1
+    assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id", "title"]) == [("a", "from p0")]
