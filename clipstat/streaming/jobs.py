@@ -48,12 +48,10 @@ def _run(query_builder, checkpoint: str, available_now: bool):
 def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: int, reports: bool) -> None:
     """Merges a batch of item rows into silver and refreshes the touched years' reports."""
     candidates = SV.to_silver(SV.usable_items(items), keep=("source_file", "pos"))
-    merge_by_year(spark, candidates, f"{root}/silver", f"{root}/_staging", batch_id,
-                  ["year", "video_id"], ["source_file", "pos"], SILVER_PAYLOAD)
-    if reports:
-        touched = F.broadcast(candidates.select("year").distinct())
-        silver = spark.read.parquet(f"{root}/silver").join(touched, "year", "left_semi")
-        engaged = G.with_engagement(silver.select(*SILVER_COLUMNS))
+    years = merge_by_year(spark, candidates, f"{root}/silver", f"{root}/_staging", batch_id,
+                          ["year", "video_id"], ["source_file", "pos"], SILVER_PAYLOAD)
+    if reports and years:
+        engaged = G.with_engagement(spark.read.parquet(f"{root}/silver").where(F.col("year").isin(years)).select(*SILVER_COLUMNS))
         write_by_year(G.kpis(engaged), f"{root}/kpis")
         write_by_year(G.music_trends(G.with_genre(engaged)), f"{root}/music_trends")
 

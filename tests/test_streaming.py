@@ -100,3 +100,12 @@ def test_lines_landed_together_are_merged_once(spark, scratch):
     SJ.silver_stream_lines(spark, landing, out)
     assert _batches(out) == 1
     assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id", "title"]) == [("a", "from p0")]
+
+
+def test_reports_wait_for_the_first_usable_row(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(spark, [("misc/p.json", 0, item("m", "undated", None, "1"))], landing)
+    SJ.silver_stream_lines(spark, landing, out)
+    _land(spark, [("b/year=2015/p1.json", 0, item("a", "dated", None, "5"))], landing)
+    SJ.silver_stream_lines(spark, landing, out)
+    assert _sorted(spark.read.parquet(os.path.join(out, "kpis")), ["year", "total_views"]) == [(2015, 5)]
