@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clipstat import schemas as S
 from clipstat.operators import bronze as B
@@ -46,14 +47,24 @@ def _run(query_builder, checkpoint: str, available_now: bool):
 
 
 def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: int, reports: bool) -> None:
-    """Merges a batch of item rows into silver and refreshes the touched years' reports."""
+    """Merges a batch of item rows into silver and refreshes the touched years' reports.
+
+    For the reports, silver keeps each row's genre, so a row is classified
+    when it arrives and not again whenever its year's trends are rebuilt.
+    """
     candidates = SV.to_silver(SV.usable_items(items), keep=("source_file", "pos"))
+    payload = SILVER_PAYLOAD
+    if reports:
+        candidates, payload = G.with_genre(candidates), [*SILVER_PAYLOAD, "genre"]
     years = merge_by_year(spark, candidates, f"{root}/silver", f"{root}/_staging", batch_id,
-                          ["year", "video_id"], ["source_file", "pos"], SILVER_PAYLOAD)
+                          ["year", "video_id"], ["source_file", "pos"], payload)
     if reports and years:
-        engaged = G.with_engagement(spark.read.parquet(f"{root}/silver").where(F.col("year").isin(years)).select(*SILVER_COLUMNS))
+        stored = T.StructType([candidates.schema[c] for c in (*SILVER_COLUMNS, "genre")])
+        engaged = G.with_engagement(spark.read.schema(stored).parquet(f"{root}/silver").where(F.col("year").isin(years)))
         write_by_year(G.kpis(engaged), f"{root}/kpis")
-        write_by_year(G.music_trends(G.with_genre(engaged)), f"{root}/music_trends")
+        # Rows stored while no reports were kept have no genre yet.
+        unlabelled = G.with_genre(engaged.where("genre IS NULL")).select(*engaged.columns)
+        write_by_year(G.music_trends(engaged.where("genre IS NOT NULL").unionByName(unlabelled)), f"{root}/music_trends")
 
 
 def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,

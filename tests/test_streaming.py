@@ -102,6 +102,23 @@ def test_lines_landed_together_are_merged_once(spark, scratch):
     assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id", "title"]) == [("a", "from p0")]
 
 
+def test_stored_genres_are_not_worked_out_again(spark, scratch, monkeypatch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(spark, [("b/year=2015/p1.json", 0, item("a", "one", ["punk"], "5"))], landing)
+    SJ.silver_stream_lines(spark, landing, out, reports=False)      # stored without a genre
+    _land(spark, [("b/year=2015/p1.json", 1, item("b", "two", ["salsa"], "7"))], landing)
+    SJ.silver_stream_lines(spark, landing, out)
+    trends = os.path.join(out, "music_trends")
+    assert _sorted(spark.read.parquet(trends), ["genre", "videos"]) == [("rock", 1), ("salsa", 1)]
+    assert ("b", "salsa") in _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id", "genre"])
+    # Rows that arrive from now on get another label; the stored one stays.
+    with_genre = G.with_genre
+    monkeypatch.setattr(G, "with_genre", lambda df: with_genre(df, rules=[("new", ".")]))
+    _land(spark, [("b/year=2015/p1.json", 2, item("c", "three", ["salsa"], "9"))], landing)
+    SJ.silver_stream_lines(spark, landing, out)
+    assert ("salsa", 1) in _sorted(spark.read.parquet(trends), ["genre", "videos"])
+
+
 def test_reports_wait_for_the_first_usable_row(spark, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(spark, [("misc/p.json", 0, item("m", "undated", None, "1"))], landing)
