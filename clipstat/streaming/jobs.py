@@ -109,7 +109,7 @@ def detail_latest_stream(spark: SparkSession, landing: str, root: str, files_per
     return _run(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint", available_now)
 
 
-def search_hits_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1,
+def search_hits_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
                        available_now: bool = True):
     """Appends the hits of each newly landed search response; repeated landings are dropped.
 

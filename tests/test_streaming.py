@@ -126,3 +126,14 @@ def test_reports_wait_for_the_first_usable_row(spark, scratch):
     _land(spark, [("b/year=2015/p1.json", 0, item("a", "dated", None, "5"))], landing)
     SJ.silver_stream_lines(spark, landing, out)
     assert _sorted(spark.read.parquet(os.path.join(out, "kpis")), ["year", "total_views"]) == [(2015, 5)]
+
+
+def test_search_responses_landed_together_are_one_batch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    body = json.dumps({"items": [{"id": {"kind": "k", "videoId": "v1"}}]})
+    for rid in (1, 2, 1):
+        row = (rid, 1, 2015, 0, 200, dt.datetime(2020, 1, 1), body)
+        spark.createDataFrame([row], S.LANDED_SEARCH).coalesce(1).write.mode("append").parquet(landing)
+    SJ.search_hits_stream(spark, landing, out)
+    assert _batches(out) == 1
+    assert _sorted(spark.read.parquet(os.path.join(out, "hits")), ["response_id", "video_id"]) == [(1, "v1"), (2, "v1")]
