@@ -85,7 +85,7 @@ def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_
     return _run(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint", available_now)
 
 
-def silver_stream_array(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1,
+def silver_stream_array(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
                         available_now: bool = True):
     """Converts array-layout bronze files into silver as they land; bad files are quarantined."""
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -137,3 +137,15 @@ def test_search_responses_landed_together_are_one_batch(spark, scratch):
     SJ.search_hits_stream(spark, landing, out)
     assert _batches(out) == 1
     assert _sorted(spark.read.parquet(os.path.join(out, "hits")), ["response_id", "video_id"]) == [(1, "v1"), (2, "v1")]
+
+
+def test_array_files_landed_together_are_merged_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, content in enumerate(['[{"id": "a"}]', '[{"id": "b"}, {"id": "a"}]', "[{"]):
+        row = (f"b/year=2015/f{i}.json", dt.datetime(2020, 1, 1), len(content), content)
+        files = spark.createDataFrame([row], "path string, modified_at timestamp, length bigint, content string")
+        files.select(*[f.name for f in S.BRONZE_FILE]).coalesce(1).write.mode("append").parquet(landing)
+    SJ.silver_stream_array(spark, landing, out)
+    assert _batches(out) == 1
+    assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id"]) == [("a",), ("b",)]
+    assert [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["invalid_json"]
