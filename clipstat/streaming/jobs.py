@@ -132,7 +132,7 @@ def search_hits_stream(spark: SparkSession, landing: str, root: str, files_per_b
 
 
 def failed_responses_stream(spark: SparkSession, search_landing: str, detail_landing: str, root: str,
-                            files_per_batch: int = 1, available_now: bool = True):
+                            files_per_batch: int | None = None, available_now: bool = True):
     """Appends each unusable response once to the quarantine table, from both response streams."""
     search = _stream(spark, search_landing, S.LANDED_SEARCH, files_per_batch) \
         .select(F.lit("search").alias("source"), "response_id", "run_id", "year",

@@ -149,3 +149,15 @@ def test_array_files_landed_together_are_merged_once(spark, scratch):
     assert _batches(out) == 1
     assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id"]) == [("a",), ("b",)]
     assert [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["invalid_json"]
+
+
+def test_failures_landed_together_are_one_batch(spark, scratch):
+    search, detail, out = (os.path.join(scratch, n) for n in ("search", "detail", "out"))
+    for rid in (1, 2, 1):
+        row = (rid, 1, 2015, 0, 503, dt.datetime(2020, 1, 1), "{}")
+        spark.createDataFrame([row], S.LANDED_SEARCH).coalesce(1).write.mode("append").parquet(search)
+        _detail_rows(spark, [(rid, 2015, 1, 500, [])]).coalesce(1).write.mode("append").parquet(detail)
+    SJ.failed_responses_stream(spark, search, detail, out)
+    assert _batches(out) == 1
+    want = [("detail", 1), ("detail", 2), ("search", 1), ("search", 2)]
+    assert _sorted(spark.read.parquet(os.path.join(out, "quarantine")), ["source", "response_id"]) == want
