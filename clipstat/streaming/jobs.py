@@ -97,7 +97,7 @@ def silver_stream_array(spark: SparkSession, landing: str, root: str, files_per_
     return _run(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint", available_now)
 
 
-def detail_latest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1,
+def detail_latest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
                          available_now: bool = True):
     """Keeps the latest detail item per (year, id), latest by (fetched_at, response_id, pos)."""
     def each(batch: DataFrame, batch_id: int) -> None:

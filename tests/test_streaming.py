@@ -161,3 +161,12 @@ def test_failures_landed_together_are_one_batch(spark, scratch):
     assert _batches(out) == 1
     want = [("detail", 1), ("detail", 2), ("search", 1), ("search", 2)]
     assert _sorted(spark.read.parquet(os.path.join(out, "quarantine")), ["source", "response_id"]) == want
+
+
+def test_details_landed_together_are_merged_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for rid, fetched in ((1, 5), (2, 9), (3, 7)):
+        _detail_rows(spark, [(rid, 2015, fetched, 200, [("x", "1")])]).coalesce(1).write.mode("append").parquet(landing)
+    SJ.detail_latest_stream(spark, landing, out)
+    assert _batches(out) == 1
+    assert _sorted(spark.read.parquet(os.path.join(out, "latest")), ["id", "response_id"]) == [("x", 2)]
