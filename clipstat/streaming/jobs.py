silver_stream_lines: read only the item fields that silver keeps

Symptom: Each micro-batch was read in full width, descriptions included, once for the quarantine and once for silver.
Evidence: The batch reaches both steps as plain rows ("Scan ExistingRDD" in their plans), so Spark could not drop columns for them. On ten copies of the sf0.1 rows the two steps took 13.9 CPU seconds over six arrivals.
Fix: The stream selects the fields in use before it hands over a batch, so the Parquet scan leaves out the others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 1172 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 2.71 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2538 -> 2715 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 31.61 -> 15.97 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1157 -> 1138 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -28,6 +28,8 @@ from clipstat.streaming.tables import append_batch, merge_by_year
 
 SILVER_PAYLOAD = [c for c in SILVER_COLUMNS if c not in ("year", "video_id")]
 ITEM_STRUCTS = ["snippet", "statistics"]
+#: The item fields that silver keeps.
+SILVER_FIELDS = {"snippet": ["title", "channelTitle", "tags"], "statistics": ["viewCount", "likeCount", "commentCount"]}
 
 
 def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -81,7 +83,10 @@ def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_
         append_batch(FL.quarantined_lines(batch), f"{root}/quarantine", batch_id)
         _silver_upsert(spark, batch, root, batch_id, reports)
 
-    stream = _stream(spark, landing, S.BRONZE_LINE, files_per_batch)
+    lines = _stream(spark, landing, S.BRONZE_LINE, files_per_batch)
+    # A micro-batch brings every column of its stream; what is left out of it later has been read all the same.
+    used = [F.struct(*[f"{name}.{field}" for field in fields]).alias(name) for name, fields in SILVER_FIELDS.items()]
+    stream = lines.select("source_file", "pos", "landed_at", "id", *used)
     return _run(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint", available_now)
 
 

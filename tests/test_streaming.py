@@ -102,6 +102,22 @@ def test_lines_landed_together_are_merged_once(spark, scratch):
     assert _sorted(spark.read.parquet(os.path.join(out, "silver")), ["video_id", "title"]) == [("a", "from p0")]
 
 
+def test_landed_fields_that_silver_drops_are_not_read(spark, scratch, monkeypatch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = [("b/year=2015/p1.json", 0, item("a", "one", ["punk", None], "5")), ("b/year=2015/p1.json", 1, ("b", None, None)),
+            ("b/year=2015/p1.json", 2, (None, None, None)), ("b/year=2015/p1.json", 3, item(None, "no id", [], "7")),
+            ("misc/p.json", 0, ("m", None, None)), ("misc/p.json", 0, ("m", None, None))]
+    _land(spark, rows, landing)
+    fields, quarantined = [], SJ.FL.quarantined_lines
+    monkeypatch.setattr(SJ.FL, "quarantined_lines", lambda df: fields.append(df.schema["snippet"].dataType.names) or quarantined(df))
+    SJ.silver_stream_lines(spark, landing, out)
+    assert fields == [["title", "channelTitle", "tags"]]
+    from helpers import lines_df
+    batch = silver_from_lines(lines_df(spark, rows))
+    assert _sorted(spark.read.parquet(os.path.join(out, "silver")), batch.columns) == _sorted(batch, batch.columns)
+    assert _sorted(spark.read.parquet(os.path.join(out, "quarantine")), ["id", "reason"]) == [("m", "no_year")] * 2
+
+
 def test_stored_genres_are_not_worked_out_again(spark, scratch, monkeypatch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(spark, [("b/year=2015/p1.json", 0, item("a", "one", ["punk"], "5"))], landing)
