@@ -63,10 +63,13 @@ def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: i
     if reports and years:
         stored = T.StructType([candidates.schema[c] for c in (*SILVER_COLUMNS, "genre")])
         engaged = G.with_engagement(spark.read.schema(stored).parquet(f"{root}/silver").where(F.col("year").isin(years)))
-        write_by_year(G.kpis(engaged), f"{root}/kpis")
         # Rows stored while no reports were kept have no genre yet.
         unlabelled = G.with_genre(engaged.where("genre IS NULL")).select(*engaged.columns)
-        write_by_year(G.music_trends(engaged.where("genre IS NOT NULL").unionByName(unlabelled)), f"{root}/music_trends")
+        classified = engaged.where("genre IS NOT NULL").unionByName(unlabelled)
+        totals = G.year_and_genre_totals(classified).repartition(1).persist()  # some twenty rows for each year
+        write_by_year(G.kpis(totals), f"{root}/kpis")
+        write_by_year(G.music_trends(totals), f"{root}/music_trends")
+        totals.unpersist()
 
 
 def silver_stream_lines(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,

@@ -180,3 +180,17 @@ def test_combined_search_changes_no_label(spark):
         found = spark.createDataFrame([(t,) for t in terms], "t string").select("t", genres.classify_genre("t", rules).alias("g"))
         for r in found.collect():
             assert r.g == next((label for label, p in rules if re.search(p, r.t)), "other"), r.t
+
+
+def test_yearly_and_genre_reports_from_one_pass(spark):
+    most = 2**63 - 1
+    rows = [(2015, "a", 10, 3, 2, "pop"), (2015, None, 7, 0, 0, "pop"), (2015, "b", 0, 1, 0, "rock"), (2015, "b", 0, -1, 0, "rock"),
+            (2016, "c", most, 1, 1, "pop"), (2016, "d", most, 1, 1, "rock"), (2017, "e", most, 0, 0, "pop"), (2017, "f", 1, 0, 0, "pop"),
+            (2018, "g", 0, 0, 0, "other"), (None, "h", 5, 1, 0, "other")]
+    videos = G.with_engagement(spark.createDataFrame(
+        rows, "year int, video_id string, view_count long, like_count long, comment_count long, genre string"))
+    for some in (videos, videos.limit(0)):
+        totals = G.year_and_genre_totals(some)
+        for report in (G.kpis, G.music_trends, lambda df: G.music_trends(df, dense=True)):
+            assert report(totals).schema == report(some).schema
+            assert sorted(map(str, report(totals).collect())) == sorted(map(str, report(some).collect()))
