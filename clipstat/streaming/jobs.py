music_trends_stream: look for rows without a genre only if there are some

Symptom: After each micro-batch, silver's touched years were read a second time to find rows that were stored without a genre.
Evidence: Such rows exist only if the table was kept without reports at first. The second read returned no row, but opened every file again. On ten copies of the sf0.1 rows the reports took 156 tasks over six arrivals, measured with kpis_stream, which runs the same job.
Fix: The totals by genre show whether a row lacks one. Only then are such rows read and classified.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 978 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.71 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3091 -> 2829 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 31.57 -> 15.93 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1150 -> 1141 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -63,10 +63,13 @@ def _silver_upsert(spark: SparkSession, items: DataFrame, root: str, batch_id: i
     if reports and years:
         stored = T.StructType([candidates.schema[c] for c in (*SILVER_COLUMNS, "genre")])
         engaged = G.with_engagement(spark.read.schema(stored).parquet(f"{root}/silver").where(F.col("year").isin(years)))
-        # Rows stored while no reports were kept have no genre yet.
-        unlabelled = G.with_genre(engaged.where("genre IS NULL")).select(*engaged.columns)
-        classified = engaged.where("genre IS NOT NULL").unionByName(unlabelled)
-        totals = G.year_and_genre_totals(classified).repartition(1).persist()  # some twenty rows for each year
+        totals = G.year_and_genre_totals(engaged).repartition(1).persist()  # some twenty rows for each year
+        if not totals.where("genre IS NULL AND NOT whole_year").isEmpty():
+            # Some rows were stored while no reports were kept, so they have no genre yet.
+            totals.unpersist()
+            unlabelled = G.with_genre(engaged.where("genre IS NULL")).select(*engaged.columns)
+            classified = engaged.where("genre IS NOT NULL").unionByName(unlabelled)
+            totals = G.year_and_genre_totals(classified).repartition(1).persist()
         write_by_year(G.kpis(totals), f"{root}/kpis")
         write_by_year(G.music_trends(totals), f"{root}/music_trends")
         totals.unpersist()

@@ -135,6 +135,22 @@ def test_stored_genres_are_not_worked_out_again(spark, scratch, monkeypatch):
     assert ("salsa", 1) in _sorted(spark.read.parquet(trends), ["genre", "videos"])
 
 
+def test_stored_rows_are_searched_only_if_some_lack_a_genre(spark, scratch, monkeypatch):
+    calls, with_genre = [], G.with_genre
+    monkeypatch.setattr(G, "with_genre", lambda df: calls.append(1) or with_genre(df))
+    for reports_at_first, classified in ((True, [1, 2]), (False, [0, 2])):
+        landing, out = (os.path.join(scratch, f"{name}-{reports_at_first}") for name in ("landing", "out"))
+        calls.clear()
+        seen = []
+        for pos, (name, tags) in enumerate([("a", ["punk"]), ("b", ["salsa"])]):
+            _land(spark, [("b/year=2015/p1.json", pos, item(name, name, tags, "5"))], landing)
+            SJ.silver_stream_lines(spark, landing, out, reports=reports_at_first or pos > 0)
+            seen.append(len(calls))
+        assert seen == classified
+        assert _sorted(spark.read.parquet(os.path.join(out, "kpis")), ["year", "total_videos", "total_views"]) == [(2015, 2, 10)]
+        assert _sorted(spark.read.parquet(os.path.join(out, "music_trends")), ["genre", "videos"]) == [("rock", 1), ("salsa", 1)]
+
+
 def test_reports_wait_for_the_first_usable_row(spark, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(spark, [("misc/p.json", 0, item("m", "undated", None, "1"))], landing)
